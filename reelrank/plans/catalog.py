@@ -9,8 +9,87 @@ from reelrank.operators import catalog as cat
 from reelrank.operators import stats
 from reelrank.operators.joins import bounded_broadcast
 from reelrank.plans import common
+from reelrank.plans.common import CATALOG_SQL, LIKED_SQL
 from reelrank.sources import sinks, tables
 
+# Reference SQL (DuckDB, tables as views) stating what each job returns.
+LOAD_MOVIE_CATALOG_SQL = CATALOG_SQL
+
+# Tag lines whose user and item are whole numbers and ts a decimal number.
+VALID_TAGS_SQL = r"""
+SELECT pos, user_id, item_id, tag, ts FROM (
+  SELECT pos,
+    CASE WHEN regexp_full_match(trim(user_id), '[+-]?[0-9]+') THEN TRY_CAST(trim(user_id) AS BIGINT) END AS user_id,
+    CASE WHEN regexp_full_match(trim(item_id), '[+-]?[0-9]+') THEN TRY_CAST(trim(item_id) AS BIGINT) END AS item_id,
+    tag,
+    CASE WHEN regexp_full_match(trim(ts), '[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)') THEN TRY_CAST(trim(ts) AS DOUBLE) END AS ts
+  FROM tags) t
+WHERE user_id IS NOT NULL AND item_id IS NOT NULL AND ts IS NOT NULL
+"""
+
+LOAD_ITEM_TAGS_SQL = f"""
+SELECT item_id, arg_min(user_id, pos) AS first_user_id, list(tag ORDER BY pos) AS tags,
+       arg_min(ts, pos) AS first_ts
+FROM ({VALID_TAGS_SQL}) v GROUP BY item_id
+"""
+
+LOAD_ITEM_LINKS_SQL = """
+SELECT item_id, last.imdb_id, last.tmdb_id FROM (
+SELECT item_id, arg_max({'imdb_id': imdb_id, 'tmdb_id': tmdb_id}, pos) AS last FROM (
+  SELECT pos,
+    TRY_CAST(trim(item_id) AS BIGINT) AS item_id,
+    TRY_CAST(trim(imdb_id) AS BIGINT) AS imdb_id,
+    CASE WHEN regexp_full_match(trim(tmdb_id), '[0-9]+') THEN TRY_CAST(trim(tmdb_id) AS BIGINT) END AS tmdb_id
+  FROM links
+  WHERE regexp_full_match(trim(item_id), '[0-9]+') AND regexp_full_match(trim(imdb_id), '[0-9]+')) v
+GROUP BY item_id) w
+"""
+
+CATALOG_WITH_LINKS_SQL = f"""
+SELECT c.item_id, c.title, c.genres, l.imdb_id, l.tmdb_id
+FROM ({CATALOG_SQL}) c LEFT JOIN ({LOAD_ITEM_LINKS_SQL}) l USING (item_id)
+"""
+
+DUPLICATE_CATALOG_ENTRIES_SQL = """
+SELECT item_id, count(*) AS n_lines, arg_min(title, pos) AS first_title,
+       arg_max(title, pos) AS last_title,
+       count(DISTINCT (title, genres)) > 1 AS changed
+FROM movies GROUP BY item_id HAVING count(*) >= 2
+"""
+
+CATALOG_GENRE_COUNTS_SQL = f"""
+SELECT genre, count(*) AS n_items FROM (
+  SELECT DISTINCT item_id, unnest(genres) AS genre FROM ({CATALOG_SQL}) c) g
+GROUP BY genre
+"""
+
+COLD_CATALOG_ITEMS_SQL = f"""
+SELECT c.item_id, c.title, (SELECT count(*) FROM ratings r WHERE r.item_id = c.item_id) AS n_ratings_any
+FROM ({CATALOG_SQL}) c
+WHERE c.item_id NOT IN (SELECT item_id FROM ({LIKED_SQL}) l)
+"""
+
+TOP_TAGS_PER_ITEM_SQL = rf"""
+SELECT item_id, position, tag, n FROM (
+  SELECT item_id, tag, n,
+         CAST(row_number() OVER (PARTITION BY item_id ORDER BY n DESC, tag ASC) AS INTEGER) AS position
+  FROM (SELECT item_id, lower(regexp_replace(tag, '^\s+|\s+$', '', 'g')) AS tag, count(*) AS n
+        FROM ({VALID_TAGS_SQL}) v GROUP BY 1, 2) c
+  WHERE tag <> '') r
+WHERE position <= 3
+"""
+
+ITEM_REPORT_SQL = f"""
+SELECT c.item_id, c.title, c.genres, l.imdb_id,
+       CASE WHEN s.n > 0 THEN ((CAST(s.half_stars AS BIGINT) * 10 + s.n) // (2 * s.n)) / 10.0 END AS avg_rating,
+       coalesce(s.n, 0) AS n_liked, coalesce(t.n, 0) AS n_tags
+FROM ({CATALOG_SQL}) c
+LEFT JOIN ({LOAD_ITEM_LINKS_SQL}) l USING (item_id)
+LEFT JOIN (SELECT item_id, sum(rating * 2) AS half_stars, count(*) AS n FROM ({LIKED_SQL}) x GROUP BY item_id) s
+  USING (item_id)
+LEFT JOIN (SELECT item_id, count(*) AS n FROM ({VALID_TAGS_SQL}) v GROUP BY item_id) t USING (item_id)
+"""
+
 
 def load_movie_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row per movie: item_id, title, genres (last line wins)."""

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from reelrank.operators import catalog as cat
 from reelrank.operators import history as hist
@@ -34,6 +35,67 @@ def catalog_ids(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def combined_split_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Liked history plus non-NaN uploads (uploads bypass the cut)."""
-    from pyspark.sql import functions as F
     up = ingest.upload_ratings(uploads(spark, data_dir)).where(~F.isnan("rating"))
     return hist.append_ratings(liked(spark, data_dir), up)
+
+
+# Reference SQL (DuckDB) for the shared inputs, used to test the jobs.  Each
+# fragment is a query over the stored tables, composed into the per-job SQL.
+# NaN is tested as CAST(x AS VARCHAR) = 'nan': DuckDB can misjudge isnan() and
+# comparisons on NaN when it evaluates a filter inside the Parquet scan.
+
+# Accepted upload rows: every data line of every file whose data lines all parse.
+ACCEPTED_UPLOADS_SQL = r"""
+SELECT file_name, line_no, user_id, item_id, rating, ts, uploaded_at FROM (
+  SELECT p.*, max(CASE WHEN user_id IS NULL OR item_id IS NULL OR rating IS NULL OR ts IS NULL
+                       THEN 1 ELSE 0 END) OVER (PARTITION BY file_name) AS bad
+  FROM (
+    SELECT file_name, line_no, uploaded_at,
+      CASE WHEN len(f) >= 4 AND regexp_full_match(trim(f[1]), '[+-]?[0-9]+')
+           THEN TRY_CAST(trim(f[1]) AS BIGINT) END AS user_id,
+      CASE WHEN len(f) >= 4 AND regexp_full_match(trim(f[2]), '[+-]?[0-9]+')
+           THEN TRY_CAST(trim(f[2]) AS BIGINT) END AS item_id,
+      CASE WHEN len(f) >= 4 AND trim(f[3]) = 'NaN' THEN CAST('NaN' AS DOUBLE)
+           WHEN len(f) >= 4 AND regexp_full_match(trim(f[3]), '[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)')
+           THEN TRY_CAST(trim(f[3]) AS DOUBLE) END AS rating,
+      CASE WHEN len(f) >= 4 AND regexp_full_match(trim(f[4]), '[+-]?[0-9]+')
+           THEN TRY_CAST(trim(f[4]) AS BIGINT) END AS ts
+    FROM (SELECT file_name, line_no, uploaded_at,
+                 regexp_replace(line, '\r$', '') AS text,
+                 string_split(regexp_replace(line, '\r$', ''), ',') AS f
+          FROM rating_files WHERE line_no <> 1) l
+    WHERE text <> ''
+  ) p
+) accepted WHERE bad = 0
+"""
+
+LIKED_SQL = "SELECT user_id, item_id, rating, ts FROM ratings WHERE rating >= 3.5 AND NOT (CAST(rating AS VARCHAR) = 'nan')"
+
+# The catalog: last line per movie, genres split after trailing pipes are removed.
+CATALOG_SQL = r"""
+SELECT item_id, arg_max(title, pos) AS title,
+       string_split(regexp_replace(arg_max(genres, pos), '\|+$', ''), '|') AS genres
+FROM movies GROUP BY item_id
+"""
+
+# Liked history plus non-NaN accepted uploads, with the seeded pair split.
+SPLIT_SQL = f"""
+SELECT user_id, item_id, rating, ts,
+       ((h * h) % 2147483647) * 48271 % 2147483647 % 100 < 60 AS is_train
+FROM (SELECT *, ((user_id * 1000003 + item_id * 7919 + 42) % 2147483647 + 2147483647) % 2147483647 AS h
+      FROM (SELECT user_id, item_id, rating, ts FROM ({LIKED_SQL}) l
+            UNION ALL
+            SELECT user_id, item_id, rating, ts FROM ({ACCEPTED_UPLOADS_SQL}) u
+            WHERE NOT (CAST(rating AS VARCHAR) = 'nan')) c) hashed
+"""
+
+# Catalog movies each cohort user (uploader) has rated, in history or uploads.
+COHORT_RATED_SQL = f"""
+SELECT DISTINCT r.user_id, r.item_id FROM (
+  SELECT user_id, item_id FROM ratings
+  WHERE user_id IN (SELECT user_id FROM ({ACCEPTED_UPLOADS_SQL}) u)
+  UNION ALL SELECT user_id, item_id FROM ({ACCEPTED_UPLOADS_SQL}) u2) r
+"""
+
+# Dot product of a user's and an item's factors, in double.
+DOT_SQL = "list_dot_product(CAST(uf.features AS DOUBLE[]), CAST(itf.features AS DOUBLE[]))"

@@ -9,8 +9,60 @@ from reelrank.operators import history as hist
 from reelrank.operators import ingest
 from reelrank.operators.joins import restrict_to_keys
 from reelrank.plans import common
+from reelrank.plans.common import ACCEPTED_UPLOADS_SQL, LIKED_SQL
 from reelrank.sources import sinks, tables
 
+# Reference SQL (DuckDB, tables as views) stating what each job returns.
+INGEST_RATING_FILES_SQL = f"""
+SELECT file_name, line_no, user_id, item_id, rating, ts FROM ({ACCEPTED_UPLOADS_SQL}) u
+"""
+
+LIKED_RATINGS_SQL = LIKED_SQL
+
+INTERACTIONS_INT_SQL = f"""
+SELECT CAST(user_id AS INTEGER) AS user_id, CAST(item_id AS INTEGER) AS item_id, rating
+FROM ({LIKED_SQL}) l
+"""
+
+APPEND_UPLOADED_RATINGS_SQL = f"""
+SELECT user_id, item_id, rating, ts FROM ratings
+UNION ALL
+SELECT user_id, item_id, rating, ts FROM ({ACCEPTED_UPLOADS_SQL}) u
+"""
+
+APPLY_RATING_REMOVALS_SQL = """
+SELECT r.user_id, r.item_id, r.rating, r.ts FROM ratings r
+WHERE NOT EXISTS (SELECT 1 FROM rating_removals q
+                  WHERE q.user_id = r.user_id AND q.item_id = r.item_id
+                    AND (q.rating = r.rating OR ((CAST(q.rating AS VARCHAR) = 'nan') AND (CAST(r.rating AS VARCHAR) = 'nan'))))
+"""
+
+LATEST_RATING_PER_PAIR_SQL = """
+SELECT user_id, item_id, rating, ts, n_events FROM (
+  SELECT user_id, item_id, rating, ts,
+         row_number() OVER (PARTITION BY user_id, item_id ORDER BY ts DESC, rating DESC) AS rn,
+         count(*) OVER (PARTITION BY user_id, item_id) AS n_events
+  FROM ratings WHERE NOT (CAST(rating AS VARCHAR) = 'nan')) t
+WHERE rn = 1
+"""
+
+UPSERT_UPLOADED_RATINGS_SQL = f"""
+SELECT user_id, item_id, rating, ts FROM (
+  SELECT user_id, item_id, rating, ts,
+         row_number() OVER (PARTITION BY user_id, item_id ORDER BY ts DESC, rating DESC) AS rn
+  FROM (SELECT user_id, item_id, rating, ts FROM ratings
+        UNION ALL SELECT user_id, item_id, rating, ts FROM ({ACCEPTED_UPLOADS_SQL}) u) a
+  WHERE NOT (CAST(rating AS VARCHAR) = 'nan')) t
+WHERE rn = 1
+"""
+
+NEW_UPLOAD_USERS_SQL = f"""
+SELECT user_id, count(*) AS n_ratings, min(uploaded_at) AS first_upload_at
+FROM ({ACCEPTED_UPLOADS_SQL}) u
+WHERE user_id NOT IN (SELECT user_id FROM ratings)
+GROUP BY user_id
+"""
+
 
 def ingest_rating_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Typed rows of every accepted uploaded file (a file with a bad line gives none).

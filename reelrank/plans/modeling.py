@@ -20,6 +20,7 @@ from reelrank.operators.training import (
     FINAL_MAX_ITER, FINAL_REG, SEARCH_MAX_ITER, SEARCH_RANKS, SEARCH_REG, FitSettings,
     build_model, fit_factors, rank_sweep, split_holdout)
 from reelrank.plans import common
+from reelrank.plans.common import SPLIT_SQL
 from reelrank.session import exists, work_path
 from reelrank.sources import model_store, sinks, tables
 
@@ -27,6 +28,16 @@ SAMPLE_FRACTION = 0.02
 SAMPLE_SEED = 7
 SAVED_RANK = 10
 
+# Reference SQL (DuckDB, tables as views) stating what each job returns.
+HOLDOUT_SPLIT_SQL = SPLIT_SQL
+
+BASELINE_MEAN_RMSE_SQL = f"""
+WITH s AS ({SPLIT_SQL}), m AS (SELECT avg(rating) AS train_mean FROM s WHERE is_train)
+SELECT (SELECT train_mean FROM m) AS train_mean,
+       sqrt(avg(power(rating - (SELECT train_mean FROM m), 2))) AS rmse, count(*) AS n_test
+FROM s WHERE NOT is_train
+"""
+
 
 def holdout_split(spark: SparkSession, data_dir: str) -> DataFrame:
     """Liked history plus non-NaN uploads, each row with its ``is_train`` side."""

@@ -9,11 +9,85 @@ from reelrank.operators import ingest, stats
 from reelrank.operators.joins import bounded_broadcast
 from reelrank.operators.ranking import top_items
 from reelrank.plans import common
+from reelrank.plans.common import ACCEPTED_UPLOADS_SQL, CATALOG_SQL, LIKED_SQL
 from reelrank.sources import sinks, tables
 
 # Relative standard deviation for approximate distinct counts (HyperLogLog++).
 APPROX_RSD = 0.02
 
+# Reference SQL (DuckDB, tables as views) stating what each job returns.
+# Means of half-star ratings rounded half up: floor((10 * 2S + n) / 2n) / 10.
+ITEM_RATING_STATS_SQL = f"""
+SELECT item_id, ((CAST(sum(rating * 2) AS BIGINT) * 10 + count(*)) // (2 * count(*))) / 10.0 AS avg_rating,
+       count(*) AS n_ratings
+FROM ({LIKED_SQL}) l GROUP BY item_id
+"""
+
+RATINGS_BY_ITEM_SQL = f"""
+SELECT item_id, list({{'user_id': user_id, 'rating': rating, 'ts': ts}} ORDER BY user_id, rating, ts) AS ratings
+FROM ({LIKED_SQL}) l GROUP BY item_id
+"""
+
+STAGE_COUNTS_SQL = f"""
+WITH up AS ({ACCEPTED_UPLOADS_SQL}), liked AS ({LIKED_SQL})
+SELECT 'raw_ratings' AS stage, (SELECT count(*) FROM ratings) AS n
+UNION ALL SELECT 'liked_ratings', (SELECT count(*) FROM liked)
+UNION ALL SELECT 'upload_rows', (SELECT count(*) FROM up)
+UNION ALL SELECT 'combined_rows', (SELECT count(*) FROM liked) + (SELECT count(*) FROM up)
+UNION ALL SELECT 'cohort_users', (SELECT count(DISTINCT user_id) FROM up)
+UNION ALL SELECT 'catalog_items', (SELECT count(DISTINCT item_id) FROM movies)
+UNION ALL SELECT 'rated_catalog_items', (SELECT count(DISTINCT item_id) FROM movies
+    WHERE item_id IN (SELECT item_id FROM liked UNION SELECT item_id FROM up))
+"""
+
+RATING_QUALITY_REPORT_SQL = """
+SELECT 'total_rows' AS "check", (SELECT count(*) FROM ratings) AS n
+UNION ALL SELECT 'duplicate_rows', (SELECT count(*) FROM ratings) - (SELECT count(*) FROM (SELECT DISTINCT * FROM ratings) d)
+UNION ALL SELECT 'repeated_pair_rows', (SELECT count(*) FROM ratings) - (SELECT count(*) FROM (SELECT DISTINCT user_id, item_id FROM ratings) p)
+UNION ALL SELECT 'nan_ratings', (SELECT count(*) FROM ratings WHERE (CAST(rating AS VARCHAR) = 'nan'))
+UNION ALL SELECT 'off_scale_ratings', (SELECT count(*) FROM ratings WHERE NOT (CAST(rating AS VARCHAR) = 'nan')
+    AND rating NOT IN (0.5, 1.0, 1.5, 2.0, 2.5, 3.0, 3.5, 4.0, 4.5, 5.0))
+UNION ALL SELECT 'ts_outside_span', (SELECT count(*) FROM ratings WHERE ts < 1356998400 OR ts > 1609459199)
+UNION ALL SELECT 'unknown_items', (SELECT count(*) FROM ratings WHERE item_id NOT IN (SELECT item_id FROM movies))
+"""
+
+POPULAR_ITEMS_TOP20_SQL = f"""
+SELECT CAST(row_number() OVER (ORDER BY n_ratings DESC, item_id) AS INTEGER) AS position,
+       item_id, title, n_ratings, avg_rating
+FROM (SELECT s.item_id, c.title, s.n_ratings, s.avg_rating
+      FROM (SELECT item_id, count(*) AS n_ratings, avg(rating) AS avg_rating
+            FROM ({LIKED_SQL}) l GROUP BY item_id) s
+      LEFT JOIN ({CATALOG_SQL}) c USING (item_id)
+      ORDER BY n_ratings DESC, item_id LIMIT 20) t
+"""
+
+GENRE_RATING_STATS_SQL = f"""
+SELECT genre, count(*) AS n_ratings, avg(rating) AS avg_rating
+FROM (SELECT l.rating, unnest(c.genres) AS genre
+      FROM ({LIKED_SQL}) l JOIN ({CATALOG_SQL}) c USING (item_id)) g
+GROUP BY genre
+"""
+
+USER_ACTIVITY_STATS_SQL = """
+SELECT user_id, count(*) AS n_rows, count(DISTINCT item_id) AS n_items,
+       avg(CASE WHEN NOT (CAST(rating AS VARCHAR) = 'nan') THEN rating END) AS avg_rating,
+       min(ts) AS first_ts, max(ts) AS last_ts
+FROM ratings GROUP BY user_id
+"""
+
+ORPHAN_ITEM_RATINGS_SQL = """
+SELECT item_id, count(*) AS n_rows, count(DISTINCT user_id) AS n_users
+FROM ratings WHERE item_id NOT IN (SELECT item_id FROM movies) GROUP BY item_id
+"""
+
+RATING_VALUE_DISTRIBUTION_SQL = "SELECT rating, count(*) AS n FROM ratings GROUP BY rating"
+
+DAILY_RATING_COUNTS_SQL = """
+SELECT DATE '1970-01-01' + CAST(floor(ts / 86400) AS INTEGER) AS day,
+       count(*) AS n_ratings, count(DISTINCT user_id) AS n_users
+FROM ratings WHERE ts BETWEEN 1356998400 AND 1609459199 GROUP BY 1
+"""
+
 
 def item_rating_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per movie: liked-rating mean (rounded half up to 0.1) and count."""

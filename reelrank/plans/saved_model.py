@@ -19,10 +19,115 @@ from reelrank.operators.scoring import predict
 from reelrank.operators.stats import unpivot_one_row
 from reelrank.operators.training import evaluate, split_holdout
 from reelrank.plans import common
+from reelrank.plans.common import (ACCEPTED_UPLOADS_SQL, CATALOG_SQL, COHORT_RATED_SQL, DOT_SQL,
+                                   SPLIT_SQL)
 from reelrank.session import work_path
 from reelrank.sources import model_store, sinks, tables
 from reelrank.sources.model_store import FactorModel
 
+# Reference SQL (DuckDB, tables as views) stating what each job returns.
+SCORE_RATING_PAIRS_SQL = f"""
+SELECT p.user_id, p.item_id, {DOT_SQL} AS prediction
+FROM (SELECT DISTINCT user_id, item_id FROM ratings) p
+JOIN user_factors uf ON uf.user_id = p.user_id
+JOIN item_factors itf ON itf.item_id = p.item_id
+"""
+
+HOLDOUT_PREDICTIONS_SQL = f"""
+SELECT h.user_id, h.item_id, h.rating, {DOT_SQL} AS prediction
+FROM ({SPLIT_SQL}) h
+JOIN user_factors uf ON uf.user_id = h.user_id
+JOIN item_factors itf ON itf.item_id = h.item_id
+WHERE NOT h.is_train
+"""
+
+HOLDOUT_RMSE_SAVED_MODEL_SQL = f"""
+SELECT sqrt(avg(power(rating - prediction, 2))) AS rmse, count(prediction) AS n_scored, count(*) AS n_test
+FROM (SELECT h.rating, {DOT_SQL} AS prediction
+      FROM ({SPLIT_SQL}) h
+      LEFT JOIN user_factors uf ON uf.user_id = h.user_id
+      LEFT JOIN item_factors itf ON itf.item_id = h.item_id
+      WHERE NOT h.is_train) s
+"""
+
+RATED_PAIRS_OF_COHORT_SQL = COHORT_RATED_SQL
+
+CANDIDATE_PAIRS_UNRATED_SQL = f"""
+SELECT u.user_id, c.item_id
+FROM (SELECT DISTINCT user_id FROM ({ACCEPTED_UPLOADS_SQL}) a) u
+CROSS JOIN (SELECT DISTINCT item_id FROM movies) c
+WHERE (u.user_id, c.item_id) NOT IN (SELECT (user_id, item_id) FROM ({COHORT_RATED_SQL}) r)
+"""
+
+CONFIDENT_CANDIDATE_SCORES_SQL = f"""
+SELECT user_id, item_id, prediction FROM (
+  SELECT p.user_id, p.item_id, {DOT_SQL} AS prediction
+  FROM ({CANDIDATE_PAIRS_UNRATED_SQL}) p
+  JOIN user_factors uf ON uf.user_id = p.user_id
+  JOIN item_factors itf ON itf.item_id = p.item_id) s
+WHERE prediction > 3.5
+"""
+
+RECOMMEND_WITH_SAVED_MODEL_SQL = f"""
+SELECT user_id, position, item_id, title, prediction FROM (
+  SELECT s.user_id, s.item_id, c.title, s.prediction,
+         CAST(row_number() OVER (PARTITION BY s.user_id ORDER BY s.prediction DESC, s.item_id) AS INTEGER) AS position
+  FROM ({CONFIDENT_CANDIDATE_SCORES_SQL}) s JOIN ({CATALOG_SQL}) c USING (item_id)) r
+WHERE position <= 10
+"""
+
+RECOMMEND_FOR_ALL_USERS_SQL = f"""
+SELECT user_id, position, item_id, prediction FROM (
+  SELECT user_id, item_id, prediction,
+         CAST(row_number() OVER (PARTITION BY user_id ORDER BY prediction DESC, item_id) AS INTEGER) AS position
+  FROM (SELECT uf.user_id, itf.item_id, {DOT_SQL} AS prediction
+        FROM user_factors uf CROSS JOIN item_factors itf
+        WHERE itf.item_id IN (SELECT item_id FROM movies)
+          AND (uf.user_id, itf.item_id) NOT IN (SELECT (user_id, item_id) FROM ratings)) s
+  WHERE prediction > 3.5) r
+WHERE position <= 10
+"""
+
+CANDIDATE_COUNTS_PER_USER_SQL = f"""
+WITH cohort AS (SELECT DISTINCT user_id FROM ({ACCEPTED_UPLOADS_SQL}) a),
+     cat AS (SELECT DISTINCT item_id FROM movies),
+     rated AS (SELECT r.user_id, r.item_id FROM ({COHORT_RATED_SQL}) r JOIN cat USING (item_id)),
+     scores AS (SELECT p.user_id, p.item_id, {DOT_SQL} AS prediction
+                FROM ({CANDIDATE_PAIRS_UNRATED_SQL}) p
+                JOIN user_factors uf ON uf.user_id = p.user_id
+                JOIN item_factors itf ON itf.item_id = p.item_id)
+SELECT c.user_id,
+       (SELECT count(*) FROM cat) AS catalog_items,
+       (SELECT count(*) FROM rated r WHERE r.user_id = c.user_id) AS rated_in_catalog,
+       (SELECT count(*) FROM cat) - (SELECT count(*) FROM rated r WHERE r.user_id = c.user_id) AS candidates,
+       (SELECT count(*) FROM scores s WHERE s.user_id = c.user_id) AS scored,
+       (SELECT count(*) FROM scores s WHERE s.user_id = c.user_id AND s.prediction > 3.5) AS confident
+FROM cohort c
+"""
+
+MODEL_FACTOR_COVERAGE_SQL = """
+WITH cat AS (SELECT DISTINCT item_id FROM movies), ru AS (SELECT DISTINCT user_id FROM ratings)
+SELECT 'catalog_items_with_factors' AS metric, (SELECT count(*) FROM cat WHERE item_id IN (SELECT item_id FROM item_factors)) AS n
+UNION ALL SELECT 'catalog_items_without_factors', (SELECT count(*) FROM cat WHERE item_id NOT IN (SELECT item_id FROM item_factors))
+UNION ALL SELECT 'factor_items_not_in_catalog', (SELECT count(*) FROM item_factors WHERE item_id NOT IN (SELECT item_id FROM cat))
+UNION ALL SELECT 'rating_users_with_factors', (SELECT count(*) FROM ru WHERE user_id IN (SELECT user_id FROM user_factors))
+UNION ALL SELECT 'rating_users_without_factors', (SELECT count(*) FROM ru WHERE user_id NOT IN (SELECT user_id FROM user_factors))
+"""
+
+MODEL_SAVE_LOAD_ROUNDTRIP_SQL = """
+SELECT 'user' AS side, user_id AS id, features FROM user_factors
+UNION ALL SELECT 'item', item_id, features FROM item_factors
+"""
+
+EVALUATE_SAVED_MODEL_ON_UPLOADS_SQL = f"""
+SELECT sqrt(avg(power(rating - prediction, 2))) AS rmse, count(prediction) AS n_scored, count(*) AS n_rows
+FROM (SELECT u.rating, {DOT_SQL} AS prediction
+      FROM ({ACCEPTED_UPLOADS_SQL}) u
+      LEFT JOIN user_factors uf ON uf.user_id = u.user_id
+      LEFT JOIN item_factors itf ON itf.item_id = u.item_id
+      WHERE NOT (CAST(u.rating AS VARCHAR) = 'nan')) s
+"""
+
 
 def model_from_tables(spark: SparkSession, data_dir: str) -> FactorModel:
     """The saved model held as the data folder's two factor tables."""
