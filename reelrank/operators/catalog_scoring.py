@@ -164,15 +164,36 @@ def _score_chunk(part: pd.DataFrame, ids, mat, has_item, mode, min_score, k):
                          "item_id": np.concatenate(out_i), "prediction": np.concatenate(out_s)})
 
 
-def score_against_catalog(users: DataFrame, catalog_factors: DataFrame, mode: str,
+class PreparedCatalog:
+    """A catalog's factor blocks, collected and broadcast once for reuse."""
+
+    def __init__(self, catalog_factors: DataFrame,
+                 max_block_items: int = DEFAULT_MAX_BLOCK_ITEMS):
+        spark = catalog_factors.sparkSession
+        self.n_items = catalog_factors.count()
+        self.n_blocks = max(1, math.ceil(self.n_items / max_block_items))
+        self.blocks = []
+        for b in range(self.n_blocks):
+            block = catalog_factors if self.n_blocks == 1 else catalog_factors.where(
+                F.pmod(F.xxhash64("item_id"), F.lit(self.n_blocks)) == b)
+            self.blocks.append(spark.sparkContext.broadcast(_catalog_arrays(block)))
+
+    def release(self) -> None:
+        for bc in self.blocks:
+            bc.unpersist()
+
+
+def score_against_catalog(users: DataFrame, catalog_factors: DataFrame | None, mode: str,
                           min_score: float = 3.5, k: int = 10,
-                          max_block_items: int = DEFAULT_MAX_BLOCK_ITEMS) -> DataFrame:
+                          max_block_items: int = DEFAULT_MAX_BLOCK_ITEMS,
+                          prepared: PreparedCatalog | None = None) -> DataFrame:
     """Score each user against every catalog movie it has not rated.
 
     ``users``: ``user_id``, ``features`` (null for a user without factors)
     and ``rated`` (catalog movies already rated, may be null).
     ``catalog_factors``: one row per catalog movie, ``item_id`` and
-    ``features`` (null when the model has no vector for it).
+    ``features`` (null when the model has no vector for it); or pass a
+    ``PreparedCatalog`` to reuse one that is already broadcast.
 
     Modes: ``pairs`` -- every unrated catalog movie; ``scores`` -- unrated
     movies scoring strictly above ``min_score``; ``top`` -- the ``k`` best of
@@ -182,28 +203,23 @@ def score_against_catalog(users: DataFrame, catalog_factors: DataFrame, mode: st
     """
     if mode not in MODES:
         raise ValueError(f"mode must be one of {MODES}")
-    spark = users.sparkSession
-    prepared = users.select(
+    catalog = prepared or PreparedCatalog(catalog_factors, max_block_items)
+    prepared_users = users.select(
         F.col("user_id").cast("bigint").alias("user_id"),
         F.col("features").cast("array<double>").alias("features"),
         F.coalesce(F.col("rated").cast("array<bigint>"),
                    F.array().cast("array<bigint>")).alias("rated"))
-    n_items = catalog_factors.count()
-    n_blocks = max(1, math.ceil(n_items / max_block_items))
-    parts = []
-    for b in range(n_blocks):
-        block = catalog_factors if n_blocks == 1 else catalog_factors.where(
-            F.pmod(F.xxhash64("item_id"), F.lit(n_blocks)) == b)
-        bc = spark.sparkContext.broadcast(_catalog_arrays(block))
-        parts.append(prepared.mapInPandas(_block_scorer(mode, bc, float(min_score), int(k)),
-                                          OUTPUT_SCHEMAS[mode]))
-    if n_blocks == 1:
+    parts = [prepared_users.mapInPandas(_block_scorer(mode, bc, float(min_score), int(k)),
+                                        OUTPUT_SCHEMAS[mode])
+             for bc in catalog.blocks]
+    if len(parts) == 1:
         return parts[0]
     combined = parts[0]
     for p in parts[1:]:
         combined = combined.unionByName(p)
     if mode in ("pairs", "scores"):
         return combined
+    n_items = catalog.n_items
     if mode == "counts":
         return combined.groupBy("user_id").agg(
             F.lit(n_items).cast("bigint").alias("catalog_items"),
