@@ -32,8 +32,11 @@ SEARCH_REG = 0.1
 FINAL_MAX_ITER = 20
 FINAL_REG = 0.01
 DEFAULT_SEED = 42
-DEFAULT_BLOCKS = 10
-DEFAULT_CHECKPOINT_INTERVAL = 5
+DEFAULT_CHECKPOINT_INTERVAL = 10
+# ALS block count: at least MIN_BLOCKS, one more per ROWS_PER_BLOCK training rows.
+MIN_BLOCKS = 4
+MAX_BLOCKS = 4096
+ROWS_PER_BLOCK = 2_000_000
 
 
 @dataclass(frozen=True)
@@ -41,7 +44,7 @@ class FitSettings:
     max_iter: int = FINAL_MAX_ITER
     reg: float = FINAL_REG
     seed: int = DEFAULT_SEED
-    num_blocks: int = DEFAULT_BLOCKS
+    num_blocks: int | None = None
     checkpoint_interval: int = DEFAULT_CHECKPOINT_INTERVAL
 
 
@@ -55,12 +58,27 @@ def split_holdout(rows: DataFrame, train_percent: int = 60,
     return rows.withColumn("is_train", holdout_is_train("user_id", "item_id", train_percent, seed))
 
 
-def fit_als(train: DataFrame, rank: int, settings: FitSettings = FitSettings()) -> ALSModel:
-    """Fit ALS on rows with ``user_id, item_id, rating`` (ids narrowed to INT)."""
+def blocks_for(n_rows: int) -> int:
+    """ALS user and item block count for ``n_rows`` training rows.
+
+    Depends only on the data size, so a fit repeats exactly on any cluster;
+    it grows with the data so each block's normal equations stay small.
+    """
+    return int(min(MAX_BLOCKS, max(MIN_BLOCKS, -(-n_rows // ROWS_PER_BLOCK))))
+
+
+def fit_als(train: DataFrame, rank: int, settings: FitSettings = FitSettings(),
+            n_rows: int | None = None) -> ALSModel:
+    """Fit ALS on rows with ``user_id, item_id, rating`` (ids narrowed to INT).
+
+    The block count is ``settings.num_blocks`` or, when unset, derived from
+    the number of training rows (``n_rows``, counted when not given).
+    """
     checkpoint_dir(train.sparkSession)
+    blocks = settings.num_blocks or blocks_for(n_rows if n_rows is not None else train.count())
     als = ALS(rank=rank, maxIter=settings.max_iter, regParam=settings.reg,
-              seed=settings.seed, numUserBlocks=settings.num_blocks,
-              numItemBlocks=settings.num_blocks, implicitPrefs=False, nonnegative=False,
+              seed=settings.seed, numUserBlocks=blocks,
+              numItemBlocks=blocks, implicitPrefs=False, nonnegative=False,
               userCol="user_id", itemCol="item_id", ratingCol="rating",
               coldStartStrategy="drop", checkpointInterval=settings.checkpoint_interval)
     return als.fit(to_interactions(train))
@@ -93,7 +111,7 @@ def evaluate(holdout: DataFrame, model: FactorModel, fail_when_empty: bool = Tru
 
 def rank_sweep(split_rows: DataFrame, ranks=SEARCH_RANKS,
                settings: FitSettings = FitSettings(max_iter=SEARCH_MAX_ITER, reg=SEARCH_REG),
-               parallelism: int = 2) -> DataFrame:
+               parallelism: int = 4) -> DataFrame:
     """Fit and evaluate one model per rank on one persisted split.
 
     Returns ``position, rank, rmse, n_scored, n_test, is_best``; ``is_best``
@@ -107,9 +125,11 @@ def rank_sweep(split_rows: DataFrame, ranks=SEARCH_RANKS,
     test = split_rows.where("NOT is_train").select("user_id", "item_id", "rating") \
         .persist(StorageLevel.MEMORY_AND_DISK)
     try:
+        n_rows = train.count()
+
         def one(position_rank):
             position, rank = position_rank
-            model = from_als_model(fit_als(train, rank, settings))
+            model = from_als_model(fit_als(train, rank, settings, n_rows))
             m = evaluate(test, model).first()
             return (position, rank, float(m["rmse"]), int(m["n_scored"]), int(m["n_test"]))
 

@@ -60,7 +60,7 @@ def sample_tuning_ratings(spark: SparkSession, data_dir: str, fraction: float =
     return common.liked(spark, data_dir).where(user_in_sample("user_id", fraction, seed))
 
 
-def _search(rows: DataFrame, ranks=SEARCH_RANKS, parallelism: int = 2) -> DataFrame:
+def _search(rows: DataFrame, ranks=SEARCH_RANKS, parallelism: int = 4) -> DataFrame:
     return rank_sweep(split_holdout(rows), ranks,
                       FitSettings(max_iter=SEARCH_MAX_ITER, reg=SEARCH_REG), parallelism)
 
@@ -156,8 +156,10 @@ def run_recommendation(spark: SparkSession, data_dir: str, work_dir: str, out_cs
     model = model_store.load_model(spark, model_path)
     metrics = spark.read.parquet(metrics_path)
 
-    up = common.uploads(spark, data_dir)
-    cohort = up.select("user_id").distinct()
+    # Uploads and the cohort are small next to the history and are used by
+    # several size checks and joins below, so they are computed once.
+    up = common.uploads(spark, data_dir).select("user_id", "item_id").cache()
+    cohort = up.select("user_id").distinct().cache()
     history = restrict_to_keys(common.ratings(spark, data_dir).select("user_id", "item_id"),
                                cohort, "user_id")
     rated = cs.rated_catalog_lists(history.unionByName(up.select("user_id", "item_id")),
