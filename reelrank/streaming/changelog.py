@@ -4,8 +4,7 @@ Each micro-batch's output goes to ``<path>/<part>/epoch=<id>`` with overwrite,
 so a batch that is replayed after a failure or restart replaces its own
 earlier attempt instead of adding to it: together with the query's
 checkpoint this gives exactly-once results.  Readers reconstruct the current
-table from the log (the newest row per key, a merge, or an anti join), and
-``compact`` folds the log into a snapshot so reads stay cheap.
+table from the log: the newest row per key, a merge, or an anti join.
 """
 
 from __future__ import annotations

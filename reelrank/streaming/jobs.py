@@ -20,8 +20,9 @@ Design notes, per job:
 * removals -- both streams feed one query; rows matching a known request are
   never written, and the table view anti-joins all requests, which also
   removes rows whose request came later.
-* daily counts -- event time from ``ts``, a 31-day watermark, and per
-  (day, user) counts in state, emitted in update mode.
+* daily counts -- each batch's counts per (UTC day, user) are logged and
+  summed at read time: no state to bound, so no event is ever dropped for
+  lateness (a month late, as the data promises, or more).
 * rating files -- each batch is validated with the batch ingest code; files
   with a bad line are logged as rejected, and the table view drops all rows
   of rejected files, whichever batch brought the bad line.
@@ -49,7 +50,6 @@ from reelrank.sources import tables
 from reelrank.streaming.changelog import ChangeLog
 from reelrank.streaming.sources import read_stream
 
-LATE_DATA_DELAY = "31 days"
 UPLOAD_ROW_SCHEMA = ("file_name STRING, line_no INT, user_id BIGINT, item_id BIGINT, "
                      "rating DOUBLE, ts BIGINT, uploaded_at TIMESTAMP")
 REJECTED_SCHEMA = "file_name STRING, first_invalid_line INT"
@@ -192,29 +192,30 @@ def removals_apply(spark: SparkSession, data_dir: str) -> DataFrame:
 # -- daily counts --------------------------------------------------------------
 
 def start_daily_rating_counts(spark: SparkSession, data_dir: str, out: str, checkpoint: str,
-                              available_now: bool = True, max_files_per_trigger: int | None = None,
-                              late_delay: str = LATE_DATA_DELAY):
-    """Count events per UTC day and user, accepting events up to ``late_delay`` late."""
+                              available_now: bool = True, max_files_per_trigger: int | None = None):
+    """Log each batch's event counts per UTC day and user; no event is dropped.
+
+    Counting per batch and summing at read time needs no state, so an event
+    counts however late it arrives (a month or years), and replaying a batch
+    rewrites only its own epoch.
+    """
     stream = read_stream(spark, data_dir, "ratings", max_files_per_trigger)
-    timed = (stream.where(F.col("ts").between(SPAN_START, SPAN_END))
-             .withColumn("event_time", F.timestamp_seconds("ts"))
-             .withWatermark("event_time", late_delay))
-    counts = timed.groupBy(F.window("event_time", "1 day").alias("w"), "user_id").agg(
-        F.count(F.lit(1)).alias("n"))
     log = ChangeLog(out)
 
     def write(batch: DataFrame, epoch_id: int) -> None:
-        day = F.expr("date_from_unix_date(CAST(floor(unix_seconds(w.start) / 86400) AS INT))")
-        log.write(batch.select(day.alias("day"), "user_id", "n"), "counts", epoch_id)
+        day = F.expr("date_from_unix_date(CAST(floor(ts / 86400) AS INT))")
+        counts = (batch.where(F.col("ts").between(SPAN_START, SPAN_END))
+                  .groupBy(day.alias("day"), "user_id").agg(F.count(F.lit(1)).alias("n")))
+        log.write(counts, "counts", epoch_id)
 
-    return _start(counts.writeStream.outputMode("update").foreachBatch(write), checkpoint, available_now)
+    return _start(stream.writeStream.foreachBatch(write), checkpoint, available_now)
 
 
 def daily_counts_table(spark: SparkSession, out: str) -> DataFrame:
     rows = ChangeLog(out).read(spark, "counts", "day DATE, user_id BIGINT, n BIGINT")
-    newest = ChangeLog.newest(rows, ["day", "user_id"])
-    return newest.groupBy("day").agg(F.sum("n").alias("n_ratings"),
-                                     F.count(F.lit(1)).alias("n_users"))
+    per_user = rows.groupBy("day", "user_id").agg(F.sum("n").alias("n"))
+    return per_user.groupBy("day").agg(F.sum("n").alias("n_ratings"),
+                                       F.count(F.lit(1)).alias("n_users"))
 
 
 def daily_rating_counts(spark: SparkSession, data_dir: str) -> DataFrame:
