@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reelrank.functions.genres import split_genres
-from reelrank.functions.parsing import DECIMAL_PATTERN, parse_decimal, parse_digits, parse_whole_number
+from reelrank.functions.parsing import parse_decimal, parse_digits, parse_whole_number
 
 
 def keep_last(df: DataFrame, key: Sequence[str] | str, order: str,
@@ -63,9 +63,9 @@ def valid_tag_rows(tags_raw: DataFrame) -> DataFrame:
 
 def invalid_tag_count(tags_raw: DataFrame) -> DataFrame:
     """One row: the number of tag lines skipped as invalid."""
-    ok = (F.trim("user_id").rlike(r"^[+-]?[0-9]+$") & F.trim("item_id").rlike(r"^[+-]?[0-9]+$")
-          & F.trim("ts").rlike(DECIMAL_PATTERN))
-    return tags_raw.agg(F.count_if(~F.coalesce(ok, F.lit(False))).alias("n_invalid"))
+    ok = (parse_whole_number("user_id").isNotNull() & parse_whole_number("item_id").isNotNull()
+          & parse_decimal("ts").isNotNull())
+    return tags_raw.agg(F.count_if(~ok).alias("n_invalid"))
 
 
 def item_tags(tags_raw: DataFrame) -> DataFrame:
@@ -102,8 +102,8 @@ def valid_link_rows(links_raw: DataFrame) -> DataFrame:
 
 def invalid_link_count(links_raw: DataFrame) -> DataFrame:
     """One row: the number of link lines skipped as invalid."""
-    ok = (F.trim("item_id").rlike(r"^[0-9]+$") & F.trim("imdb_id").rlike(r"^[0-9]+$"))
-    return links_raw.agg(F.count_if(~F.coalesce(ok, F.lit(False))).alias("n_invalid"))
+    ok = parse_digits("item_id").isNotNull() & parse_digits("imdb_id").isNotNull()
+    return links_raw.agg(F.count_if(~ok).alias("n_invalid"))
 
 
 def item_links(links_raw: DataFrame) -> DataFrame:

@@ -79,6 +79,14 @@ SELECT item_id, position, tag, n FROM (
 WHERE position <= 3
 """
 
+SKIPPED_CATALOG_LINES_SQL = f"""
+SELECT 'tags' AS "table", (SELECT count(*) FROM tags) - (SELECT count(*) FROM ({VALID_TAGS_SQL}) v) AS n_invalid
+UNION ALL
+SELECT 'links', (SELECT count(*) FROM links) - (SELECT count(*) FROM links
+    WHERE regexp_full_match(trim(item_id), '[0-9]+') AND TRY_CAST(trim(item_id) AS BIGINT) IS NOT NULL
+      AND regexp_full_match(trim(imdb_id), '[0-9]+') AND TRY_CAST(trim(imdb_id) AS BIGINT) IS NOT NULL)
+"""
+
 ITEM_REPORT_SQL = f"""
 SELECT c.item_id, c.title, c.genres, l.imdb_id,
        CASE WHEN s.n > 0 THEN ((CAST(s.half_stars AS BIGINT) * 10 + s.n) // (2 * s.n)) / 10.0 END AS avg_rating,
@@ -125,6 +133,15 @@ def load_item_links_job(spark: SparkSession, data_dir: str, out: str) -> dict:
     return {"table": out, "invalid_lines": cat.invalid_link_count(raw).first()["n_invalid"]}
 
 
+def skipped_catalog_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Lines of the tag and link dumps skipped as invalid: ``table, n_invalid``."""
+    tags = cat.invalid_tag_count(tables.tags(spark, data_dir)).select(
+        F.lit("tags").alias("table"), "n_invalid")
+    links = cat.invalid_link_count(tables.links(spark, data_dir)).select(
+        F.lit("links").alias("table"), "n_invalid")
+    return tags.unionByName(links)
+
+
 def catalog_with_links(spark: SparkSession, data_dir: str) -> DataFrame:
     """Catalog rows with their IMDb and TMDb ids (null when the movie has none)."""
     links = bounded_broadcast(load_item_links(spark, data_dir))

@@ -56,6 +56,23 @@ SELECT user_id, item_id, rating, ts FROM (
 WHERE rn = 1
 """
 
+REJECTED_UPLOAD_FILES_SQL = r"""
+SELECT file_name, min(CASE WHEN NOT ok THEN line_no END) AS first_invalid_line,
+       count(*) FILTER (WHERE NOT ok) AS n_invalid, count(*) AS n_lines, min(uploaded_at) AS uploaded_at
+FROM (
+  SELECT file_name, line_no, uploaded_at,
+         len(f) >= 4
+         AND coalesce(regexp_full_match(trim(f[1]), '[+-]?[0-9]+') AND TRY_CAST(trim(f[1]) AS BIGINT) IS NOT NULL, false)
+         AND coalesce(regexp_full_match(trim(f[2]), '[+-]?[0-9]+') AND TRY_CAST(trim(f[2]) AS BIGINT) IS NOT NULL, false)
+         AND coalesce(trim(f[3]) = 'NaN' OR regexp_full_match(trim(f[3]), '[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)'), false)
+         AND coalesce(regexp_full_match(trim(f[4]), '[+-]?[0-9]+') AND TRY_CAST(trim(f[4]) AS BIGINT) IS NOT NULL, false) AS ok
+  FROM (SELECT file_name, line_no, uploaded_at, regexp_replace(line, '\r$', '') AS text,
+               string_split(regexp_replace(line, '\r$', ''), ',') AS f
+        FROM rating_files WHERE line_no <> 1) l
+  WHERE text <> '') p
+GROUP BY file_name HAVING count(*) FILTER (WHERE NOT ok) > 0
+"""
+
 NEW_UPLOAD_USERS_SQL = f"""
 SELECT user_id, count(*) AS n_ratings, min(uploaded_at) AS first_upload_at
 FROM ({ACCEPTED_UPLOADS_SQL}) u
@@ -82,6 +99,14 @@ def ingest_rating_files_job(spark: SparkSession, data_dir: str, ratings_out: str
     return {"ratings": ratings_out, "rejected": rejected_out}
 
 
+def rejected_upload_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Uploaded files rejected for a bad line, with the first bad line number.
+
+    Columns: file_name, first_invalid_line, n_invalid, n_lines, uploaded_at.
+    """
+    return ingest.rejected_files(tables.rating_files(spark, data_dir))
+
+
 def liked_ratings(spark: SparkSession, data_dir: str, min_rating: float = 3.5) -> DataFrame:
     """Ratings at or above ``min_rating``, NaN dropped, rows and repeats unchanged."""
     return common.liked(spark, data_dir, min_rating)
