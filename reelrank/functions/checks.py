@@ -17,14 +17,26 @@ def require(condition: Column, value: Column, message: str) -> Column:
 
 
 def require_non_null(df: DataFrame, columns: Iterable[str], table: str) -> DataFrame:
-    """Fail the job on a row with a missing field in any of ``columns``."""
-    cols = set(columns)
-    return df.select(*[
-        require(F.col(c).isNotNull(), F.col(c),
-                f"{table}: missing value in column {c}").alias(c)
-        if c in cols else F.col(c)
-        for c in df.columns
-    ])
+    """Fail when any of ``columns`` holds a missing value; return ``df`` unchanged.
+
+    The check runs at once as a single count of rows with a null in those
+    columns.  Parquet row groups record their null counts, so groups without
+    nulls are skipped from their footers and the check reads almost nothing.
+    The returned DataFrame carries no check of its own, so the job's filters
+    still reach the scan and unused columns are pruned; and no side-effecting
+    predicate is left for the optimizer to copy across joins.
+    """
+    cols = [c for c in columns if c in df.columns]
+    if not cols:
+        return df
+    any_null = F.lit(False)
+    for c in cols:
+        any_null = any_null | F.col(c).isNull()
+    counts = df.where(any_null).agg(*[F.count_if(F.col(c).isNull()).alias(c) for c in cols]).first()
+    bad = [c for c in cols if counts is not None and counts[c]]
+    if bad:
+        raise ValueError(f"{table}: missing values in column(s) {', '.join(bad)}")
+    return df
 
 
 def to_int32(c, name: str | None = None) -> Column:

@@ -176,7 +176,7 @@ def cold_catalog_items(spark: SparkSession, data_dir: str) -> DataFrame:
     join with the small catalog.
     """
     liked = (F.col("rating") >= 3.5) & ~F.isnan("rating")
-    per_item = common.ratings(spark, data_dir).groupBy("item_id").agg(
+    per_item = common.ratings(spark, data_dir, ("item_id", "rating")).groupBy("item_id").agg(
         F.count(F.lit(1)).alias("n_ratings_any"), F.count_if(liked).alias("_n_liked"))
     joined = common.catalog(spark, data_dir).select("item_id", "title").join(
         per_item, "item_id", "left")

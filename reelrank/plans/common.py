@@ -11,8 +11,8 @@ from reelrank.operators import ingest
 from reelrank.sources import tables
 
 
-def ratings(spark: SparkSession, data_dir: str) -> DataFrame:
-    return tables.ratings(spark, data_dir)
+def ratings(spark: SparkSession, data_dir: str, columns=None) -> DataFrame:
+    return tables.ratings(spark, data_dir, columns)
 
 
 def liked(spark: SparkSession, data_dir: str, min_rating: float = hist.DEFAULT_MIN_RATING) -> DataFrame:

@@ -160,7 +160,7 @@ def run_recommendation(spark: SparkSession, data_dir: str, work_dir: str, out_cs
     # several size checks and joins below, so they are computed once.
     up = common.uploads(spark, data_dir).select("user_id", "item_id").cache()
     cohort = up.select("user_id").distinct().cache()
-    history = restrict_to_keys(common.ratings(spark, data_dir).select("user_id", "item_id"),
+    history = restrict_to_keys(common.ratings(spark, data_dir, ("user_id", "item_id")),
                                cohort, "user_id")
     rated = cs.rated_catalog_lists(history.unionByName(up.select("user_id", "item_id")),
                                    common.catalog_ids(spark, data_dir))

@@ -106,7 +106,7 @@ def ratings_by_item(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stage_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Row counts at each stage of the recommendation run, as ``stage, n``."""
-    ratings = common.ratings(spark, data_dir)
+    ratings = common.ratings(spark, data_dir, ("rating",))
     liked_flag = (F.col("rating") >= 3.5) & ~F.isnan("rating")
     history = ratings.agg(F.count(F.lit(1)).alias("raw"), F.count_if(liked_flag).alias("liked"))
     up = common.uploads(spark, data_dir)
@@ -159,7 +159,7 @@ def user_activity_stats(spark: SparkSession, data_dir: str) -> DataFrame:
 def orphan_item_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per movie missing from the catalog: its ratings rows and distinct users."""
     known = bounded_broadcast(common.catalog_ids(spark, data_dir))
-    orphans = common.ratings(spark, data_dir).join(known, "item_id", "left_anti")
+    orphans = common.ratings(spark, data_dir, ("user_id", "item_id")).join(known, "item_id", "left_anti")
     per_pair = orphans.groupBy("item_id", "user_id").agg(F.count(F.lit(1)).alias("c"))
     return per_pair.groupBy("item_id").agg(F.sum("c").alias("n_rows"),
                                            F.count(F.lit(1)).alias("n_users"))
@@ -167,16 +167,16 @@ def orphan_item_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def rating_value_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rows per rating value (all NaN ratings in one row)."""
-    return stats.rating_values(common.ratings(spark, data_dir))
+    return stats.rating_values(common.ratings(spark, data_dir, ("rating",)))
 
 
 def daily_rating_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rating rows and distinct users per UTC day within the data's span."""
-    return stats.daily_counts(common.ratings(spark, data_dir))
+    return stats.daily_counts(common.ratings(spark, data_dir, ("user_id", "ts")))
 
 
 def approx_distinct_raters_per_item(spark: SparkSession, data_dir: str,
                                     rsd: float = APPROX_RSD) -> DataFrame:
     """Approximate distinct users per movie (HyperLogLog++, map-side sketches)."""
-    return common.ratings(spark, data_dir).groupBy("item_id").agg(
+    return common.ratings(spark, data_dir, ("user_id", "item_id")).groupBy("item_id").agg(
         F.approx_count_distinct("user_id", rsd).cast("bigint").alias("approx_raters"))

@@ -140,7 +140,7 @@ def _cohort(spark: SparkSession, data_dir: str):
 
 
 def _cohort_rated_pairs(spark: SparkSession, data_dir: str, up: DataFrame, cohort: DataFrame) -> DataFrame:
-    history = restrict_to_keys(common.ratings(spark, data_dir).select("user_id", "item_id"),
+    history = restrict_to_keys(common.ratings(spark, data_dir, ("user_id", "item_id")),
                                cohort, "user_id")
     return history.unionByName(up.select("user_id", "item_id"))
 
@@ -169,7 +169,7 @@ def _cohort_users(spark: SparkSession, data_dir: str, model: FactorModel | None)
 
 def score_rating_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Model score of every distinct (user, item) pair of the history that has one."""
-    pairs = common.ratings(spark, data_dir).select("user_id", "item_id").distinct()
+    pairs = common.ratings(spark, data_dir, ("user_id", "item_id")).distinct()
     m = model_from_tables(spark, data_dir)
     return predict(pairs, m.user_factors, m.item_factors)
 
@@ -235,7 +235,7 @@ def recommend_for_all_users(spark: SparkSession, data_dir: str, k: int = 10,
                             min_score: float = 3.5) -> DataFrame:
     """Top-k unrated catalog movies above the cut for every user with factors."""
     m = model_from_tables(spark, data_dir)
-    rated = cs.rated_catalog_lists(common.ratings(spark, data_dir).select("user_id", "item_id"),
+    rated = cs.rated_catalog_lists(common.ratings(spark, data_dir, ("user_id", "item_id")),
                                    common.catalog_ids(spark, data_dir))
     users = m.user_factors.select("user_id", "features").join(rated, "user_id", "left")
     return cs.score_against_catalog(users, _catalog_factors(spark, data_dir, m), "top", min_score, k)
@@ -263,7 +263,7 @@ def model_factor_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
         F.count_if(F.col("_in_catalog") & F.col("_has_factors").isNotNull()).alias("catalog_items_with_factors"),
         F.count_if(F.col("_in_catalog") & F.col("_has_factors").isNull()).alias("catalog_items_without_factors"),
         F.count_if(F.col("_in_catalog").isNull()).alias("factor_items_not_in_catalog"))
-    rating_users = common.ratings(spark, data_dir).select("user_id").distinct()
+    rating_users = common.ratings(spark, data_dir, ("user_id",)).distinct()
     flagged = rating_users.join(
         m.user_factors.select("user_id").withColumn("_has_factors", F.lit(True)), "user_id", "left")
     user_counts = flagged.agg(

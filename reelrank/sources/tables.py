@@ -51,16 +51,22 @@ def table_path(data_dir: str, name: str) -> str:
     return f"{data_dir.rstrip('/')}/{name}.parquet"
 
 
-def read_table(spark: SparkSession, data_dir: str, name: str,
-               validate: bool = True) -> DataFrame:
-    """Read table ``name`` from ``data_dir`` with its fixed schema."""
+def read_table(spark: SparkSession, data_dir: str, name: str, validate: bool = True,
+               columns: tuple[str, ...] | list[str] | None = None) -> DataFrame:
+    """Read table ``name`` from ``data_dir`` with its fixed schema.
+
+    ``columns`` limits the scan to the columns a job needs; only those are
+    checked for missing values, so the others are never read.
+    """
     df = spark.read.schema(SCHEMAS[name]).parquet(table_path(data_dir, name))
+    if columns is not None:
+        df = df.select(*columns)
     return require_non_null(df, REQUIRED[name], name) if validate else df
 
 
-def ratings(spark: SparkSession, data_dir: str) -> DataFrame:
+def ratings(spark: SparkSession, data_dir: str, columns=None) -> DataFrame:
     """Rating events: ``user_id, item_id, rating, ts`` (epoch seconds)."""
-    return read_table(spark, data_dir, "ratings")
+    return read_table(spark, data_dir, "ratings", columns=columns)
 
 
 def movies(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -278,3 +278,13 @@ def test_best_rank_takes_true_minimum():
     with pytest.raises(ValueError):
         best_rank_row(high, max_rmse=1.0)
     assert best_rank_row([(1, 8, float("nan")), (2, 6, 0.5)])[1] == 6
+
+
+def test_missing_field_fails_the_job(spark):
+    from reelrank.plans import history
+    folder = tempfile.mkdtemp(prefix="reelrank-null-")
+    rows = [(1, 10, 4.0, 100), (2, 11, None, 101)]
+    spark.createDataFrame(rows, "user_id BIGINT, item_id BIGINT, rating DOUBLE, ts BIGINT") \
+        .write.parquet(os.path.join(folder, "ratings.parquet"))
+    with pytest.raises(ValueError, match="rating"):
+        history.liked_ratings(spark, folder)
