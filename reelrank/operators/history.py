@@ -62,20 +62,22 @@ def latest_per_pair(ratings: DataFrame, with_counts: bool = True) -> DataFrame:
     """Current rating per (user, item): the latest event, NaN ratings ignored.
 
     The row with the largest ``ts`` wins, then the largest rating; ``ts`` is
-    compared as stored.  ``n_events`` counts the pair's non-NaN rows.  The
-    aggregate is a ``max`` of a (ts, rating) struct, so it combines map-side
-    and a pair with many events never gathers in one task.
+    compared as stored.  ``n_events`` counts the pair's non-NaN rows.
+
+    Plan: one shuffle by pair, then two hash aggregates in the same stage --
+    per (pair, ts) the largest rating and the row count, then per pair the
+    rating of the largest ts (unique after the first step).  Every buffer is
+    numeric, so both steps run as code-generated hash aggregates; a pair's
+    events never gather beyond that pair.
     """
-    agg = [F.max(F.struct("ts", "rating")).alias("latest")]
-    if with_counts:
-        agg.append(F.count(F.lit(1)).alias("n_events"))
-    out = (ratings.where(~F.isnan("rating"))
-           .groupBy("user_id", "item_id").agg(*agg))
-    cols = [F.col("user_id"), F.col("item_id"), F.col("latest.rating").alias("rating"),
-            F.col("latest.ts").alias("ts")]
+    per_ts = (ratings.where(~F.isnan("rating"))
+              .repartition("user_id", "item_id")
+              .groupBy("user_id", "item_id", "ts")
+              .agg(F.max("rating").alias("rating"), F.count(F.lit(1)).alias("n")))
+    agg = [F.max_by("rating", "ts").alias("rating"), F.max("ts").alias("ts")]
     if with_counts:
-        cols.append(F.col("n_events"))
-    return out.select(*cols)
+        agg.append(F.sum("n").alias("n_events"))
+    return per_ts.groupBy("user_id", "item_id").agg(*agg)
 
 
 def merge_latest(current: DataFrame, updates: DataFrame) -> DataFrame:

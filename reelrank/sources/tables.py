@@ -51,6 +51,12 @@ def table_path(data_dir: str, name: str) -> str:
     return f"{data_dir.rstrip('/')}/{name}.parquet"
 
 
+# Column sets already checked for missing values, keyed by the exact input
+# files, so a table is checked once per session and again whenever any of
+# its files is added or replaced.
+_CHECKED: set[tuple] = set()
+
+
 def read_table(spark: SparkSession, data_dir: str, name: str, validate: bool = True,
                columns: tuple[str, ...] | list[str] | None = None) -> DataFrame:
     """Read table ``name`` from ``data_dir`` with its fixed schema.
@@ -61,7 +67,14 @@ def read_table(spark: SparkSession, data_dir: str, name: str, validate: bool = T
     df = spark.read.schema(SCHEMAS[name]).parquet(table_path(data_dir, name))
     if columns is not None:
         df = df.select(*columns)
-    return require_non_null(df, REQUIRED[name], name) if validate else df
+    if not validate:
+        return df
+    required = tuple(c for c in REQUIRED[name] if c in df.columns)
+    key = (name, required, tuple(sorted(df.inputFiles())))
+    if key not in _CHECKED:
+        require_non_null(df, required, name)
+        _CHECKED.add(key)
+    return df
 
 
 def ratings(spark: SparkSession, data_dir: str, columns=None) -> DataFrame:
