@@ -48,7 +48,8 @@ OUTPUT_SCHEMAS = {
 }
 
 
-def rated_catalog_lists(rated_pairs: DataFrame, catalog_ids: DataFrame) -> DataFrame:
+def rated_catalog_lists(rated_pairs: DataFrame, catalog_ids: DataFrame,
+                        catalog_bound: int | None = None) -> DataFrame:
     """``user_id, rated ARRAY<BIGINT>``: distinct catalog movies each user rated.
 
     Pairs outside the catalog are dropped by a broadcast semi join (the
@@ -56,7 +57,8 @@ def rated_catalog_lists(rated_pairs: DataFrame, catalog_ids: DataFrame) -> DataF
     never exceeds the catalog size however many events the user has.
     """
     in_catalog = rated_pairs.select("user_id", "item_id").join(
-        bounded_broadcast(catalog_ids.select("item_id").distinct()), "item_id", "left_semi")
+        bounded_broadcast(catalog_ids.select("item_id").distinct(), bound=catalog_bound),
+        "item_id", "left_semi")
     return (in_catalog.distinct()
             .groupBy("user_id").agg(F.collect_list("item_id").alias("rated")))
 
@@ -142,41 +144,42 @@ def _score_chunk(part: pd.DataFrame, ids, mat, has_item, mode, min_score, k):
         return pd.DataFrame({"user_id": users[rows], "item_id": ids[cols],
                              "prediction": scores[rows, cols]})
     # top-k: prediction descending, ties by smaller item id (= smaller column).
-    out_u, out_p, out_i, out_s = [], [], [], []
-    for r in range(n_users):
-        cols = np.flatnonzero(confident[r])
-        if len(cols) == 0:
-            continue
-        vals = scores[r, cols]
-        if len(cols) > k:
-            kth = np.partition(vals, len(vals) - k)[len(vals) - k]
-            keep = vals >= kth
-            cols, vals = cols[keep], vals[keep]
-        order = np.lexsort((cols, -vals))[:k]
-        n = len(order)
-        out_u.append(np.full(n, users[r], dtype=np.int64))
-        out_p.append(np.arange(1, n + 1, dtype=np.int32))
-        out_i.append(ids[cols[order]])
-        out_s.append(vals[order])
-    if not out_u:
+    # Keep entries at or above each row's k-th best score, then order them by
+    # (row, -score, column) and cut each row at k.
+    masked = np.where(confident, scores, -np.inf)
+    if n_items > k:
+        kth = -np.partition(-masked, k - 1, axis=1)[:, k - 1]
+    else:
+        kth = np.full(n_users, -np.inf)
+    rows, cols = np.nonzero(confident & (masked >= kth[:, None]))
+    if len(rows) == 0:
         return None
-    return pd.DataFrame({"user_id": np.concatenate(out_u), "position": np.concatenate(out_p),
-                         "item_id": np.concatenate(out_i), "prediction": np.concatenate(out_s)})
+    vals = scores[rows, cols]
+    order = np.lexsort((cols, -vals, rows))
+    rows, cols, vals = rows[order], cols[order], vals[order]
+    position = np.arange(len(rows)) - np.searchsorted(rows, rows, side="left") + 1
+    keep = position <= k
+    return pd.DataFrame({"user_id": users[rows[keep]], "position": position[keep].astype(np.int32),
+                         "item_id": ids[cols[keep]], "prediction": vals[keep]})
 
 
 class PreparedCatalog:
     """A catalog's factor blocks, collected and broadcast once for reuse."""
 
     def __init__(self, catalog_factors: DataFrame,
-                 max_block_items: int = DEFAULT_MAX_BLOCK_ITEMS):
+                 max_block_items: int = DEFAULT_MAX_BLOCK_ITEMS, bound: int | None = None):
+        """``bound``: a known upper bound on the catalog's rows (else counted)."""
         spark = catalog_factors.sparkSession
-        self.n_items = catalog_factors.count()
-        self.n_blocks = max(1, math.ceil(self.n_items / max_block_items))
+        upper = bound if bound is not None else catalog_factors.count()
+        self.n_blocks = max(1, math.ceil(upper / max_block_items))
         self.blocks = []
+        self.n_items = 0
         for b in range(self.n_blocks):
             block = catalog_factors if self.n_blocks == 1 else catalog_factors.where(
                 F.pmod(F.xxhash64("item_id"), F.lit(self.n_blocks)) == b)
-            self.blocks.append(spark.sparkContext.broadcast(_catalog_arrays(block)))
+            arrays = _catalog_arrays(block)
+            self.n_items += len(arrays[0])
+            self.blocks.append(spark.sparkContext.broadcast(arrays))
 
     def release(self) -> None:
         for bc in self.blocks:
@@ -186,7 +189,8 @@ class PreparedCatalog:
 def score_against_catalog(users: DataFrame, catalog_factors: DataFrame | None, mode: str,
                           min_score: float = 3.5, k: int = 10,
                           max_block_items: int = DEFAULT_MAX_BLOCK_ITEMS,
-                          prepared: PreparedCatalog | None = None) -> DataFrame:
+                          prepared: PreparedCatalog | None = None,
+                          catalog_bound: int | None = None) -> DataFrame:
     """Score each user against every catalog movie it has not rated.
 
     ``users``: ``user_id``, ``features`` (null for a user without factors)
@@ -203,7 +207,7 @@ def score_against_catalog(users: DataFrame, catalog_factors: DataFrame | None, m
     """
     if mode not in MODES:
         raise ValueError(f"mode must be one of {MODES}")
-    catalog = prepared or PreparedCatalog(catalog_factors, max_block_items)
+    catalog = prepared or PreparedCatalog(catalog_factors, max_block_items, catalog_bound)
     prepared_users = users.select(
         F.col("user_id").cast("bigint").alias("user_id"),
         F.col("features").cast("array<double>").alias("features"),

@@ -16,14 +16,20 @@ from pyspark.sql import functions as F
 MAX_BROADCAST_ROWS = 1_000_000
 
 
-def bounded_broadcast(df: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
-    """``broadcast(df)`` if it has at most ``max_rows`` rows, else ``df``."""
-    n = df.count()
+def bounded_broadcast(df: DataFrame, max_rows: int = MAX_BROADCAST_ROWS,
+                      bound: int | None = None) -> DataFrame:
+    """``broadcast(df)`` if it has at most ``max_rows`` rows, else ``df``.
+
+    ``bound`` is a known upper bound on the rows of ``df`` (for example the
+    row count of the table it was derived from); without one, ``df`` is
+    counted.
+    """
+    n = bound if bound is not None else df.count()
     return F.broadcast(df) if n <= max_rows else df
 
 
 def restrict_to_keys(big: DataFrame, keys: DataFrame, on: Sequence[str] | str,
-                     max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
+                     max_rows: int = MAX_BROADCAST_ROWS, bound: int | None = None) -> DataFrame:
     """Rows of ``big`` whose key occurs in ``keys`` (a semi join).
 
     When the distinct keys are few they are broadcast, so the big side is
@@ -31,12 +37,12 @@ def restrict_to_keys(big: DataFrame, keys: DataFrame, on: Sequence[str] | str,
     """
     cols = [on] if isinstance(on, str) else list(on)
     distinct_keys = keys.select(*cols).distinct()
-    return big.join(bounded_broadcast(distinct_keys, max_rows), cols, "left_semi")
+    return big.join(bounded_broadcast(distinct_keys, max_rows, bound), cols, "left_semi")
 
 
 def exclude_keys(big: DataFrame, keys: DataFrame, on: Sequence[str] | str,
-                 max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
+                 max_rows: int = MAX_BROADCAST_ROWS, bound: int | None = None) -> DataFrame:
     """Rows of ``big`` whose key does not occur in ``keys`` (an anti join)."""
     cols = [on] if isinstance(on, str) else list(on)
     distinct_keys = keys.select(*cols).distinct()
-    return big.join(bounded_broadcast(distinct_keys, max_rows), cols, "left_anti")
+    return big.join(bounded_broadcast(distinct_keys, max_rows, bound), cols, "left_anti")

@@ -76,7 +76,8 @@ def unpivot_one_row(row_df: DataFrame, names: list[str], key: str = "check") ->
     return row_df.selectExpr(f"stack({len(names)}, {pairs}) AS (`{key}`, n)")
 
 
-def rating_quality(ratings: DataFrame, catalog_ids: DataFrame) -> DataFrame:
+def rating_quality(ratings: DataFrame, catalog_ids: DataFrame,
+                   catalog_bound: int | None = None) -> DataFrame:
     """Data-quality counts of a rating history as ``check, n`` rows.
 
     total_rows; duplicate_rows (rows minus distinct rows); repeated_pair_rows
@@ -86,7 +87,7 @@ def rating_quality(ratings: DataFrame, catalog_ids: DataFrame) -> DataFrame:
     (bounded), rows are reduced to distinct rows, then to distinct pairs.
     """
     known = bounded_broadcast(catalog_ids.select("item_id").distinct()
-                              .withColumn("_known", F.lit(True)))
+                              .withColumn("_known", F.lit(True)), bound=catalog_bound)
     flagged = ratings.join(known, "item_id", "left").select(
         "user_id", "item_id", "rating", "ts",
         F.isnan("rating").alias("_nan"),
@@ -155,7 +156,7 @@ def rating_values(ratings: DataFrame) -> DataFrame:
     return ratings.groupBy("rating").agg(F.count(F.lit(1)).alias("n"))
 
 
-def genre_stats(liked: DataFrame, catalog: DataFrame) -> DataFrame:
+def genre_stats(liked: DataFrame, catalog: DataFrame, catalog_bound: int | None = None) -> DataFrame:
     """Liked-rating count and mean per genre; a movie counts in each of its genres.
 
     Ratings are reduced per movie first, then joined to the broadcast
@@ -163,7 +164,7 @@ def genre_stats(liked: DataFrame, catalog: DataFrame) -> DataFrame:
     """
     per_item = liked.groupBy("item_id").agg(F.count(F.lit(1)).alias("c"),
                                             F.sum("rating").alias("s"))
-    cat = bounded_broadcast(catalog.select("item_id", "genres"))
+    cat = bounded_broadcast(catalog.select("item_id", "genres"), bound=catalog_bound)
     exploded = per_item.join(cat, "item_id", "inner").select(
         F.explode("genres").alias("genre"), "c", "s")
     return exploded.groupBy("genre").agg(F.sum("c").alias("n_ratings"),

@@ -84,7 +84,8 @@ def fit_als(train: DataFrame, rank: int, settings: FitSettings = FitSettings(),
     return als.fit(to_interactions(train))
 
 
-def evaluate(holdout: DataFrame, model: FactorModel, fail_when_empty: bool = True) -> DataFrame:
+def evaluate(holdout: DataFrame, model: FactorModel, fail_when_empty: bool = True,
+             item_bound: int | None = None) -> DataFrame:
     """One row ``rmse, n_scored, n_test`` of a model on holdout rows.
 
     Each holdout row counts once.  A row is scored when the model has a
@@ -92,7 +93,7 @@ def evaluate(holdout: DataFrame, model: FactorModel, fail_when_empty: bool = Tru
     ``n_test``.  Both counts and the error come from a single pass.
     """
     items = bounded_broadcast(model.item_factors.select(
-        "item_id", F.col("features").alias("_item_vec")))
+        "item_id", F.col("features").alias("_item_vec")), bound=item_bound)
     users = model.user_factors.select("user_id", F.col("features").alias("_user_vec"))
     scored = (holdout.select("user_id", "item_id", "rating")
               .join(items, "item_id", "left").join(users, "user_id", "left")

@@ -144,7 +144,8 @@ def skipped_catalog_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def catalog_with_links(spark: SparkSession, data_dir: str) -> DataFrame:
     """Catalog rows with their IMDb and TMDb ids (null when the movie has none)."""
-    links = bounded_broadcast(load_item_links(spark, data_dir))
+    links = bounded_broadcast(load_item_links(spark, data_dir),
+                              bound=tables.row_count(spark, data_dir, "links"))
     return (common.catalog(spark, data_dir).join(links, "item_id", "left")
             .select("item_id", "title", "genres", "imdb_id", "tmdb_id"))
 

@@ -33,6 +33,16 @@ def catalog_ids(spark: SparkSession, data_dir: str) -> DataFrame:
     return cat.catalog_ids(tables.movies(spark, data_dir))
 
 
+def catalog_bound(spark: SparkSession, data_dir: str) -> int:
+    """Upper bound on catalog rows: the line count of the catalog dump."""
+    return tables.row_count(spark, data_dir, "movies")
+
+
+def uploads_bound(spark: SparkSession, data_dir: str) -> int:
+    """Upper bound on uploaders and upload rows: the line count of the uploads."""
+    return tables.row_count(spark, data_dir, "rating_files")
+
+
 def combined_split_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Liked history plus non-NaN uploads (uploads bypass the cut)."""
     up = ingest.upload_ratings(uploads(spark, data_dir)).where(~F.isnan("rating"))

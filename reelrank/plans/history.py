@@ -160,5 +160,6 @@ def new_upload_users(spark: SparkSession, data_dir: str) -> DataFrame:
     up = common.uploads(spark, data_dir, with_upload_time=True)
     per_user = up.groupBy("user_id").agg(F.count(F.lit(1)).alias("n_ratings"),
                                          F.min("uploaded_at").alias("first_upload_at"))
-    known = restrict_to_keys(tables.ratings(spark, data_dir, ("user_id",)), per_user, "user_id")
+    known = restrict_to_keys(tables.ratings(spark, data_dir, ("user_id",)), per_user, "user_id",
+                             bound=common.uploads_bound(spark, data_dir))
     return per_user.join(known.distinct(), "user_id", "left_anti")

@@ -160,17 +160,21 @@ def run_recommendation(spark: SparkSession, data_dir: str, work_dir: str, out_cs
     # several size checks and joins below, so they are computed once.
     up = common.uploads(spark, data_dir).select("user_id", "item_id").cache()
     cohort = up.select("user_id").distinct().cache()
+    bound = common.uploads_bound(spark, data_dir)
+    cat_bound = common.catalog_bound(spark, data_dir)
     history = restrict_to_keys(common.ratings(spark, data_dir, ("user_id", "item_id")),
-                               cohort, "user_id")
+                               cohort, "user_id", bound=bound)
     rated = cs.rated_catalog_lists(history.unionByName(up.select("user_id", "item_id")),
-                                   common.catalog_ids(spark, data_dir))
-    feats = restrict_to_keys(model.user_factors, cohort, "user_id")
+                                   common.catalog_ids(spark, data_dir), cat_bound)
+    feats = restrict_to_keys(model.user_factors, cohort, "user_id", bound=bound)
     users = cohort.join(feats, "user_id", "left").join(rated, "user_id", "left")
-    items = bounded_broadcast(model.item_factors)
+    # The fitted model has a vector only for items in training rows, at most
+    # the history's distinct items; the catalog side bounds what is scored.
     catalog = common.catalog(spark, data_dir)
-    catalog_factors = catalog.select("item_id").join(items, "item_id", "left")
-    top = cs.score_against_catalog(users, catalog_factors, "top", min_score, k)
-    titles = bounded_broadcast(catalog.select("item_id", "title"))
+    catalog_factors = catalog.select("item_id").join(model.item_factors, "item_id", "left")
+    top = cs.score_against_catalog(users, catalog_factors, "top", min_score, k,
+                                   catalog_bound=cat_bound)
+    titles = bounded_broadcast(catalog.select("item_id", "title"), bound=cat_bound)
     recs = (top.join(titles, "item_id", "inner")
             .select("user_id", "position", "item_id", "title", "prediction"))
     if out_csv:

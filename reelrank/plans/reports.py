@@ -133,7 +133,8 @@ def stage_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def rating_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Data-quality counts of the rating history as ``check, n`` rows."""
-    return stats.rating_quality(common.ratings(spark, data_dir), common.catalog_ids(spark, data_dir))
+    return stats.rating_quality(common.ratings(spark, data_dir), common.catalog_ids(spark, data_dir),
+                                common.catalog_bound(spark, data_dir))
 
 
 def popular_items_top20(spark: SparkSession, data_dir: str, k: int = 20) -> DataFrame:
@@ -148,7 +149,8 @@ def popular_items_top20(spark: SparkSession, data_dir: str, k: int = 20) -> Data
 
 def genre_rating_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Liked-rating count and mean per genre."""
-    return stats.genre_stats(common.liked(spark, data_dir), common.catalog(spark, data_dir))
+    return stats.genre_stats(common.liked(spark, data_dir), common.catalog(spark, data_dir),
+                             common.catalog_bound(spark, data_dir))
 
 
 def user_activity_stats(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -158,7 +160,8 @@ def user_activity_stats(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def orphan_item_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per movie missing from the catalog: its ratings rows and distinct users."""
-    known = bounded_broadcast(common.catalog_ids(spark, data_dir))
+    known = bounded_broadcast(common.catalog_ids(spark, data_dir),
+                              bound=common.catalog_bound(spark, data_dir))
     orphans = common.ratings(spark, data_dir, ("user_id", "item_id")).join(known, "item_id", "left_anti")
     per_pair = orphans.groupBy("item_id", "user_id").agg(F.count(F.lit(1)).alias("c"))
     return per_pair.groupBy("item_id").agg(F.sum("c").alias("n_rows"),

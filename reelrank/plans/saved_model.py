@@ -134,6 +134,10 @@ def model_from_tables(spark: SparkSession, data_dir: str) -> FactorModel:
     return FactorModel(tables.user_factors(spark, data_dir), tables.item_factors(spark, data_dir))
 
 
+def _item_bound(spark: SparkSession, data_dir: str) -> int:
+    return tables.row_count(spark, data_dir, "item_factors")
+
+
 def _cohort(spark: SparkSession, data_dir: str):
     up = common.uploads(spark, data_dir)
     return up, up.select("user_id").distinct()
@@ -141,7 +145,7 @@ def _cohort(spark: SparkSession, data_dir: str):
 
 def _cohort_rated_pairs(spark: SparkSession, data_dir: str, up: DataFrame, cohort: DataFrame) -> DataFrame:
     history = restrict_to_keys(common.ratings(spark, data_dir, ("user_id", "item_id")),
-                               cohort, "user_id")
+                               cohort, "user_id", bound=common.uploads_bound(spark, data_dir))
     return history.unionByName(up.select("user_id", "item_id"))
 
 
@@ -149,7 +153,8 @@ def _catalog_factors(spark: SparkSession, data_dir: str, model: FactorModel | No
     ids = common.catalog_ids(spark, data_dir)
     if model is None:
         return ids.withColumn("features", F.lit(None).cast("array<float>"))
-    items = bounded_broadcast(model.item_factors.select("item_id", "features"))
+    items = bounded_broadcast(model.item_factors.select("item_id", "features"),
+                              bound=_item_bound(spark, data_dir))
     return ids.join(items, "item_id", "left")
 
 
@@ -157,10 +162,12 @@ def _cohort_users(spark: SparkSession, data_dir: str, model: FactorModel | None)
     """Cohort users with their factors (may be null) and rated catalog movies."""
     up, cohort = _cohort(spark, data_dir)
     rated = cs.rated_catalog_lists(_cohort_rated_pairs(spark, data_dir, up, cohort),
-                                   common.catalog_ids(spark, data_dir))
+                                   common.catalog_ids(spark, data_dir),
+                                   common.catalog_bound(spark, data_dir))
     users = cohort
     if model is not None:
-        feats = restrict_to_keys(model.user_factors.select("user_id", "features"), cohort, "user_id")
+        feats = restrict_to_keys(model.user_factors.select("user_id", "features"), cohort, "user_id",
+                                 bound=common.uploads_bound(spark, data_dir))
         users = users.join(feats, "user_id", "left")
     else:
         users = users.withColumn("features", F.lit(None).cast("array<float>"))
@@ -171,7 +178,7 @@ def score_rating_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Model score of every distinct (user, item) pair of the history that has one."""
     pairs = common.ratings(spark, data_dir, ("user_id", "item_id")).distinct()
     m = model_from_tables(spark, data_dir)
-    return predict(pairs, m.user_factors, m.item_factors)
+    return predict(pairs, m.user_factors, m.item_factors, item_bound=_item_bound(spark, data_dir))
 
 
 def _holdout_rows(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -182,12 +189,13 @@ def holdout_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each scorable holdout row once: user_id, item_id, rating, prediction."""
     m = model_from_tables(spark, data_dir)
     rows = _holdout_rows(spark, data_dir).select("user_id", "item_id", "rating")
-    return predict(rows, m.user_factors, m.item_factors)
+    return predict(rows, m.user_factors, m.item_factors, item_bound=_item_bound(spark, data_dir))
 
 
 def holdout_rmse_saved_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """RMSE of the saved model on the holdout side: rmse, n_scored, n_test."""
-    return evaluate(_holdout_rows(spark, data_dir), model_from_tables(spark, data_dir))
+    return evaluate(_holdout_rows(spark, data_dir), model_from_tables(spark, data_dir),
+                    item_bound=_item_bound(spark, data_dir))
 
 
 def rated_pairs_of_cohort(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -199,18 +207,21 @@ def rated_pairs_of_cohort(spark: SparkSession, data_dir: str) -> DataFrame:
 def candidate_pairs_unrated(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every (uploading user, catalog movie) pair the user has not rated."""
     users = _cohort_users(spark, data_dir, None)
-    return cs.score_against_catalog(users, _catalog_factors(spark, data_dir, None), "pairs")
+    return cs.score_against_catalog(users, _catalog_factors(spark, data_dir, None), "pairs",
+                                    catalog_bound=common.catalog_bound(spark, data_dir))
 
 
 def confident_candidate_scores(spark: SparkSession, data_dir: str, min_score: float = 3.5) -> DataFrame:
     """Unrated catalog candidates of uploading users scoring strictly above the cut."""
     m = model_from_tables(spark, data_dir)
     return cs.score_against_catalog(_cohort_users(spark, data_dir, m),
-                                    _catalog_factors(spark, data_dir, m), "scores", min_score)
+                                    _catalog_factors(spark, data_dir, m), "scores", min_score,
+                                    catalog_bound=common.catalog_bound(spark, data_dir))
 
 
 def _with_titles(spark: SparkSession, data_dir: str, ranked: DataFrame) -> DataFrame:
-    titles = bounded_broadcast(common.catalog(spark, data_dir).select("item_id", "title"))
+    titles = bounded_broadcast(common.catalog(spark, data_dir).select("item_id", "title"),
+                               bound=common.catalog_bound(spark, data_dir))
     return (ranked.join(titles, "item_id", "inner")
             .select("user_id", "position", "item_id", "title", "prediction"))
 
@@ -220,7 +231,8 @@ def recommend_with_saved_model(spark: SparkSession, data_dir: str, k: int = 10,
     """Top-k unrated catalog movies per uploading user, above the cut, with titles."""
     m = model_from_tables(spark, data_dir)
     top = cs.score_against_catalog(_cohort_users(spark, data_dir, m),
-                                   _catalog_factors(spark, data_dir, m), "top", min_score, k)
+                                   _catalog_factors(spark, data_dir, m), "top", min_score, k,
+                                   catalog_bound=common.catalog_bound(spark, data_dir))
     return _with_titles(spark, data_dir, top)
 
 
@@ -236,9 +248,15 @@ def recommend_for_all_users(spark: SparkSession, data_dir: str, k: int = 10,
     """Top-k unrated catalog movies above the cut for every user with factors."""
     m = model_from_tables(spark, data_dir)
     rated = cs.rated_catalog_lists(common.ratings(spark, data_dir, ("user_id", "item_id")),
-                                   common.catalog_ids(spark, data_dir))
-    users = m.user_factors.select("user_id", "features").join(rated, "user_id", "left")
-    return cs.score_against_catalog(users, _catalog_factors(spark, data_dir, m), "top", min_score, k)
+                                   common.catalog_ids(spark, data_dir),
+                                   common.catalog_bound(spark, data_dir))
+    # Hash-partitioning the factors by user is the shuffle a join with the
+    # rated lists needs anyway; it also spreads the scoring of a small factor
+    # table over all cores when the lists are broadcast instead.
+    users = (m.user_factors.select("user_id", "features").repartition("user_id")
+             .join(rated, "user_id", "left"))
+    return cs.score_against_catalog(users, _catalog_factors(spark, data_dir, m), "top", min_score, k,
+                                    catalog_bound=common.catalog_bound(spark, data_dir))
 
 
 def recommend_for_all_users_job(spark: SparkSession, data_dir: str, out: str, k: int = 10) -> str:
@@ -250,7 +268,8 @@ def candidate_counts_per_user(spark: SparkSession, data_dir: str, min_score: flo
     """Per uploading user: catalog size, rated, candidates, scorable and confident counts."""
     m = model_from_tables(spark, data_dir)
     return cs.score_against_catalog(_cohort_users(spark, data_dir, m),
-                                    _catalog_factors(spark, data_dir, m), "counts", min_score)
+                                    _catalog_factors(spark, data_dir, m), "counts", min_score,
+                                    catalog_bound=common.catalog_bound(spark, data_dir))
 
 
 def model_factor_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -287,5 +306,6 @@ def model_save_load_roundtrip(spark: SparkSession, data_dir: str, path: str | No
 def evaluate_saved_model_on_uploads(spark: SparkSession, data_dir: str) -> DataFrame:
     """RMSE of the saved model on accepted, non-NaN uploaded ratings (null if none scored)."""
     rows = ingest.upload_ratings(common.uploads(spark, data_dir)).where(~F.isnan("rating"))
-    metrics = evaluate(rows, model_from_tables(spark, data_dir), fail_when_empty=False)
+    metrics = evaluate(rows, model_from_tables(spark, data_dir), fail_when_empty=False,
+                       item_bound=_item_bound(spark, data_dir))
     return metrics.select("rmse", "n_scored", F.col("n_test").alias("n_rows"))

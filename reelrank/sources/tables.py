@@ -77,6 +77,23 @@ def read_table(spark: SparkSession, data_dir: str, name: str, validate: bool = T
     return df
 
 
+_COUNTS: dict[tuple, int] = {}
+
+
+def row_count(spark: SparkSession, data_dir: str, name: str) -> int:
+    """Rows of a stored table, counted once per exact set of input files.
+
+    A Parquet count reads no column data.  Derived tables (distinct ids, the
+    catalog) never have more rows than their source, so this is the bound
+    used before broadcasting them.
+    """
+    df = spark.read.schema(SCHEMAS[name]).parquet(table_path(data_dir, name))
+    key = (name, tuple(sorted(df.inputFiles())))
+    if key not in _COUNTS:
+        _COUNTS[key] = df.count()
+    return _COUNTS[key]
+
+
 def ratings(spark: SparkSession, data_dir: str, columns=None) -> DataFrame:
     """Rating events: ``user_id, item_id, rating, ts`` (epoch seconds)."""
     return read_table(spark, data_dir, "ratings", columns=columns)

@@ -289,9 +289,10 @@ def start_new_user_recommendations(spark: SparkSession, data_dir: str, out: str,
     model = model or model_from_tables(spark, data_dir)
     catalog = common.catalog(spark, data_dir).select("item_id", "title")
     catalog_ids = catalog.select("item_id")
+    cat_bound = common.catalog_bound(spark, data_dir)
     items = bounded_broadcast(model.item_factors.select("item_id", "features"))
-    prepared = cs.PreparedCatalog(catalog_ids.join(items, "item_id", "left"))
-    titles = bounded_broadcast(catalog)
+    prepared = cs.PreparedCatalog(catalog_ids.join(items, "item_id", "left"), bound=cat_bound)
+    titles = bounded_broadcast(catalog, bound=cat_bound)
     ratings = tables.ratings(spark, data_dir).select("user_id", "item_id")
     lines = read_stream(spark, data_dir, "rating_files", max_files_per_trigger)
     log = ChangeLog(out)
@@ -311,7 +312,7 @@ def start_new_user_recommendations(spark: SparkSession, data_dir: str, out: str,
         users = touched.join(cohort, "user_id", "left_semi").persist()
         history = restrict_to_keys(ratings, users, "user_id")
         uploads = accepted.join(users, "user_id", "left_semi").select("user_id", "item_id")
-        rated = cs.rated_catalog_lists(history.unionByName(uploads), catalog_ids)
+        rated = cs.rated_catalog_lists(history.unionByName(uploads), catalog_ids, cat_bound)
         feats = restrict_to_keys(model.user_factors.select("user_id", "features"), users, "user_id")
         scored_users = users.join(feats, "user_id", "left").join(rated, "user_id", "left")
         top = cs.score_against_catalog(scored_users, None, "top", min_score, k, prepared=prepared)
