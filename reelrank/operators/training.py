@@ -190,6 +190,14 @@ def build_model(split_rows: DataFrame, rank: int, settings: FitSettings = FitSet
 
 
 def fit_factors(rows: DataFrame, rank: int, settings: FitSettings = FitSettings()) -> FactorModel:
-    """Fit on all ``rows`` and return the model as factor tables."""
-    model = from_als_model(fit_als(rows.select("user_id", "item_id", "rating"), rank, settings))
+    """Fit on all ``rows`` and return the model as factor tables.
+
+    The rows are persisted while the block count is sized from them and the
+    fit partitions them, so their lineage runs once.
+    """
+    train = rows.select("user_id", "item_id", "rating").persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        model = from_als_model(fit_als(train, rank, settings, train.count()))
+    finally:
+        train.unpersist()
     return FactorModel(model.user_factors, model.item_factors, rank)
