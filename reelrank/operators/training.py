@@ -49,13 +49,20 @@ class FitSettings:
 
 
 def split_holdout(rows: DataFrame, train_percent: int = 60,
-                  seed: int = DEFAULT_SPLIT_SEED) -> DataFrame:
-    """Add ``is_train``: a seeded 60/40 split by a hash of the (user, item) pair.
-
-    Every row of a pair lands on the same side, so a holdout pair is never
-    also a training pair; no shuffle is needed.
+                  seed: int = DEFAULT_SPLIT_SEED, method: str = "pair_hash") -> DataFrame:
+    """Add ``is_train``: a seeded train/holdout split, 60/40 by default.
+
+    ``pair_hash`` (default) hashes the (user, item) pair, so every row of a
+    pair lands on the same side and a holdout pair is never also a training
+    pair; no shuffle is needed and the split repeats on any layout.
+    ``random`` draws each row independently, as ``randomSplit`` does; it
+    repeats only for the same input partitioning.
     """
-    return rows.withColumn("is_train", holdout_is_train("user_id", "item_id", train_percent, seed))
+    if method == "pair_hash":
+        return rows.withColumn("is_train", holdout_is_train("user_id", "item_id", train_percent, seed))
+    if method == "random":
+        return rows.withColumn("is_train", F.rand(seed) < F.lit(train_percent / 100.0))
+    raise ValueError("method must be 'pair_hash' or 'random'")
 
 
 def blocks_for(n_rows: int) -> int:

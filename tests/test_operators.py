@@ -288,3 +288,27 @@ def test_missing_field_fails_the_job(spark):
         .write.parquet(os.path.join(folder, "ratings.parquet"))
     with pytest.raises(ValueError, match="rating"):
         history.liked_ratings(spark, folder)
+
+
+def test_candidate_steps(spark, fixed_model):
+    from reelrank.operators import candidates as cand
+    users, items = fixed_model
+    catalog = spark.createDataFrame([(i, f"t{i}") for i in (10, 20, 30, 40, 50, 60)], "item_id BIGINT, title STRING")
+    history = spark.createDataFrame([(0, 10, 4.0), (0, 10, 2.0), (7, 20, 5.0)], "user_id BIGINT, item_id BIGINT, rating DOUBLE")
+    rated = cand.rated_items(history, users)
+    assert [tuple(r) for r in rated.collect()] == [(0, 10)]
+    pairs = cand.candidate_pairs(users, catalog, rated)
+    assert sorted(r.item_id for r in pairs.collect()) == [20, 30, 40, 50, 60]
+    every = spark.createDataFrame([(0, i) for i in (10, 20, 30)], "user_id BIGINT, item_id BIGINT")
+    assert sorted(r.item_id for r in cand.unrated_items(every, rated).collect()) == [20, 30]
+    recs = cand.attach_titles(cand.recommend(users, items, pairs), catalog)
+    assert sorted((r.item_id, r.title, r.prediction) for r in recs.collect()) == [
+        (30, "t30", 4.0), (40, "t40", 6.0), (60, "t60", 4.0)]
+    assert [tuple(r) for r in cand.holdout_pairs(history).orderBy("user_id").collect()] == [(0, 10), (7, 20)]
+
+
+def test_random_split_option(spark):
+    from reelrank.operators.training import split_holdout
+    df = spark.range(2000).select(F.col("id").alias("user_id"), (F.col("id") % 7).alias("item_id"))
+    share = split_holdout(df, method="random").where("is_train").count() / 2000
+    assert 0.55 < share < 0.65
