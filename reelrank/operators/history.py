@@ -64,14 +64,13 @@ def latest_per_pair(ratings: DataFrame, with_counts: bool = True) -> DataFrame:
     The row with the largest ``ts`` wins, then the largest rating; ``ts`` is
     compared as stored.  ``n_events`` counts the pair's non-NaN rows.
 
-    Plan: one shuffle by pair, then two hash aggregates in the same stage --
-    per (pair, ts) the largest rating and the row count, then per pair the
-    rating of the largest ts (unique after the first step).  Every buffer is
-    numeric, so both steps run as code-generated hash aggregates; a pair's
-    events never gather beyond that pair.
+    Plan: two hash aggregates -- per (pair, ts) the largest rating and the
+    row count, then per pair the rating of the largest ts (unique after the
+    first step).  Every buffer is numeric, so both run as code-generated
+    hash aggregates, and both combine map-side before their shuffle, so even
+    a single row copied a third of all times is reduced before it moves.
     """
     per_ts = (ratings.where(~F.isnan("rating"))
-              .repartition("user_id", "item_id")
               .groupBy("user_id", "item_id", "ts")
               .agg(F.max("rating").alias("rating"), F.count(F.lit(1)).alias("n")))
     agg = [F.max_by("rating", "ts").alias("rating"), F.max("ts").alias("ts")]

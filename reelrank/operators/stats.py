@@ -83,9 +83,10 @@ def rating_quality(ratings: DataFrame, catalog_ids: DataFrame,
     total_rows; duplicate_rows (rows minus distinct rows); repeated_pair_rows
     (rows minus distinct pairs); nan_ratings; off_scale_ratings (not NaN and
     not a half star 0.5..5.0); ts_outside_span; unknown_items (rows whose
-    movie is not in the catalog).  One scan and one shuffle: the catalog ids
-    are broadcast (bounded), rows are hash-partitioned by pair, then reduced
-    to distinct rows and to distinct pairs without a second exchange.
+    movie is not in the catalog).  One scan: the catalog ids are broadcast
+    (bounded), rows are reduced to distinct rows and then to distinct pairs,
+    each step combining map-side first, so many copies of one row are
+    collapsed before any shuffle.
     """
     known = bounded_broadcast(catalog_ids.select("item_id").distinct()
                               .withColumn("_known", F.lit(True)), bound=catalog_bound)
@@ -95,8 +96,7 @@ def rating_quality(ratings: DataFrame, catalog_ids: DataFrame,
         (~F.isnan("rating") & ~F.col("rating").isin(*HALF_STAR_VALUES)).alias("_off"),
         ((F.col("ts") < SPAN_START) | (F.col("ts") > SPAN_END)).alias("_out"),
         F.col("_known").isNull().alias("_unknown"))
-    # One shuffle by pair serves both the per-row and the per-pair step.
-    per_row = flagged.repartition("user_id", "item_id").groupBy("user_id", "item_id", "rating", "ts").agg(
+    per_row = flagged.groupBy("user_id", "item_id", "rating", "ts").agg(
         F.count(F.lit(1)).alias("c"),
         F.first("_nan").alias("_nan"), F.first("_off").alias("_off"),
         F.first("_out").alias("_out"), F.first("_unknown").alias("_unknown"))
