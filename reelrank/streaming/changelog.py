@@ -5,18 +5,40 @@ so a batch that is replayed after a failure or restart replaces its own
 earlier attempt instead of adding to it: together with the query's
 checkpoint this gives exactly-once results.  Readers reconstruct the current
 table from the log: the newest row per key, a merge, or an anti join.
+
+A long-running stream compacts its log: the merged table up to epoch ``E`` is
+written once as ``<path>/<part>-snapshot/upto=<E>`` and readers then combine
+the newest complete snapshot with the epochs after it, so a read costs the
+size of the table plus the recent batches, not the whole history of the log.
+A snapshot is complete once its ``_SUCCESS`` marker exists; a replayed
+compaction rewrites the same snapshot.  Epoch folders older than a snapshot
+are skipped by readers, never deleted.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from reelrank.session import exists
 
+# Compact a part on every this-many-th epoch.
+DEFAULT_COMPACT_EVERY = 50
+
+
+def _list_dirs(spark: SparkSession, path: str) -> list[str]:
+    jvm = spark.sparkContext._jvm
+    jpath = jvm.org.apache.hadoop.fs.Path(path)
+    fs = jpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if not fs.exists(jpath):
+        return []
+    return [st.getPath().getName() for st in fs.listStatus(jpath) if st.isDirectory()]
+
 
 class ChangeLog:
-    """Epoch-partitioned parts under one folder."""
+    """Epoch-partitioned parts under one folder, with optional snapshots."""
 
     def __init__(self, path: str):
         self.path = path.rstrip("/")
@@ -24,21 +46,70 @@ class ChangeLog:
     def part_path(self, part: str) -> str:
         return f"{self.path}/{part}"
 
+    def snapshot_root(self, part: str) -> str:
+        return f"{self.path}/{part}-snapshot"
+
     def write(self, df: DataFrame, part: str, epoch_id: int) -> None:
         """Write one batch's rows of ``part`` for ``epoch_id`` (idempotent)."""
         df.write.mode("overwrite").parquet(f"{self.part_path(part)}/epoch={int(epoch_id)}")
 
+    def latest_snapshot(self, spark: SparkSession, part: str,
+                        before_epoch: int | None = None) -> int | None:
+        """Epoch of the newest complete snapshot (below ``before_epoch`` if given)."""
+        root = self.snapshot_root(part)
+        epochs = []
+        for name in _list_dirs(spark, root):
+            if name.startswith("upto=") and exists(spark, f"{root}/{name}/_SUCCESS"):
+                e = int(name[len("upto="):])
+                if before_epoch is None or e < before_epoch:
+                    epochs.append(e)
+        return max(epochs) if epochs else None
+
     def read(self, spark: SparkSession, part: str, schema: str,
              before_epoch: int | None = None) -> DataFrame:
-        """All rows of ``part`` with their ``epoch``; only epochs < ``before_epoch`` if given."""
+        """Rows of ``part`` with their ``epoch``; only epochs < ``before_epoch`` if given.
+
+        Rows of the newest usable snapshot carry the snapshot's epoch.
+        """
+        snap = self.latest_snapshot(spark, part, before_epoch)
+        pieces = []
+        if snap is not None:
+            pieces.append(spark.read.schema(schema).parquet(f"{self.snapshot_root(part)}/upto={snap}")
+                          .withColumn("epoch", F.lit(snap).cast("int")))
         path = self.part_path(part)
-        if not exists(spark, path):
+        if exists(spark, path):
+            df = spark.read.schema(f"{schema}, epoch INT").option("basePath", path).parquet(path)
+            if snap is not None:
+                df = df.where(F.col("epoch") > F.lit(snap))
+            if before_epoch is not None:
+                df = df.where(F.col("epoch") < F.lit(int(before_epoch)))
+            pieces.append(df)
+        if not pieces:
             return spark.createDataFrame([], f"{schema}, epoch INT")
-        df = (spark.read.schema(f"{schema}, epoch INT")
-              .option("basePath", path).parquet(path))
-        if before_epoch is not None:
-            df = df.where(F.col("epoch") < F.lit(int(before_epoch)))
-        return df
+        out = pieces[0]
+        for p in pieces[1:]:
+            out = out.unionByName(p)
+        return out
+
+    def compact(self, spark: SparkSession, part: str, schema: str, epoch_id: int,
+                merge: Callable[[DataFrame], DataFrame]) -> None:
+        """Write the merged rows of epochs <= ``epoch_id`` as a snapshot.
+
+        ``merge`` turns log rows (with ``epoch``) into the table's rows in the
+        part's own schema, for example the newest row per key or a per-key sum.
+        """
+        rows = self.read(spark, part, schema, before_epoch=int(epoch_id) + 1)
+        columns = spark.createDataFrame([], schema).columns
+        (merge(rows).select(*columns).write.mode("overwrite")
+         .parquet(f"{self.snapshot_root(part)}/upto={int(epoch_id)}"))
+
+    def maybe_compact(self, spark: SparkSession, part: str, schema: str, epoch_id: int,
+                      merge: Callable[[DataFrame], DataFrame],
+                      every: int = DEFAULT_COMPACT_EVERY) -> None:
+        """Compact on every ``every``-th epoch (``every <= 0`` turns it off)."""
+        if every <= 0 or (int(epoch_id) + 1) % every:
+            return
+        self.compact(spark, part, schema, epoch_id, merge)
 
     @staticmethod
     def newest(df: DataFrame, key: list[str]) -> DataFrame:

@@ -47,12 +47,14 @@ from reelrank.operators.stats import SPAN_END, SPAN_START
 from reelrank.plans import common
 from reelrank.session import checkpoint_dir
 from reelrank.sources import tables
-from reelrank.streaming.changelog import ChangeLog
+from reelrank.streaming.changelog import DEFAULT_COMPACT_EVERY, ChangeLog
 from reelrank.streaming.sources import read_stream
 
 UPLOAD_ROW_SCHEMA = ("file_name STRING, line_no INT, user_id BIGINT, item_id BIGINT, "
                      "rating DOUBLE, ts BIGINT, uploaded_at TIMESTAMP")
 REJECTED_SCHEMA = "file_name STRING, first_invalid_line INT"
+LISTS_SCHEMA = ("user_id BIGINT, recs ARRAY<STRUCT<position: INT, item_id: BIGINT, "
+                "title: STRING, prediction: DOUBLE>>")
 
 
 def _run_dir(spark: SparkSession, name: str) -> str:
@@ -95,8 +97,12 @@ def liked_ratings_sink(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # -- item statistics ---------------------------------------------------------
 
+STATS_SCHEMA = "item_id BIGINT, total DECIMAL(38,6), n_ratings BIGINT"
+
+
 def start_item_stats(spark: SparkSession, data_dir: str, out: str, checkpoint: str,
-                     available_now: bool = True, max_files_per_trigger: int | None = None):
+                     available_now: bool = True, max_files_per_trigger: int | None = None,
+                     compact_every: int = DEFAULT_COMPACT_EVERY):
     """Keep per-movie liked count and exact rating sum up to date in ``out``."""
     stream = read_stream(spark, data_dir, "ratings", max_files_per_trigger)
     running = (hist.liked_ratings(stream).groupBy("item_id")
@@ -105,13 +111,15 @@ def start_item_stats(spark: SparkSession, data_dir: str, out: str, checkpoint: s
 
     def write(batch: DataFrame, epoch_id: int) -> None:
         log.write(batch, "stats", epoch_id)
+        log.maybe_compact(spark, "stats", STATS_SCHEMA, epoch_id,
+                          lambda rows: ChangeLog.newest(rows, ["item_id"]), compact_every)
 
     writer = running.writeStream.outputMode("update").foreachBatch(write)
     return _start(writer, checkpoint, available_now)
 
 
 def item_stats_table(spark: SparkSession, out: str) -> DataFrame:
-    rows = ChangeLog(out).read(spark, "stats", "item_id BIGINT, total DECIMAL(38,6), n_ratings BIGINT")
+    rows = ChangeLog(out).read(spark, "stats", STATS_SCHEMA)
     newest = ChangeLog.newest(rows, ["item_id"])
     return newest.select("item_id", mean_half_up("total", "n_ratings").alias("avg_rating"), "n_ratings")
 
@@ -126,13 +134,17 @@ def item_stats(spark: SparkSession, data_dir: str) -> DataFrame:
 # -- latest rating per pair ----------------------------------------------------
 
 def start_latest_rating_upsert(spark: SparkSession, data_dir: str, out: str, checkpoint: str,
-                               available_now: bool = True, max_files_per_trigger: int | None = None):
+                               available_now: bool = True, max_files_per_trigger: int | None = None,
+                               compact_every: int = DEFAULT_COMPACT_EVERY):
     """Upsert each batch's newest event per (user, item) into the table at ``out``."""
     stream = read_stream(spark, data_dir, "ratings", max_files_per_trigger)
     log = ChangeLog(out)
 
     def write(batch: DataFrame, epoch_id: int) -> None:
         log.write(hist.latest_per_pair(batch, with_counts=False), "events", epoch_id)
+        log.maybe_compact(spark, "events", tables.RATINGS_SCHEMA, epoch_id,
+                          lambda rows: hist.latest_per_pair(rows.drop("epoch"), with_counts=False),
+                          compact_every)
 
     return _start(stream.writeStream.foreachBatch(write), checkpoint, available_now)
 
@@ -151,8 +163,12 @@ def latest_rating_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # -- removals ------------------------------------------------------------------
 
+REMOVAL_SCHEMA = "user_id BIGINT, item_id BIGINT, rating DOUBLE"
+
+
 def start_removals_apply(spark: SparkSession, data_dir: str, out: str, checkpoint: str,
-                         available_now: bool = True, max_files_per_trigger: int | None = None):
+                         available_now: bool = True, max_files_per_trigger: int | None = None,
+                         compact_every: int = DEFAULT_COMPACT_EVERY):
     """Stream ratings and removal requests together into a cleaned ratings table."""
     ratings = read_stream(spark, data_dir, "ratings", max_files_per_trigger).select(
         F.lit("rating").alias("kind"), "user_id", "item_id", "rating", "ts")
@@ -165,10 +181,14 @@ def start_removals_apply(spark: SparkSession, data_dir: str, out: str, checkpoin
         batch = batch.persist()
         requests = batch.where("kind = 'removal'").select("user_id", "item_id", "rating")
         log.write(requests, "removals", epoch_id)
-        known = log.read(spark, "removals", "user_id BIGINT, item_id BIGINT, rating DOUBLE",
-                         before_epoch=epoch_id + 1)
+        known = log.read(spark, "removals", REMOVAL_SCHEMA, before_epoch=epoch_id + 1)
         kept = hist.remove_ratings(batch.where("kind = 'rating'").drop("kind"), known)
         log.write(kept, "ratings", epoch_id)
+        log.maybe_compact(spark, "ratings", tables.RATINGS_SCHEMA, epoch_id,
+                          lambda rows: hist.remove_ratings(rows, known), compact_every)
+        log.maybe_compact(spark, "removals", REMOVAL_SCHEMA, epoch_id,
+                          lambda rows: rows.select("user_id", "item_id", "rating").distinct(),
+                          compact_every)
         batch.unpersist()
 
     return _start(ratings.unionByName(removals).writeStream.foreachBatch(write),
@@ -178,7 +198,7 @@ def start_removals_apply(spark: SparkSession, data_dir: str, out: str, checkpoin
 def removals_table(spark: SparkSession, out: str) -> DataFrame:
     log = ChangeLog(out)
     rows = log.read(spark, "ratings", tables.RATINGS_SCHEMA).drop("epoch")
-    requests = log.read(spark, "removals", "user_id BIGINT, item_id BIGINT, rating DOUBLE")
+    requests = log.read(spark, "removals", REMOVAL_SCHEMA)
     return hist.remove_ratings(rows, requests)
 
 
@@ -191,8 +211,12 @@ def removals_apply(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # -- daily counts --------------------------------------------------------------
 
+COUNTS_SCHEMA = "day DATE, user_id BIGINT, n BIGINT"
+
+
 def start_daily_rating_counts(spark: SparkSession, data_dir: str, out: str, checkpoint: str,
-                              available_now: bool = True, max_files_per_trigger: int | None = None):
+                              available_now: bool = True, max_files_per_trigger: int | None = None,
+                              compact_every: int = DEFAULT_COMPACT_EVERY):
     """Log each batch's event counts per UTC day and user; no event is dropped.
 
     Counting per batch and summing at read time needs no state, so an event
@@ -207,12 +231,15 @@ def start_daily_rating_counts(spark: SparkSession, data_dir: str, out: str, chec
         counts = (batch.where(F.col("ts").between(SPAN_START, SPAN_END))
                   .groupBy(day.alias("day"), "user_id").agg(F.count(F.lit(1)).alias("n")))
         log.write(counts, "counts", epoch_id)
+        log.maybe_compact(spark, "counts", COUNTS_SCHEMA, epoch_id,
+                          lambda rows: rows.groupBy("day", "user_id").agg(F.sum("n").alias("n")),
+                          compact_every)
 
     return _start(stream.writeStream.foreachBatch(write), checkpoint, available_now)
 
 
 def daily_counts_table(spark: SparkSession, out: str) -> DataFrame:
-    rows = ChangeLog(out).read(spark, "counts", "day DATE, user_id BIGINT, n BIGINT")
+    rows = ChangeLog(out).read(spark, "counts", COUNTS_SCHEMA)
     per_user = rows.groupBy("day", "user_id").agg(F.sum("n").alias("n"))
     return per_user.groupBy("day").agg(F.sum("n").alias("n_ratings"),
                                        F.count(F.lit(1)).alias("n_users"))
@@ -227,7 +254,8 @@ def daily_rating_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # -- uploaded rating files -------------------------------------------------------
 
-def _ingest_batch(spark: SparkSession, log: ChangeLog, lines: DataFrame, epoch_id: int) -> DataFrame:
+def _ingest_batch(spark: SparkSession, log: ChangeLog, lines: DataFrame, epoch_id: int,
+                  compact_every: int = DEFAULT_COMPACT_EVERY) -> DataFrame:
     """Validate one batch of upload lines; log rows and rejections; return parsed rows."""
     parsed = ingest.parse_upload_lines(lines).persist()
     newly_rejected = (parsed.where(~F.col("is_valid")).groupBy("file_name")
@@ -236,17 +264,24 @@ def _ingest_batch(spark: SparkSession, log: ChangeLog, lines: DataFrame, epoch_i
     rejected = log.read(spark, "rejected", REJECTED_SCHEMA, before_epoch=epoch_id + 1)
     good = parsed.join(rejected.select("file_name").distinct(), "file_name", "left_anti")
     log.write(good.select(*[c.split()[0] for c in UPLOAD_ROW_SCHEMA.split(", ")]), "rows", epoch_id)
+    log.maybe_compact(spark, "rows", UPLOAD_ROW_SCHEMA, epoch_id,
+                      lambda rows: rows.join(rejected.select("file_name").distinct(), "file_name", "left_anti")
+                      .dropDuplicates(["file_name", "line_no"]), compact_every)
+    log.maybe_compact(spark, "rejected", REJECTED_SCHEMA, epoch_id,
+                      lambda rows: rows.groupBy("file_name").agg(
+                          F.min("first_invalid_line").alias("first_invalid_line")), compact_every)
     return parsed
 
 
 def start_rating_files_ingest(spark: SparkSession, data_dir: str, out: str, checkpoint: str,
-                              available_now: bool = True, max_files_per_trigger: int | None = None):
+                              available_now: bool = True, max_files_per_trigger: int | None = None,
+                              compact_every: int = DEFAULT_COMPACT_EVERY):
     """Ingest upload lines as they arrive; a file with a bad line is rejected whole."""
     lines = read_stream(spark, data_dir, "rating_files", max_files_per_trigger)
     log = ChangeLog(out)
 
     def write(batch: DataFrame, epoch_id: int) -> None:
-        _ingest_batch(spark, log, batch, epoch_id).unpersist()
+        _ingest_batch(spark, log, batch, epoch_id, compact_every).unpersist()
 
     return _start(lines.writeStream.foreachBatch(write), checkpoint, available_now)
 
@@ -278,7 +313,8 @@ def rating_files_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
 def start_new_user_recommendations(spark: SparkSession, data_dir: str, out: str, checkpoint: str,
                                    model=None, k: int = 10, min_score: float = 3.5,
                                    available_now: bool = True,
-                                   max_files_per_trigger: int | None = None):
+                                   max_files_per_trigger: int | None = None,
+                                   compact_every: int = DEFAULT_COMPACT_EVERY):
     """Refresh the top-k lists of uploading users as their upload lines arrive.
 
     ``model`` is a ``FactorModel`` (default: the data folder's factor
@@ -298,7 +334,7 @@ def start_new_user_recommendations(spark: SparkSession, data_dir: str, out: str,
     log = ChangeLog(out)
 
     def write(batch: DataFrame, epoch_id: int) -> None:
-        parsed = _ingest_batch(spark, log, batch, epoch_id)
+        parsed = _ingest_batch(spark, log, batch, epoch_id, compact_every)
         rejected_all = log.read(spark, "rejected", REJECTED_SCHEMA, before_epoch=epoch_id + 1)
         logged = log.read(spark, "rows", UPLOAD_ROW_SCHEMA, before_epoch=epoch_id + 1)
         # Users of this batch, plus users whose earlier rows belong to a file
@@ -324,6 +360,8 @@ def start_new_user_recommendations(spark: SparkSession, data_dir: str, out: str,
             "user_id", F.coalesce("recs", F.array().cast(
                 "array<struct<position:int,item_id:bigint,title:string,prediction:double>>"))
             .alias("recs")), "lists", epoch_id)
+        log.maybe_compact(spark, "lists", LISTS_SCHEMA, epoch_id,
+                          lambda rows: ChangeLog.newest(rows, ["user_id"]), compact_every)
         users.unpersist()
         parsed.unpersist()
 
@@ -331,9 +369,7 @@ def start_new_user_recommendations(spark: SparkSession, data_dir: str, out: str,
 
 
 def recommendations_table(spark: SparkSession, out: str) -> DataFrame:
-    schema = ("user_id BIGINT, recs ARRAY<STRUCT<position: INT, item_id: BIGINT, "
-              "title: STRING, prediction: DOUBLE>>")
-    newest = ChangeLog.newest(ChangeLog(out).read(spark, "lists", schema), ["user_id"])
+    newest = ChangeLog.newest(ChangeLog(out).read(spark, "lists", LISTS_SCHEMA), ["user_id"])
     return newest.select("user_id", F.explode("recs").alias("r")).select(
         "user_id", "r.position", "r.item_id", "r.title", "r.prediction")
 

@@ -10,6 +10,7 @@ ones it invalidates.
 
 from __future__ import annotations
 
+import inspect
 import os
 import tempfile
 
@@ -68,24 +69,35 @@ CASES = [
 ]
 
 
+def options(start):
+    """One file per batch; change logs compact every second epoch."""
+    opts = {"max_files_per_trigger": 1}
+    if "compact_every" in inspect.signature(start).parameters:
+        opts["compact_every"] = 2
+    return opts
+
+
 def test_streams_survive_restart(spark, staged):
     data_dir, grow = staged
     runs = {}
     for name, start, _, _ in CASES:
         base = tempfile.mkdtemp(prefix=f"reelrank-{name}-")
         runs[name] = (f"{base}/table", f"{base}/checkpoint")
-        q = start(spark, data_dir, *runs[name], max_files_per_trigger=1)
+        q = start(spark, data_dir, *runs[name], **options(start))
         q.awaitTermination()
         assert q.exception() is None
     grow()
     for name, start, table, batch in CASES:
         out, ckpt = runs[name]
-        q = start(spark, data_dir, out, ckpt, max_files_per_trigger=1)
+        q = start(spark, data_dir, out, ckpt, **options(start))
         q.awaitTermination()
         assert q.exception() is None
         first = table(spark, out).collect()
         assert_same_rows(first, batch(spark, data_dir).collect())
         # A restart with nothing new changes nothing.
-        q = start(spark, data_dir, out, ckpt, max_files_per_trigger=1)
+        q = start(spark, data_dir, out, ckpt, **options(start))
         q.awaitTermination()
         assert_same_rows(table(spark, out).collect(), first)
+        if "compact_every" in options(start):
+            snapshots = [d for d in os.listdir(out) if d.endswith("-snapshot")]
+            assert snapshots, name
