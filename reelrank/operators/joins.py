@@ -39,10 +39,3 @@ def restrict_to_keys(big: DataFrame, keys: DataFrame, on: Sequence[str] | str,
     distinct_keys = keys.select(*cols).distinct()
     return big.join(bounded_broadcast(distinct_keys, max_rows, bound), cols, "left_semi")
 
-
-def exclude_keys(big: DataFrame, keys: DataFrame, on: Sequence[str] | str,
-                 max_rows: int = MAX_BROADCAST_ROWS, bound: int | None = None) -> DataFrame:
-    """Rows of ``big`` whose key does not occur in ``keys`` (an anti join)."""
-    cols = [on] if isinstance(on, str) else list(on)
-    distinct_keys = keys.select(*cols).distinct()
-    return big.join(bounded_broadcast(distinct_keys, max_rows, bound), cols, "left_anti")

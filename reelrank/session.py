@@ -9,7 +9,6 @@ under the system temporary directory.
 
 from __future__ import annotations
 
-import os
 import tempfile
 import uuid
 
@@ -71,15 +70,6 @@ def exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(jpath))
 
 
-def local_path(path: str) -> str:
-    """Strip a ``file:`` scheme so Python file APIs can use the path."""
-    if path.startswith("file:"):
-        path = path[len("file:"):]
-        while path.startswith("//"):
-            path = path[1:]
-    return os.path.abspath(path)
-
-
 def is_dir(spark: SparkSession, path: str) -> bool:
     """Whether a path is an existing folder, through Hadoop's file system."""
     jvm = spark.sparkContext._jvm

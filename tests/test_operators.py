@@ -312,3 +312,48 @@ def test_random_split_option(spark):
     df = spark.range(2000).select(F.col("id").alias("user_id"), (F.col("id") % 7).alias("item_id"))
     share = split_holdout(df, method="random").where("is_train").count() / 2000
     assert 0.55 < share < 0.65
+
+
+def test_item_sum_count_avg(spark):
+    from reelrank.operators import stats
+    df = delimited.read_ratings_csv(spark, write_text(RATINGS_CSV, "ratings.csv"))
+    liked = hist.liked_ratings(df)
+    assert {r.item_id: r.total for r in stats.item_rating_sum(liked).collect()} == {10: 8.5, 20: 12.5}
+    assert {r.item_id: r.n for r in stats.item_rating_count(liked).collect()} == {10: 2, 20: 3}
+    assert {r.item_id: r.avg_rating for r in stats.item_rating_avg(liked).collect()} == {10: 4.3, 20: 4.2}
+    lists = {r.item_id: [tuple(x) for x in r.ratings] for r in stats.ratings_by_item(liked).collect()}
+    assert lists[20] == [(1, 3.5, 101), (2, 4.0, 105), (2, 5.0, 104)]
+
+
+def test_actual_vs_predicted_counts_test_rows_once(spark, fixed_model):
+    from reelrank.operators.scoring import actual_vs_predicted
+    users, items = fixed_model
+    test = spark.createDataFrame([(0, 30, 4.0), (0, 30, 2.0)], "user_id BIGINT, item_id BIGINT, rating DOUBLE")
+    preds = predict(test, users, items)  # two identical predictions for the pair
+    joined = actual_vs_predicted(test, preds).collect()
+    assert sorted((r.rating, r.prediction) for r in joined) == [(2.0, 4.0), (4.0, 4.0)]
+
+
+def test_best_rank_dataframe(spark):
+    from reelrank.operators.training import best_rank
+    sweep = spark.createDataFrame([(1, 8, 0.9), (2, 6, 0.8), (3, 4, 0.8), (4, 10, float("nan"))],
+                                  "position INT, rank INT, rmse DOUBLE")
+    assert tuple(best_rank(sweep).first()) == (6, 0.8)
+    assert best_rank(sweep, max_rmse=0.5).first() is None
+
+
+def test_user_ratings_literal(spark):
+    df = hist.user_ratings(spark, 0, [(260, 4), (3, 3)])
+    assert [tuple(r) for r in df.collect()] == [(0, 260, 4.0), (0, 3, 3.0)]
+
+
+def test_recommendations_csv_round_trip(spark):
+    from reelrank.sources import sinks
+    # Made-up titles with commas, quotes, accents and CJK text.
+    rows = [(1, 1, 10, 'Harbor, The (1994)', 4.5), (1, 2, 11, 'Say "Hi" (2003)', 4.25),
+            (2, 1, 12, "Amélie 天国 (2001)", 3.75), (2, 2, 13, "  padded  ", 3.6)]
+    df = spark.createDataFrame(rows, "user_id BIGINT, position INT, item_id BIGINT, title STRING, prediction DOUBLE")
+    out = os.path.join(tempfile.mkdtemp(prefix="reelrank-recs-"), "recs")
+    sinks.write_recommendations_csv(df, out)
+    back = sinks.read_recommendations_csv(spark, out).collect()
+    assert sorted(map(tuple, back)) == sorted(rows)
