@@ -33,6 +33,7 @@ Design notes, per job:
 from __future__ import annotations
 
 import uuid
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -67,6 +68,23 @@ def _start(writer, checkpoint: str, available_now: bool) -> StreamingQuery:
     return writer.start()
 
 
+@contextmanager
+def _state_partitions(spark: SparkSession, n: int):
+    """Start a stateful query with ``n`` state partitions.
+
+    A streaming query fixes its shuffle partitions (and so its number of state
+    stores) when it first starts and keeps them in its checkpoint; the
+    session's setting is restored right after the start.
+    """
+    key = "spark.sql.shuffle.partitions"
+    before = spark.conf.get(key)
+    spark.conf.set(key, str(n))
+    try:
+        yield
+    finally:
+        spark.conf.set(key, before)
+
+
 def _run_to_end(query: StreamingQuery) -> None:
     query.awaitTermination()
     if query.exception() is not None:
@@ -114,8 +132,13 @@ def start_item_stats(spark: SparkSession, data_dir: str, out: str, checkpoint: s
         log.maybe_compact(spark, "stats", STATS_SCHEMA, epoch_id,
                           lambda rows: ChangeLog.newest(rows, ["item_id"]), compact_every)
 
+    # The state holds one row per movie (bounded by the catalog), and each
+    # batch is combined map-side before its shuffle, so a few state partitions
+    # suffice at any data size.
     writer = running.writeStream.outputMode("update").foreachBatch(write)
-    return _start(writer, checkpoint, available_now)
+    current = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    with _state_partitions(spark, max(1, min(current, spark.sparkContext.defaultParallelism))):
+        return _start(writer, checkpoint, available_now)
 
 
 def item_stats_table(spark: SparkSession, out: str) -> DataFrame:
