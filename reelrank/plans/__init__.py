@@ -1,0 +1 @@
+"""Named jobs: each reads a folder of tables and returns (or writes) one result."""
