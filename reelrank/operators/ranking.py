@@ -6,14 +6,17 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 
-def top_items(scores: DataFrame, k: int = 10) -> DataFrame:
+def top_items(scores: DataFrame, k: int = 10, then_by: tuple[str, ...] = ()) -> DataFrame:
     """The ``k`` best rows overall, with ``position`` 1..n.
 
-    Planned as a single top-k (``TakeOrderedAndProject``): each task keeps
-    only its own k best rows, so nothing but k rows per task is shuffled.
+    Order: prediction descending, then smaller item id, then ``then_by``
+    columns ascending.  Planned as a single top-k (``TakeOrderedAndProject``):
+    each task keeps only its own k best rows, so nothing but k rows per task
+    is shuffled.
     """
-    best = scores.orderBy(F.desc("prediction"), F.asc("item_id")).limit(k)
-    w = Window.orderBy(F.desc("prediction"), F.asc("item_id"))
+    order = [F.desc("prediction"), F.asc("item_id"), *[F.asc(c) for c in then_by]]
+    best = scores.orderBy(*order).limit(k)
+    w = Window.orderBy(*order)
     return best.withColumn("position", F.row_number().over(w).cast("int"))
 
 

@@ -15,6 +15,8 @@ from reelrank.sources import sinks, tables
 # Reference SQL (DuckDB, tables as views) stating what each job returns.
 LOAD_MOVIE_CATALOG_SQL = CATALOG_SQL
 
+CATALOG_ITEMS_SQL = f"SELECT item_id, title FROM ({CATALOG_SQL}) c"
+
 # Tag lines whose user and item are whole numbers and ts a decimal number.
 VALID_TAGS_SQL = r"""
 SELECT pos, user_id, item_id, tag, ts FROM (
@@ -109,6 +111,11 @@ def load_movie_catalog_job(spark: SparkSession, data_dir: str, out: str) -> str:
     return sinks.write_table(common.catalog(spark, data_dir).repartition("item_id"), out)
 
 
+def catalog_items(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The catalog projected for display: item_id and title, one row per movie."""
+    return cat.catalog_items(common.catalog(spark, data_dir), titles=True)
+
+
 def load_item_tags(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per movie: first valid tagger and time (file order) and all tags in file order."""
     return cat.item_tags(tables.tags(spark, data_dir))

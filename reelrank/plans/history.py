@@ -19,6 +19,8 @@ SELECT file_name, line_no, user_id, item_id, rating, ts FROM ({ACCEPTED_UPLOADS_
 
 LIKED_RATINGS_SQL = LIKED_SQL
 
+READ_RATINGS_SQL = "SELECT user_id, item_id, rating, ts FROM ratings"
+
 INTERACTIONS_INT_SQL = f"""
 SELECT CAST(user_id AS INTEGER) AS user_id, CAST(item_id AS INTEGER) AS item_id, rating
 FROM ({LIKED_SQL}) l
@@ -107,6 +109,11 @@ def rejected_upload_files(spark: SparkSession, data_dir: str) -> DataFrame:
     return ingest.rejected_files(tables.rating_files(spark, data_dir))
 
 
+def read_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The rating history with its fixed schema; a missing field fails the job."""
+    return tables.ratings(spark, data_dir)
+
+
 def liked_ratings(spark: SparkSession, data_dir: str, min_rating: float = 3.5) -> DataFrame:
     """Ratings at or above ``min_rating``, NaN dropped, rows and repeats unchanged."""
     return common.liked(spark, data_dir, min_rating)

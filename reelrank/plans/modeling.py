@@ -12,7 +12,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelrank.functions.split import user_in_sample
+from reelrank.operators import candidates as candidate_ops
 from reelrank.operators import catalog_scoring as cs
+from reelrank.operators import training as training_ops
 from reelrank.operators import history as hist
 from reelrank.operators import ingest
 from reelrank.operators.joins import bounded_broadcast, restrict_to_keys
@@ -31,6 +33,8 @@ SAVED_RANK = 10
 # Reference SQL (DuckDB, tables as views) stating what each job returns.
 HOLDOUT_SPLIT_SQL = SPLIT_SQL
 
+HOLDOUT_PAIRS_SQL = f"SELECT DISTINCT user_id, item_id FROM ({SPLIT_SQL}) s WHERE NOT is_train"
+
 BASELINE_MEAN_RMSE_SQL = f"""
 WITH s AS ({SPLIT_SQL}), m AS (SELECT avg(rating) AS train_mean FROM s WHERE is_train)
 SELECT (SELECT train_mean FROM m) AS train_mean,
@@ -79,6 +83,16 @@ def _best_rank(sweep: DataFrame) -> int:
     return int(sweep.where("is_best").first()["rank"])
 
 
+def holdout_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Distinct (user, item) pairs on the holdout side of the split."""
+    return candidate_ops.holdout_pairs(holdout_split(spark, data_dir).where("NOT is_train"))
+
+
+def best_rank(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The winning rank of the rank search and its RMSE: rank, rmse."""
+    return training_ops.best_rank(rank_search(spark, data_dir))
+
+
 def build_and_evaluate_model(spark: SparkSession, data_dir: str, rank: int | None = None) -> DataFrame:
     """Fit on the training side (20 iterations, reg 0.01) and report holdout RMSE.
 

@@ -23,6 +23,15 @@ SELECT item_id, ((CAST(sum(rating * 2) AS BIGINT) * 10 + count(*)) // (2 * count
 FROM ({LIKED_SQL}) l GROUP BY item_id
 """
 
+ITEM_RATING_SUM_SQL = f"SELECT item_id, sum(rating) AS total FROM ({LIKED_SQL}) l GROUP BY item_id"
+
+ITEM_RATING_COUNT_SQL = f"SELECT item_id, count(*) AS n FROM ({LIKED_SQL}) l GROUP BY item_id"
+
+ITEM_RATING_AVG_SQL = f"""
+SELECT item_id, ((CAST(sum(rating * 2) AS BIGINT) * 10 + count(*)) // (2 * count(*))) / 10.0 AS avg_rating
+FROM ({LIKED_SQL}) l GROUP BY item_id
+"""
+
 RATINGS_BY_ITEM_SQL = f"""
 SELECT item_id, list({{'user_id': user_id, 'rating': rating, 'ts': ts}} ORDER BY user_id, rating, ts) AS ratings
 FROM ({LIKED_SQL}) l GROUP BY item_id
@@ -99,6 +108,21 @@ def item_rating_stats_job(spark: SparkSession, data_dir: str, out: str) -> str:
     return sinks.write_table(item_rating_stats(spark, data_dir), out)
 
 
+def item_rating_sum(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sum of liked ratings per movie: item_id, total."""
+    return stats.item_rating_sum(common.liked(spark, data_dir))
+
+
+def item_rating_count(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Number of liked ratings per movie: item_id, n."""
+    return stats.item_rating_count(common.liked(spark, data_dir))
+
+
+def item_rating_avg(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mean liked rating per movie, rounded half up to one decimal: item_id, avg_rating."""
+    return stats.item_rating_avg(common.liked(spark, data_dir))
+
+
 def ratings_by_item(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per movie: its liked (user_id, rating, ts) records as one sorted list."""
     return stats.ratings_by_item(common.liked(spark, data_dir))

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelrank.operators import catalog_scoring as cs
-from reelrank.operators import ingest
+from reelrank.operators import ingest, ranking
 from reelrank.operators.joins import bounded_broadcast, restrict_to_keys
 from reelrank.operators.scoring import predict
 from reelrank.operators.stats import unpivot_one_row
@@ -76,6 +76,15 @@ SELECT user_id, position, item_id, title, prediction FROM (
 WHERE position <= 10
 """
 
+TOP_ITEMS_SQL = f"""
+SELECT CAST(row_number() OVER (ORDER BY prediction DESC, item_id, user_id) AS INTEGER) AS position,
+       user_id, item_id, prediction
+FROM ({CONFIDENT_CANDIDATE_SCORES_SQL}) s
+ORDER BY prediction DESC, item_id, user_id LIMIT 10
+"""
+
+WRITE_RECOMMENDATIONS_SQL = RECOMMEND_WITH_SAVED_MODEL_SQL
+
 RECOMMEND_FOR_ALL_USERS_SQL = f"""
 SELECT user_id, position, item_id, prediction FROM (
   SELECT user_id, item_id, prediction,
@@ -243,6 +252,22 @@ def recommend_with_saved_model_job(spark: SparkSession, data_dir: str, out_csv:
         recommend_with_saved_model(spark, data_dir, k, min_score), out_csv)
 
 
+def top_items(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
+    """The k best confident candidate scores over all uploading users.
+
+    Order: prediction descending, then smaller item id, then smaller user id.
+    """
+    return ranking.top_items(confident_candidate_scores(spark, data_dir), k, then_by=("user_id",)).select(
+        "position", "user_id", "item_id", "prediction")
+
+
+def write_recommendations(spark: SparkSession, data_dir: str, path: str | None = None) -> DataFrame:
+    """Write the uploaders' recommendations as CSV and return the file read back."""
+    target = path or work_path(spark, "recommendations-csv")
+    sinks.write_recommendations_csv(recommend_with_saved_model(spark, data_dir), target)
+    return sinks.read_recommendations_csv(spark, target)
+
+
 def recommend_for_all_users(spark: SparkSession, data_dir: str, k: int = 10,
                             min_score: float = 3.5) -> DataFrame:
     """Top-k unrated catalog movies above the cut for every user with factors."""
