@@ -64,23 +64,37 @@ def rated_catalog_lists(rated_pairs: DataFrame, catalog_ids: DataFrame,
 
 
 def _catalog_arrays(catalog_factors: DataFrame):
-    """Collect a bounded catalog block to the driver as sorted numpy arrays."""
+    """Collect a bounded catalog block to the driver as sorted numpy arrays.
+
+    Returns item ids (sorted), the factor matrix (zeros where a movie has no
+    complete vector) and a flag per movie telling whether it has one.  The
+    conversion works on Arrow buffers, with no per-movie Python loop.
+    """
+    import pyarrow as pa
+    import pyarrow.compute as pc
+
     table = catalog_factors.select(
         F.col("item_id").cast("bigint").alias("item_id"),
         F.col("features").cast("array<double>").alias("features")).toArrow()
     ids = np.asarray(table.column("item_id").to_numpy(zero_copy_only=False), dtype=np.int64)
-    feats = table.column("features").to_pylist()
+    feats = table.column("features").combine_chunks()
+    n = len(ids)
+    lengths = pc.fill_null(pc.list_value_length(feats), 0).to_numpy(zero_copy_only=False).astype(np.int64)
+    rank = int(lengths.max()) if n else 0
+    has = (lengths == rank) & (rank > 0)
+    mat = np.zeros((n, rank), dtype=np.float64)
+    if rank and has.any():
+        full = feats.filter(pa.array(has))
+        values = full.flatten()
+        complete = pc.fill_null(pc.is_valid(values), False).to_numpy(zero_copy_only=False)
+        block = pc.fill_null(values, 0.0).to_numpy(zero_copy_only=False).reshape(-1, rank)
+        ok = complete.reshape(-1, rank).all(axis=1)
+        rows = np.flatnonzero(has)
+        mat[rows] = block
+        has[rows[~ok]] = False
+        mat[rows[~ok]] = 0.0
     order = np.argsort(ids, kind="stable")
-    ids = ids[order]
-    feats = [feats[i] for i in order]
-    rank = max((len(f) for f in feats if f is not None), default=0)
-    mat = np.zeros((len(ids), rank), dtype=np.float64)
-    has = np.zeros(len(ids), dtype=bool)
-    for j, f in enumerate(feats):
-        if f is not None and len(f) == rank and all(v is not None for v in f):
-            mat[j] = f
-            has[j] = True
-    return ids, mat, has
+    return ids[order], mat[order], has[order]
 
 
 def _block_scorer(mode: str, bc, min_score: float, k: int):
