@@ -26,6 +26,8 @@ from reelrank.operators.joins import bounded_broadcast
 from reelrank.sources.model_store import FactorModel, from_als_model
 from reelrank.session import checkpoint_dir
 
+# Fit settings: the ranks the search tries, in this order, with its iterations
+# and regularization; then the final fit's iterations and regularization.
 SEARCH_RANKS = (8, 6, 4, 10)
 SEARCH_MAX_ITER = 10
 SEARCH_REG = 0.1
