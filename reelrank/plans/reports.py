@@ -129,15 +129,22 @@ def ratings_by_item(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stage_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Row counts at each stage of the recommendation run, as ``stage, n``."""
-    ratings = common.ratings(spark, data_dir, ("rating",))
+    """Row counts at each stage of the recommendation run, as ``stage, n``.
+
+    The history is scanned once: a per-movie aggregate (combined map-side, one
+    row per movie after the shuffle) yields the raw and liked counts and the
+    movies with liked rows; Spark reuses its exchange in every branch.
+    """
     liked_flag = (F.col("rating") >= 3.5) & ~F.isnan("rating")
-    history = ratings.agg(F.count(F.lit(1)).alias("raw"), F.count_if(liked_flag).alias("liked"))
+    per_item = common.ratings(spark, data_dir, ("item_id", "rating")).groupBy("item_id").agg(
+        F.count(F.lit(1)).alias("n"), F.count_if(liked_flag).alias("n_liked"))
+    history = per_item.agg(F.coalesce(F.sum("n"), F.lit(0)).alias("raw"),
+                           F.coalesce(F.sum("n_liked"), F.lit(0)).alias("liked"))
     up = common.uploads(spark, data_dir)
     upload = up.agg(F.count(F.lit(1)).alias("rows"),
                     F.count_distinct("user_id").alias("users"))
     catalog_ids = common.catalog_ids(spark, data_dir)
-    combined_items = (common.liked(spark, data_dir).select("item_id")
+    combined_items = (per_item.where(F.col("n_liked") > 0).select("item_id")
                       .unionByName(up.select("item_id")).distinct())
     rated_catalog = catalog_ids.join(combined_items, "item_id", "left_semi")
     # combined = liked history + upload rows; both one-row counts, summed.
