@@ -93,10 +93,20 @@ def ingest_rating_files(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def ingest_rating_files_job(spark: SparkSession, data_dir: str, ratings_out: str,
                             rejected_out: str) -> dict:
-    """Append accepted upload rows to a ratings table and record rejected files."""
+    """Add accepted upload rows to a ratings table and record rejected files.
+
+    The rows are written partitioned by upload date with dynamic partition
+    overwrite: each run rewrites exactly the days it has uploads for, so a
+    rerun (after a failure, or on the same uploads) leaves one copy of every
+    row, and other days' partitions are untouched.
+    """
     files = tables.rating_files(spark, data_dir)
-    accepted = ingest.accepted_uploads(files)
-    sinks.write_table(ingest.upload_ratings(accepted), ratings_out, mode="append")
+    accepted = ingest.accepted_uploads(files, with_upload_time=True)
+    rows = accepted.select("user_id", "item_id", "rating", "ts",
+                           F.to_date("uploaded_at").alias("upload_date"))
+    (rows.repartition("upload_date").write.mode("overwrite")
+     .option("partitionOverwriteMode", "dynamic").partitionBy("upload_date")
+     .parquet(ratings_out))
     sinks.write_table(ingest.rejected_files(files), rejected_out)
     return {"ratings": ratings_out, "rejected": rejected_out}
 

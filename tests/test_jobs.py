@@ -15,12 +15,13 @@ def fresh(name: str) -> str:
     return os.path.join(tempfile.mkdtemp(prefix="reelrank-job-"), name)
 
 
-def test_ingest_job_appends_and_records_rejections(spark, odd_dir):
+def test_ingest_job_is_rerun_safe_and_records_rejections(spark, odd_dir):
     out_ratings, out_rejected = fresh("ratings"), fresh("rejected")
-    history.ingest_rating_files_job(spark, odd_dir, out_ratings, out_rejected)
-    got = spark.read.parquet(out_ratings).collect()
     want = history.ingest_rating_files(spark, odd_dir).select("user_id", "item_id", "rating", "ts").collect()
-    assert_same_rows(got, want)
+    for _ in range(2):
+        history.ingest_rating_files_job(spark, odd_dir, out_ratings, out_rejected)
+        got = spark.read.parquet(out_ratings).drop("upload_date").collect()
+        assert_same_rows(got, want)
     assert_same_rows(spark.read.parquet(out_rejected).collect(),
                      history.rejected_upload_files(spark, odd_dir).collect())
 
