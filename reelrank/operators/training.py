@@ -24,7 +24,7 @@ from reelrank.functions.vectors import dot
 from reelrank.operators.history import to_interactions
 from reelrank.operators.joins import bounded_broadcast
 from reelrank.sources.model_store import FactorModel, from_als_model
-from reelrank.session import checkpoint_dir
+from reelrank.session import checkpoint_dir, exists
 
 # Fit settings: the ranks the search tries, in this order, with its iterations
 # and regularization; then the final fit's iterations and regularization.
@@ -119,17 +119,35 @@ def evaluate(holdout: DataFrame, model: FactorModel, fail_when_empty: bool = Tru
     return agg.select(F.sqrt(mse).alias("rmse"), "n_scored", "n_test")
 
 
+SWEEP_ROW_SCHEMA = "position INT, rank INT, rmse DOUBLE, n_scored BIGINT, n_test BIGINT"
+
+
 def rank_sweep(split_rows: DataFrame, ranks=SEARCH_RANKS,
                settings: FitSettings = FitSettings(max_iter=SEARCH_MAX_ITER, reg=SEARCH_REG),
-               parallelism: int = 4) -> DataFrame:
+               parallelism: int = 4, progress_dir: str | None = None) -> DataFrame:
     """Fit and evaluate one model per rank on one persisted split.
 
     Returns ``position, rank, rmse, n_scored, n_test, is_best``; ``is_best``
     marks the lowest RMSE, the earlier position winning a tie.  The split is
     persisted once for all ranks and released afterwards; up to
     ``parallelism`` fits run as concurrent Spark jobs.
+
+    With ``progress_dir`` each rank's result is written there as soon as it
+    is known, and ranks already recorded are not fitted again, so a search
+    stopped halfway resumes with the ranks it still lacks.
     """
     spark = split_rows.sparkSession
+    done = {}
+    if progress_dir is not None:
+        for position, rank in enumerate(ranks, start=1):
+            part = f"{progress_dir.rstrip('/')}/position={position}"
+            if exists(spark, f"{part}/_SUCCESS"):
+                row = spark.read.schema(SWEEP_ROW_SCHEMA).parquet(part).first()
+                if row is not None and row["rank"] == rank:
+                    done[position] = tuple(row)
+    todo = [(p, r) for p, r in enumerate(ranks, start=1) if p not in done]
+    if not todo:
+        return _sweep_frame(spark, [done[p] for p in sorted(done)])
     train = split_rows.where("is_train").select("user_id", "item_id", "rating") \
         .persist(StorageLevel.MEMORY_AND_DISK)
     test = split_rows.where("NOT is_train").select("user_id", "item_id", "rating") \
@@ -141,18 +159,25 @@ def rank_sweep(split_rows: DataFrame, ranks=SEARCH_RANKS,
             position, rank = position_rank
             model = from_als_model(fit_als(train, rank, settings, n_rows))
             m = evaluate(test, model).first()
-            return (position, rank, float(m["rmse"]), int(m["n_scored"]), int(m["n_test"]))
-
-        jobs = list(enumerate(ranks, start=1))
-        with ThreadPoolExecutor(max_workers=max(1, min(parallelism, len(jobs)))) as pool:
-            rows = list(pool.map(one, jobs))
+            row = (position, rank, float(m["rmse"]), int(m["n_scored"]), int(m["n_test"]))
+            if progress_dir is not None:
+                (spark.createDataFrame([row], SWEEP_ROW_SCHEMA).coalesce(1).write.mode("overwrite")
+                 .parquet(f"{progress_dir.rstrip('/')}/position={position}"))
+            return row
+
+        with ThreadPoolExecutor(max_workers=max(1, min(parallelism, len(todo)))) as pool:
+            rows = list(pool.map(one, todo))
     finally:
         train.unpersist()
         test.unpersist()
+    rows = sorted(rows + list(done.values()))
+    return _sweep_frame(spark, rows)
+
+
+def _sweep_frame(spark, rows) -> DataFrame:
     best = best_rank_row(rows)
     out = [(p, r, e, s, t, p == best[0]) for p, r, e, s, t in rows]
-    return spark.createDataFrame(
-        out, "position INT, rank INT, rmse DOUBLE, n_scored BIGINT, n_test BIGINT, is_best BOOLEAN")
+    return spark.createDataFrame(out, f"{SWEEP_ROW_SCHEMA}, is_best BOOLEAN")
 
 
 def best_rank_row(rows, max_rmse: float | None = None):

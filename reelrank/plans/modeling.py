@@ -64,9 +64,11 @@ def sample_tuning_ratings(spark: SparkSession, data_dir: str, fraction: float =
     return common.liked(spark, data_dir).where(user_in_sample("user_id", fraction, seed))
 
 
-def _search(rows: DataFrame, ranks=SEARCH_RANKS, parallelism: int = 4) -> DataFrame:
+def _search(rows: DataFrame, ranks=SEARCH_RANKS, parallelism: int = 4,
+            progress_dir: str | None = None) -> DataFrame:
     return rank_sweep(split_holdout(rows), ranks,
-                      FitSettings(max_iter=SEARCH_MAX_ITER, reg=SEARCH_REG), parallelism)
+                      FitSettings(max_iter=SEARCH_MAX_ITER, reg=SEARCH_REG), parallelism,
+                      progress_dir)
 
 
 def rank_search(spark: SparkSession, data_dir: str, ranks=SEARCH_RANKS) -> DataFrame:
@@ -160,7 +162,9 @@ def run_recommendation(spark: SparkSession, data_dir: str, work_dir: str, out_cs
     base = work_dir.rstrip("/")
     search_path, model_path, metrics_path = f"{base}/rank_search", f"{base}/model", f"{base}/metrics"
     if not exists(spark, f"{search_path}/_SUCCESS"):
-        sinks.write_table(_search(common.liked(spark, data_dir), ranks), search_path)
+        sweep = _search(common.liked(spark, data_dir), ranks,
+                        progress_dir=f"{base}/rank_search_progress")
+        sinks.write_table(sweep, search_path)
     sweep = spark.read.parquet(search_path)
     rank = _best_rank(sweep)
     if not exists(spark, f"{model_path}/item_factors/_SUCCESS") or not exists(spark, f"{metrics_path}/_SUCCESS"):

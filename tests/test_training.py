@@ -9,6 +9,8 @@ their bounds.
 from __future__ import annotations
 
 import math
+import os
+import tempfile
 from collections import defaultdict
 
 import numpy as np
@@ -16,6 +18,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from reelrank.operators import history as hist
+from reelrank.operators.training import FitSettings, rank_sweep, split_holdout
 from reelrank.plans import common, history, modeling, reports, saved_model
 from reelrank.sources import tables
 
@@ -132,3 +135,16 @@ def test_model_round_trip_is_exact(spark, small_dir):
     items = tables.item_factors(spark, small_dir).select(F.lit("item").alias("side"), F.col("item_id").alias("id"), "features")
     assert out.exceptAll(users.unionByName(items)).count() == 0
     assert users.unionByName(items).exceptAll(out).count() == 0
+
+
+def test_rank_sweep_resumes_from_progress(spark, small_dir):
+    rows = split_holdout(common.liked(spark, small_dir))
+    progress = os.path.join(tempfile.mkdtemp(prefix="reelrank-sweep-"), "progress")
+    settings = FitSettings(max_iter=3, reg=0.1)
+    first = rank_sweep(rows, (4, 6), settings, progress_dir=progress).collect()
+    # A stopped search that had finished only the first rank.
+    partial = rank_sweep(rows, (4,), settings, progress_dir=progress).collect()
+    resumed = rank_sweep(rows, (4, 6), settings, progress_dir=progress).collect()
+    assert sorted(map(tuple, resumed)) == sorted(map(tuple, first))
+    assert partial[0].rmse == first[0].rmse
+    assert sorted(os.listdir(progress)) == ["position=1", "position=2"]
