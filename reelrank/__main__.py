@@ -50,6 +50,10 @@ def main(argv: list[str] | None = None) -> int:
     rec.add_argument("--out", required=True, help="recommendations CSV folder")
     rec.add_argument("--k", type=int, default=10)
     rec.add_argument("--min-score", type=float, default=3.5)
+    rec.add_argument("--refit", action="store_true",
+                     help="recommend from a fit on all rows after reporting holdout RMSE")
+    rec.add_argument("--max-rmse", type=float, default=None,
+                     help="fail when the best rank's search RMSE is not below this")
     run = sub.add_parser("run", help="run one named job and write its result")
     run.add_argument("job")
     run.add_argument("--data", required=True)
@@ -63,7 +67,8 @@ def main(argv: list[str] | None = None) -> int:
     spark = SparkSession.builder.appName("reelrank").getOrCreate()
     if args.command == "recommend":
         result = modeling.run_recommendation(spark, args.data, args.work, out_csv=args.out,
-                                             k=args.k, min_score=args.min_score)
+                                             k=args.k, min_score=args.min_score,
+                                             refit=args.refit, max_rmse=args.max_rmse)
         metrics = result["metrics"].first().asDict()
         print(json.dumps({"rank": result["rank"], "holdout": metrics, "out": args.out}))
         return 0

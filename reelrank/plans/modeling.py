@@ -144,7 +144,8 @@ def recommend_for_new_users(spark: SparkSession, data_dir: str, work_dir: str |
 
 
 def run_recommendation(spark: SparkSession, data_dir: str, work_dir: str, out_csv: str | None = None,
-                       k: int = 10, min_score: float = 3.5, ranks=SEARCH_RANKS) -> dict:
+                       k: int = 10, min_score: float = 3.5, ranks=SEARCH_RANKS,
+                       refit: bool = False, max_rmse: float | None = None) -> dict:
     """Tune, train, evaluate and recommend ten movies per uploading user.
 
     1. pick the rank on the liked history (ranks 8, 6, 4, 10; 10 iterations,
@@ -158,6 +159,11 @@ def run_recommendation(spark: SparkSession, data_dir: str, work_dir: str, out_cs
     metrics); rerunning with the same ``work_dir`` after a stop reuses the
     finished stages instead of refitting.  Returns the result DataFrames and
     paths; with ``out_csv`` the recommendations are also written as CSV.
+
+    ``max_rmse`` makes the run fail when even the best rank's search RMSE is
+    not below it.  ``refit`` serves recommendations from a second fit of the
+    chosen rank on all rows (training and holdout side); the reported RMSE
+    stays that of the training-side fit.
     """
     base = work_dir.rstrip("/")
     search_path, model_path, metrics_path = f"{base}/rank_search", f"{base}/model", f"{base}/metrics"
@@ -167,12 +173,22 @@ def run_recommendation(spark: SparkSession, data_dir: str, work_dir: str, out_cs
         sinks.write_table(sweep, search_path)
     sweep = spark.read.parquet(search_path)
     rank = _best_rank(sweep)
+    if max_rmse is not None:
+        best_rmse = float(sweep.where("is_best").first()["rmse"])
+        if not best_rmse < max_rmse:
+            raise ValueError(f"best search RMSE {best_rmse:.4f} (rank {rank}) is not below {max_rmse}")
     if not exists(spark, f"{model_path}/item_factors/_SUCCESS") or not exists(spark, f"{metrics_path}/_SUCCESS"):
         model, metrics = build_model(holdout_split(spark, data_dir), rank)
         model_store.save_model(model, model_path)
         sinks.write_table(metrics, metrics_path)
-    model = model_store.load_model(spark, model_path)
     metrics = spark.read.parquet(metrics_path)
+    if refit:
+        model_path = f"{base}/model_all_rows"
+        if not exists(spark, f"{model_path}/item_factors/_SUCCESS"):
+            full = fit_factors(holdout_split(spark, data_dir), rank,
+                               FitSettings(max_iter=FINAL_MAX_ITER, reg=FINAL_REG))
+            model_store.save_model(full, model_path)
+    model = model_store.load_model(spark, model_path)
 
     # Uploads and the cohort are small next to the history and are used by
     # several size checks and joins below, so they are computed once.

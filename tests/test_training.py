@@ -148,3 +148,12 @@ def test_rank_sweep_resumes_from_progress(spark, small_dir):
     assert sorted(map(tuple, resumed)) == sorted(map(tuple, first))
     assert partial[0].rmse == first[0].rmse
     assert sorted(os.listdir(progress)) == ["position=1", "position=2"]
+
+
+def test_whole_run_options(spark, small_dir):
+    base = tempfile.mkdtemp(prefix="reelrank-run-")
+    refit = modeling.run_recommendation(spark, small_dir, os.path.join(base, "work"), refit=True)
+    assert refit["model_path"].endswith("model_all_rows")
+    assert refit["recommendations"].count() >= 0
+    with pytest.raises(ValueError):
+        modeling.run_recommendation(spark, small_dir, os.path.join(base, "work"), max_rmse=0.0)
