@@ -17,6 +17,7 @@ from reelrank.operators import ingest, ranking
 from reelrank.operators.joins import bounded_broadcast, restrict_to_keys
 from reelrank.operators.scoring import predict
 from reelrank.operators.stats import unpivot_one_row
+from reelrank.functions.vectors import dot
 from reelrank.operators.training import evaluate, split_holdout
 from reelrank.plans import common
 from reelrank.plans.common import (ACCEPTED_UPLOADS_SQL, CATALOG_SQL, COHORT_RATED_SQL, DOT_SQL,
@@ -50,6 +51,19 @@ FROM (SELECT h.rating, {DOT_SQL} AS prediction
       WHERE NOT h.is_train) s
 """
 
+HOLDOUT_RMSE_BY_ACTIVITY_SQL = f"""
+SELECT CASE WHEN history > 0 THEN 1::BIGINT << (length(bin(history::BIGINT)) - 1) ELSE 0 END AS bucket_min,
+       count(DISTINCT user_id) AS n_users, count(*) AS n_test, count(prediction) AS n_scored,
+       sqrt(sum(power(rating - prediction, 2)) / count(prediction)) AS rmse
+FROM (SELECT h.user_id, h.rating, {DOT_SQL} AS prediction,
+             coalesce((SELECT count(*) FROM ratings r WHERE r.user_id = h.user_id), 0) AS history
+      FROM ({SPLIT_SQL}) h
+      LEFT JOIN user_factors uf ON uf.user_id = h.user_id
+      LEFT JOIN item_factors itf ON itf.item_id = h.item_id
+      WHERE NOT h.is_train) s
+GROUP BY 1
+"""
+
 RATED_PAIRS_OF_COHORT_SQL = COHORT_RATED_SQL
 
 CANDIDATE_PAIRS_UNRATED_SQL = f"""
@@ -207,6 +221,39 @@ def holdout_rmse_saved_model(spark: SparkSession, data_dir: str) -> DataFrame:
                     item_bound=_item_bound(spark, data_dir))
 
 
+def holdout_rmse_by_activity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Saved-model holdout RMSE per bucket of user history size.
+
+    A user's history size is its number of rows in the rating history (any
+    value); buckets are powers of two, ``bucket_min`` being the smallest size
+    in the bucket (users with no history form bucket 0).  Columns:
+    bucket_min, n_users, n_test, n_scored, rmse (null when nothing scored).
+    Shows whether light users, about whom the model knows little, lose
+    accuracy.
+    """
+    m = model_from_tables(spark, data_dir)
+    holdout = _holdout_rows(spark, data_dir).select("user_id", "item_id", "rating")
+    sizes = common.ratings(spark, data_dir, ("user_id",)).groupBy("user_id").agg(
+        F.count(F.lit(1)).alias("history"))
+    items = bounded_broadcast(m.item_factors.select("item_id", F.col("features").alias("_iv")),
+                              bound=_item_bound(spark, data_dir))
+    scored = (holdout.join(items, "item_id", "left")
+              .join(m.user_factors.select("user_id", F.col("features").alias("_uv")), "user_id", "left")
+              .join(sizes, "user_id", "left")
+              .select("user_id", "rating", dot("_uv", "_iv").alias("prediction"),
+                      F.coalesce("history", F.lit(0)).alias("history")))
+    # Largest power of two not above the size, from its binary digit count
+    # (exact, unlike a floating-point log2).
+    bucket = F.expr("CASE WHEN history > 0 "
+                    "THEN shiftleft(CAST(1 AS BIGINT), length(bin(history)) - 1) ELSE 0 END")
+    err2 = F.pow(F.col("rating") - F.col("prediction"), 2)
+    return (scored.withColumn("bucket_min", bucket).groupBy("bucket_min").agg(
+        F.countDistinct("user_id").alias("n_users"),
+        F.count(F.lit(1)).alias("n_test"),
+        F.count("prediction").alias("n_scored"),
+        F.sqrt(F.sum(err2) / F.count("prediction")).alias("rmse")))
+
+
 def rated_pairs_of_cohort(spark: SparkSession, data_dir: str) -> DataFrame:
     """Distinct (user, item) pairs that uploading users rated, in history or uploads."""
     up, cohort = _cohort(spark, data_dir)
