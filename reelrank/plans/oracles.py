@@ -9,6 +9,8 @@ sketch have none; they are tested by invariants instead.
 
 from __future__ import annotations
 
+import inspect
+
 from reelrank.plans import catalog, history, modeling, reports, saved_model
 
 _MODULES = (history, catalog, reports, saved_model, modeling)
@@ -22,6 +24,8 @@ def oracle_queries() -> dict[str, str]:
             if not attr.endswith("_SQL"):
                 continue
             name = attr[: -len("_SQL")].lower()
-            if callable(getattr(module, name, None)):
+            fn = getattr(module, name, None)
+            if (callable(fn) and getattr(fn, "__module__", None) == module.__name__
+                    and list(inspect.signature(fn).parameters)[:2] == ["spark", "data_dir"]):
                 out[name] = getattr(module, attr)
     return out
