@@ -247,11 +247,15 @@ def holdout_rmse_by_activity(spark: SparkSession, data_dir: str) -> DataFrame:
     bucket = F.expr("CASE WHEN history > 0 "
                     "THEN shiftleft(CAST(1 AS BIGINT), length(bin(history)) - 1) ELSE 0 END")
     err2 = F.pow(F.col("rating") - F.col("prediction"), 2)
-    return (scored.withColumn("bucket_min", bucket).groupBy("bucket_min").agg(
-        F.countDistinct("user_id").alias("n_users"),
-        F.count(F.lit(1)).alias("n_test"),
-        F.count("prediction").alias("n_scored"),
-        F.sqrt(F.sum(err2) / F.count("prediction")).alias("rmse")))
+    # Per (bucket, user) first, then per bucket: distinct users without an
+    # expanded distinct aggregate, and a hot user reduced map-side.
+    per_user = scored.withColumn("bucket_min", bucket).groupBy("bucket_min", "user_id").agg(
+        F.count(F.lit(1)).alias("n"), F.count("prediction").alias("s"), F.sum(err2).alias("e"))
+    return per_user.groupBy("bucket_min").agg(
+        F.count(F.lit(1)).alias("n_users"),
+        F.sum("n").alias("n_test"),
+        F.sum("s").alias("n_scored"),
+        F.sqrt(F.sum("e") / F.sum("s")).alias("rmse"))
 
 
 def rated_pairs_of_cohort(spark: SparkSession, data_dir: str) -> DataFrame:
