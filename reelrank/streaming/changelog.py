@@ -66,12 +66,14 @@ class ChangeLog:
         return max(epochs) if epochs else None
 
     def read(self, spark: SparkSession, part: str, schema: str,
-             before_epoch: int | None = None) -> DataFrame:
+             before_epoch: int | None = None, snapshot_before: int | None = None) -> DataFrame:
         """Rows of ``part`` with their ``epoch``; only epochs < ``before_epoch`` if given.
 
-        Rows of the newest usable snapshot carry the snapshot's epoch.
+        Rows of the newest usable snapshot carry the snapshot's epoch; with
+        ``snapshot_before`` only snapshots of earlier epochs are used.
         """
-        snap = self.latest_snapshot(spark, part, before_epoch)
+        limit = snapshot_before if snapshot_before is not None else before_epoch
+        snap = self.latest_snapshot(spark, part, limit)
         pieces = []
         if snap is not None:
             pieces.append(spark.read.schema(schema).parquet(f"{self.snapshot_root(part)}/upto={snap}")
@@ -98,7 +100,10 @@ class ChangeLog:
         ``merge`` turns log rows (with ``epoch``) into the table's rows in the
         part's own schema, for example the newest row per key or a per-key sum.
         """
-        rows = self.read(spark, part, schema, before_epoch=int(epoch_id) + 1)
+        # Built from older snapshots only, so a replayed compaction never
+        # reads the folder it is about to overwrite.
+        rows = self.read(spark, part, schema, before_epoch=int(epoch_id) + 1,
+                         snapshot_before=int(epoch_id))
         columns = spark.createDataFrame([], schema).columns
         (merge(rows).select(*columns).write.mode("overwrite")
          .parquet(f"{self.snapshot_root(part)}/upto={int(epoch_id)}"))

@@ -101,3 +101,18 @@ def test_streams_survive_restart(spark, staged):
         if "compact_every" in options(start):
             snapshots = [d for d in os.listdir(out) if d.endswith("-snapshot")]
             assert snapshots, name
+
+
+def test_replayed_compaction_rewrites_its_snapshot(spark):
+    from reelrank.streaming.changelog import ChangeLog
+    log = ChangeLog(tempfile.mkdtemp(prefix="reelrank-log-"))
+    schema = "k BIGINT, n BIGINT"
+    total = lambda rows: rows.groupBy("k").agg(F.sum("n").alias("n"))
+    for epoch in range(4):
+        log.write(spark.createDataFrame([(1, 1), (2, epoch)], schema), "counts", epoch)
+        log.maybe_compact(spark, "counts", schema, epoch, total, every=2)
+    # The batch of epoch 3 runs again after its compaction had finished.
+    log.write(spark.createDataFrame([(1, 1), (2, 3)], schema), "counts", 3)
+    log.maybe_compact(spark, "counts", schema, 3, total, every=2)
+    got = {r.k: r.n for r in total(log.read(spark, "counts", schema)).collect()}
+    assert got == {1: 4, 2: 0 + 1 + 2 + 3}
