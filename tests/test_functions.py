@@ -10,6 +10,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
+from reelrank.operators import catalog_scoring as cs
 from reelrank.functions.parsing import parse_decimal, parse_digits, parse_whole_number
 from reelrank.functions.rounding import exact_sum, mean_half_up
 from reelrank.functions.split import holdout_is_train, user_in_sample
@@ -88,3 +89,34 @@ def test_half_up_matches_fractions(spark, groups):
         mean = Fraction(sum(halves), 2 * len(halves))
         want = math.floor(mean * 10 + Fraction(1, 2)) / 10
         assert got[g] == want
+
+
+VEC = st.one_of(st.none(), st.lists(st.integers(-8, 8).map(lambda v: v / 4), min_size=3, max_size=3))
+
+
+@settings(max_examples=6, deadline=None)
+@given(items=st.dictionaries(st.integers(1, 60), VEC, min_size=1, max_size=25),
+       users=st.dictionaries(st.integers(1, 1000), st.tuples(VEC, st.lists(st.integers(1, 70), max_size=8)),
+                             min_size=1, max_size=12),
+       k=st.integers(1, 4), blocks=st.sampled_from([None, 7]))
+def test_catalog_scoring_matches_brute_force(spark, items, users, k, blocks):
+    catalog = spark.createDataFrame(list(items.items()), "item_id BIGINT, features ARRAY<FLOAT>")
+    people = spark.createDataFrame([(u, f, r) for u, (f, r) in users.items()],
+                                   "user_id BIGINT, features ARRAY<FLOAT>, rated ARRAY<BIGINT>")
+    extra = {} if blocks is None else {"max_block_items": blocks}
+    want_top, want_scores, want_pairs, want_counts = [], [], [], []
+    for u, (uf, rated) in users.items():
+        unrated = [i for i in items if i not in set(rated)]
+        want_pairs += [(u, i) for i in unrated]
+        scored = [(i, sum(a * b for a, b in zip(uf, items[i]))) for i in unrated
+                  if uf is not None and items[i] is not None]
+        confident = [(i, s) for i, s in scored if s > 3.5]
+        want_scores += [(u, i, s) for i, s in confident]
+        best = sorted(confident, key=lambda t: (-t[1], t[0]))[:k]
+        want_top += [(u, p + 1, i, s) for p, (i, s) in enumerate(best)]
+        n_rated = len(set(rated) & set(items))
+        want_counts.append((u, len(items), n_rated, len(items) - n_rated, len(scored), len(confident)))
+    for mode, want in (("top", want_top), ("scores", want_scores), ("pairs", want_pairs),
+                       ("counts", want_counts)):
+        got = cs.score_against_catalog(people, catalog, mode, 3.5, k, **extra).collect()
+        assert sorted(map(tuple, got)) == sorted(want), mode
