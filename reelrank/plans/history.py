@@ -58,6 +58,26 @@ SELECT user_id, item_id, rating, ts FROM (
 WHERE rn = 1
 """
 
+UPLOADED_LINES_SQL = r"""
+SELECT file_name, line_no, uploaded_at, user_id, item_id, rating, ts,
+       user_id IS NOT NULL AND item_id IS NOT NULL AND rating IS NOT NULL AND ts IS NOT NULL AS is_valid
+FROM (
+  SELECT file_name, line_no, uploaded_at,
+    CASE WHEN len(f) >= 4 AND regexp_full_match(trim(f[1]), '[+-]?[0-9]+')
+         THEN TRY_CAST(trim(f[1]) AS BIGINT) END AS user_id,
+    CASE WHEN len(f) >= 4 AND regexp_full_match(trim(f[2]), '[+-]?[0-9]+')
+         THEN TRY_CAST(trim(f[2]) AS BIGINT) END AS item_id,
+    CASE WHEN len(f) >= 4 AND trim(f[3]) = 'NaN' THEN CAST('NaN' AS DOUBLE)
+         WHEN len(f) >= 4 AND regexp_full_match(trim(f[3]), '[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)')
+         THEN TRY_CAST(trim(f[3]) AS DOUBLE) END AS rating,
+    CASE WHEN len(f) >= 4 AND regexp_full_match(trim(f[4]), '[+-]?[0-9]+')
+         THEN TRY_CAST(trim(f[4]) AS BIGINT) END AS ts
+  FROM (SELECT file_name, line_no, uploaded_at, regexp_replace(line, '\r$', '') AS text,
+               string_split(regexp_replace(line, '\r$', ''), ',') AS f
+        FROM rating_files WHERE line_no <> 1) l
+  WHERE text <> '') p
+"""
+
 REJECTED_UPLOAD_FILES_SQL = r"""
 SELECT file_name, min(CASE WHEN NOT ok THEN line_no END) AS first_invalid_line,
        count(*) FILTER (WHERE NOT ok) AS n_invalid, count(*) AS n_lines, min(uploaded_at) AS uploaded_at
@@ -111,6 +131,16 @@ def ingest_rating_files_job(spark: SparkSession, data_dir: str, ratings_out: str
     return {"ratings": ratings_out, "rejected": rejected_out}
 
 
+def uploaded_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every data line of every uploaded file, split into typed fields.
+
+    Header and empty lines are left out; a field that does not parse is null
+    and ``is_valid`` tells whether the whole line parsed.  Columns:
+    file_name, line_no, uploaded_at, user_id, item_id, rating, ts, is_valid.
+    """
+    return ingest.parse_upload_lines(tables.rating_files(spark, data_dir))
+
+
 def rejected_upload_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Uploaded files rejected for a bad line, with the first bad line number.
 
