@@ -173,6 +173,24 @@ def genre_stats(liked: DataFrame, catalog: DataFrame, catalog_bound: int | None
                                          (F.sum("s") / F.sum("c")).alias("avg_rating"))
 
 
+def monthly_genre_stats(liked: DataFrame, catalog: DataFrame, catalog_bound: int | None = None,
+                        start: int = SPAN_START, end: int = SPAN_END) -> DataFrame:
+    """Liked-rating count and mean per UTC month and genre, ts within [start, end].
+
+    Reduced per (movie, month) first, so the broadcast catalog join and the
+    genre explode see one row per movie and month, not one per rating.
+    """
+    month = F.expr("trunc(date_from_unix_date(CAST(floor(ts / 86400) AS INT)), 'MM')")
+    per_item = (liked.where(F.col("ts").between(start, end))
+                .groupBy("item_id", month.alias("month"))
+                .agg(F.count(F.lit(1)).alias("c"), F.sum("rating").alias("s")))
+    cat = bounded_broadcast(catalog.select("item_id", "genres"), bound=catalog_bound)
+    exploded = per_item.join(cat, "item_id", "inner").select(
+        "month", F.explode("genres").alias("genre"), "c", "s")
+    return exploded.groupBy("month", "genre").agg(F.sum("c").alias("n_ratings"),
+                                                  (F.sum("s") / F.sum("c")).alias("avg_rating"))
+
+
 def catalog_genres(catalog: DataFrame) -> DataFrame:
     """Catalog movies per genre; a repeated genre in one list counts once."""
     return (catalog.select("item_id", F.explode(F.array_distinct("genres")).alias("genre"))

@@ -77,6 +77,15 @@ FROM (SELECT l.rating, unnest(c.genres) AS genre
 GROUP BY genre
 """
 
+RATING_DRIFT_BY_MONTH_SQL = f"""
+SELECT month, genre, count(*) AS n_ratings, avg(rating) AS avg_rating
+FROM (SELECT CAST(date_trunc('month', DATE '1970-01-01' + CAST(floor(l.ts / 86400) AS INTEGER)) AS DATE) AS month,
+             l.rating, unnest(c.genres) AS genre
+      FROM ({LIKED_SQL}) l JOIN ({CATALOG_SQL}) c USING (item_id)
+      WHERE l.ts BETWEEN 1356998400 AND 1609459199) g
+GROUP BY month, genre
+"""
+
 USER_ACTIVITY_STATS_SQL = """
 SELECT user_id, count(*) AS n_rows, count(DISTINCT item_id) AS n_items,
        avg(CASE WHEN NOT (CAST(rating AS VARCHAR) = 'nan') THEN rating END) AS avg_rating,
@@ -184,6 +193,16 @@ def genre_rating_stats(spark: SparkSession, data_dir: str) -> DataFrame:
                              common.catalog_bound(spark, data_dir))
 
 
+def rating_drift_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Liked-rating count and mean per UTC month and genre, to see tastes shift.
+
+    Columns: month (first day), genre, n_ratings, avg_rating.  Rating times
+    outside the data's span are left out; movies not in the catalog too.
+    """
+    return stats.monthly_genre_stats(common.liked(spark, data_dir), common.catalog(spark, data_dir),
+                                     common.catalog_bound(spark, data_dir))
+
+
 def user_activity_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per user: rows, distinct movies, mean rating, first and last ts."""
     return stats.user_activity(common.ratings(spark, data_dir))
