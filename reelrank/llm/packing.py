@@ -27,9 +27,9 @@ from reelrank.llm.common import stored
 #: Pieces that one task packs.
 SHARD = 200_000
 #: Chunks of text whose ids a task remembers.
-REMEMBERED = 600_000
-#: A blank between other white space, where a chunk's ids may depend on its neighbour.
-_RUN_OF_BLANKS = re.compile(r"\s (?:\s|\Z)")
+REMEMBERED = 1_000_000
+#: White space whose ids may depend on what follows: three in a row, or two at the end.
+_RUN_OF_BLANKS = re.compile(r"\s\s(?:\s|\Z)")
 
 
 class _Ids(dict):
@@ -48,13 +48,13 @@ class _Ids(dict):
         return ids
 
     def of(self, text: str) -> bytes:
-        """The ids of a text.  The tokenizer never joins a letter and a blank
-        after it, so a text's ids are those of its chunks, each with the blank before it."""
+        """The ids of a text.  The tokenizer joins nothing with a blank after it or
+        with a single line break, so a text's ids are those of its chunks."""
         if "\0" in text or _RUN_OF_BLANKS.search(text) or any(s in text for s in self.special):
             return self.encode(text)
         if len(self) > REMEMBERED:
             self.clear()
-        return b"".join(map(self.__getitem__, text.replace(" ", "\0 ").split("\0")))
+        return b"".join(map(self.__getitem__, text.replace(" ", "\0 ").replace("\n", "\0\n\0").split("\0")))
 
 
 def token_pieces(docs: DataFrame, tokenizer: str, size: int = 1024, end: int = 2) -> DataFrame:
