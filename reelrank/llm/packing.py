@@ -18,6 +18,7 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import tiktoken
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
@@ -32,19 +33,40 @@ REMEMBERED = 1_000_000
 _RUN_OF_BLANKS = re.compile(r"\s\s(?:\s|\Z)")
 
 
+#: How the byte-level tokenizer parts a text before merging.
+_PARTS = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+
+
+def _merger(tokenizer: Tokenizer) -> tiktoken.Encoding:
+    """The same vocabulary for ``tiktoken``, which merges short texts in half the time.
+
+    The vocabulary writes a byte as the character of that number if it can be
+    printed, and otherwise as one of the characters from 256 on, in order.
+    """
+    plain = [*range(33, 127), *range(161, 173), *range(174, 256)]
+    other = [b for b in range(256) if b not in plain]
+    byte = {chr(b): b for b in plain} | {chr(256 + i): b for i, b in enumerate(other)}
+    vocabulary = tokenizer.get_vocab(with_added_tokens=False)
+    ranks = {bytes(byte[c] for c in token): i for token, i in vocabulary.items() if all(c in byte for c in token)}
+    special = {t.content.encode() for t in tokenizer.get_added_tokens_decoder().values()}
+    return tiktoken.Encoding("merges", pat_str=_PARTS, special_tokens={},
+                             mergeable_ranks={k: i for k, i in ranks.items() if k not in special})
+
+
 class _Ids(dict):
     """Token ids, as little-endian 32-bit numbers, of text between blanks."""
 
     def __init__(self, path: str):
         super().__init__()
         self.tokenizer = Tokenizer.from_file(path)
+        self.merger = _merger(self.tokenizer)
         self.special = [t.content for t in self.tokenizer.get_added_tokens_decoder().values()]
 
     def encode(self, text: str) -> bytes:
         return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
 
     def __missing__(self, chunk: str) -> bytes:
-        self[chunk] = ids = self.encode(chunk)
+        self[chunk] = ids = np.array(self.merger.encode_ordinary(chunk), "<u4").tobytes()
         return ids
 
     def of(self, text: str) -> bytes:
