@@ -22,13 +22,15 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
-def join_few(left: DataFrame, right: DataFrame, on: list[str] | Column, how: str = "inner") -> DataFrame:
+def join_few(left: DataFrame, right: DataFrame, on: list[str] | Column, how: str = "inner",
+             size: int | None = None) -> DataFrame:
     """Join ``right``, a stored table of narrow rows that is usually small.
 
     It is broadcast up to ``BROADCAST_ROWS`` rows, so that ``left`` needs no
-    shuffle; beyond that, both sides are shuffled.
+    shuffle; beyond that, both sides are shuffled.  ``size`` is given where
+    rows hold lists: the number of their items.
     """
-    if right.count() <= BROADCAST_ROWS:
+    if (right.count() if size is None else size) <= BROADCAST_ROWS:
         right = F.broadcast(right)
     return left.join(right, on, how)
 

@@ -19,7 +19,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from reelrank.llm.common import stored
+from reelrank.llm.common import join_few, stored
 
 DOC = ["id", "digest"]
 
@@ -144,7 +144,8 @@ def drop_repeated_lines(docs: DataFrame, min_words: int = 50) -> DataFrame:
     runs = stored(_merged(_later_copies(_repeated_lines(docs), min_words)), "dropped-lines")
     rows = docs.select(F.struct("*").alias("doc"), F.col("doc_id").alias("id"), F.xxhash64("text").alias("digest"))
     same = rows["id"].eqNullSafe(runs["id"]) & (rows["digest"] == runs["digest"])
-    joined = rows.join(runs, same, "left").select("doc", "runs")
+    size = runs.agg(F.sum(F.size("runs"))).first()[0] or 0
+    joined = join_few(rows, runs, same, "left", size).select("doc", "runs")
     lines = F.split("doc.text", "\n", -1)
     text = F.when(F.col("runs").isNull(), F.col("doc.text")).otherwise(F.array_join(_without(lines, F.col("runs")), "\n"))
     added = {
