@@ -35,9 +35,11 @@ FINAL_MAX_ITER = 20
 FINAL_REG = 0.01
 DEFAULT_SEED = 42
 DEFAULT_CHECKPOINT_INTERVAL = 10
-# ALS block count: at least MIN_BLOCKS, one more per ROWS_PER_BLOCK training rows.
+# ALS block counts: at least MIN_BLOCKS, one more per ROWS_PER_BLOCK training rows.
+# ALS keeps a buffer for each pair of a user and an item block in every task, so
+# item blocks give way where there would be more than MAX_BLOCK_PAIRS of them.
 MIN_BLOCKS = 4
-MAX_BLOCKS = 4096
+MAX_BLOCK_PAIRS = 1_000_000
 ROWS_PER_BLOCK = 2_000_000
 
 
@@ -67,27 +69,31 @@ def split_holdout(rows: DataFrame, train_percent: int = 60,
     raise ValueError("method must be 'pair_hash' or 'random'")
 
 
-def blocks_for(n_rows: int) -> int:
-    """ALS user and item block count for ``n_rows`` training rows.
+def blocks_for(n_rows: int) -> tuple[int, int]:
+    """ALS user and item block counts for ``n_rows`` training rows.
 
-    Depends only on the data size, so a fit repeats exactly on any cluster;
-    it grows with the data so each block's normal equations stay small.
+    They depend only on the data size, so a fit repeats exactly on any cluster.
+    User blocks grow with the data without limit, so each stays small.
     """
-    return int(min(MAX_BLOCKS, max(MIN_BLOCKS, -(-n_rows // ROWS_PER_BLOCK))))
+    users = max(MIN_BLOCKS, -(-n_rows // ROWS_PER_BLOCK))
+    return users, max(MIN_BLOCKS, min(users, MAX_BLOCK_PAIRS // users))
 
 
 def fit_als(train: DataFrame, rank: int, settings: FitSettings = FitSettings(),
             n_rows: int | None = None) -> ALSModel:
     """Fit ALS on rows with ``user_id, item_id, rating`` (ids narrowed to INT).
 
-    The block count is ``settings.num_blocks`` or, when unset, derived from
+    Both block counts are ``settings.num_blocks`` or, when unset, derived from
     the number of training rows (``n_rows``, counted when not given).
     """
     checkpoint_dir(train.sparkSession)
-    blocks = settings.num_blocks or blocks_for(n_rows if n_rows is not None else train.count())
+    if settings.num_blocks:
+        users = items = settings.num_blocks
+    else:
+        users, items = blocks_for(n_rows if n_rows is not None else train.count())
     als = ALS(rank=rank, maxIter=settings.max_iter, regParam=settings.reg,
-              seed=settings.seed, numUserBlocks=blocks,
-              numItemBlocks=blocks, implicitPrefs=False, nonnegative=False,
+              seed=settings.seed, numUserBlocks=users,
+              numItemBlocks=items, implicitPrefs=False, nonnegative=False,
               userCol="user_id", itemCol="item_id", ratingCol="rating",
               coldStartStrategy="drop", checkpointInterval=settings.checkpoint_interval)
     return als.fit(to_interactions(train))

@@ -10,6 +10,7 @@ from reelrank.operators import ingest
 from reelrank.operators.joins import restrict_to_keys
 from reelrank.plans import common
 from reelrank.plans.common import ACCEPTED_UPLOADS_SQL, LIKED_SQL
+from reelrank.session import exists, work_path
 from reelrank.sources import sinks, tables
 
 # Reference SQL (DuckDB, tables as views) stating what each job returns.
@@ -115,18 +116,24 @@ def ingest_rating_files_job(spark: SparkSession, data_dir: str, ratings_out: str
                             rejected_out: str) -> dict:
     """Add accepted upload rows to a ratings table and record rejected files.
 
-    The rows are written partitioned by upload date with dynamic partition
-    overwrite: each run rewrites exactly the days it has uploads for, so a
-    rerun (after a failure, or on the same uploads) leaves one copy of every
-    row, and other days' partitions are untouched.
+    The table is partitioned by upload day and keeps ``file_name``.  A run
+    replaces the rows of the files it was given and keeps those of all other files
+    of the same days, so a rerun leaves one copy of every row and no run
+    drops another's.
     """
     files = tables.rating_files(spark, data_dir)
-    accepted = ingest.accepted_uploads(files, with_upload_time=True)
-    rows = accepted.select("user_id", "item_id", "rating", "ts",
-                           F.to_date("uploaded_at").alias("upload_date"))
-    (rows.repartition("upload_date").write.mode("overwrite")
-     .option("partitionOverwriteMode", "dynamic").partitionBy("upload_date")
-     .parquet(ratings_out))
+    rows = ingest.accepted_uploads(files, with_upload_time=True).select(
+        "user_id", "item_id", "rating", "ts", "file_name", F.to_date("uploaded_at").alias("upload_date"))
+    if exists(spark, ratings_out):
+        days = files.select(F.to_date("uploaded_at").alias("upload_date")).distinct()
+        others = (spark.read.schema(rows.schema).parquet(ratings_out).join(days, "upload_date", "left_semi")
+                  .join(files.select("file_name").distinct(), "file_name", "left_anti"))
+        # Written first: the days below are overwritten while they would be read.
+        merged = work_path(spark, "ingest")
+        rows.unionByName(others).write.parquet(merged)
+        rows = spark.read.schema(rows.schema).parquet(merged)
+    (rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+     .partitionBy("upload_date").parquet(ratings_out))
     sinks.write_table(ingest.rejected_files(files), rejected_out)
     return {"ratings": ratings_out, "rejected": rejected_out}
 

@@ -8,6 +8,8 @@ and a run repeats exactly under the same seed.
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -143,6 +145,13 @@ def recommend_for_new_users(spark: SparkSession, data_dir: str, work_dir: str |
     return result["recommendations"]
 
 
+def _fit_key(spark: SparkSession, data_dir: str, ranks) -> str:
+    """A name for a fit's settings and input; another name means another fit."""
+    inputs = [tables.table_state(spark, data_dir, name) for name in ("ratings", "rating_files")]
+    settings = (tuple(ranks), SEARCH_MAX_ITER, SEARCH_REG, FINAL_MAX_ITER, FINAL_REG)
+    return hashlib.sha256(repr((settings, inputs)).encode()).hexdigest()[:16]
+
+
 def run_recommendation(spark: SparkSession, data_dir: str, work_dir: str, out_csv: str | None = None,
                        k: int = 10, min_score: float = 3.5, ranks=SEARCH_RANKS,
                        refit: bool = False, max_rmse: float | None = None) -> dict:
@@ -156,8 +165,9 @@ def run_recommendation(spark: SparkSession, data_dir: str, work_dir: str, out_cs
        keep those strictly above ``min_score``, the best ``k`` with titles.
 
     Every stage writes its result under ``work_dir`` (rank search, model,
-    metrics); rerunning with the same ``work_dir`` after a stop reuses the
-    finished stages instead of refitting.  Returns the result DataFrames and
+    metrics), in a folder for the fit's settings and the state of its input
+    tables.  Rerunning with the same ``work_dir`` after a stop reuses the
+    finished stages; other settings or changed input fit anew.  Returns the result DataFrames and
     paths; with ``out_csv`` the recommendations are also written as CSV.
 
     ``max_rmse`` makes the run fail when even the best rank's search RMSE is
@@ -165,7 +175,7 @@ def run_recommendation(spark: SparkSession, data_dir: str, work_dir: str, out_cs
     chosen rank on all rows (training and holdout side); the reported RMSE
     stays that of the training-side fit.
     """
-    base = work_dir.rstrip("/")
+    base = f"{work_dir.rstrip('/')}/{_fit_key(spark, data_dir, ranks)}"
     search_path, model_path, metrics_path = f"{base}/rank_search", f"{base}/model", f"{base}/metrics"
     if not exists(spark, f"{search_path}/_SUCCESS"):
         sweep = _search(common.liked(spark, data_dir), ranks,

@@ -51,9 +51,20 @@ def table_path(data_dir: str, name: str) -> str:
     return f"{data_dir.rstrip('/')}/{name}.parquet"
 
 
-# Column sets already checked for missing values, keyed by the exact input
-# files, so a table is checked once per session and again whenever any of
-# its files is added or replaced.
+def table_state(spark: SparkSession, data_dir: str, name: str) -> tuple:
+    """What changes whenever a table's files are added, removed or replaced:
+    path, time of the last change, number of files and bytes.
+
+    Hadoop's file system adds them up, so no file names reach Python.
+    """
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(table_path(data_dir, name))
+    fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    total = fs.getContentSummary(path)
+    return (name, path.toString(), fs.getFileStatus(path).getModificationTime(), total.getFileCount(), total.getLength())
+
+
+# Column sets already checked for missing values, by the state of their table,
+# so a table is checked once per session and again whenever it changes.
 _CHECKED: set[tuple] = set()
 
 
@@ -70,7 +81,7 @@ def read_table(spark: SparkSession, data_dir: str, name: str, validate: bool = T
     if not validate:
         return df
     required = tuple(c for c in REQUIRED[name] if c in df.columns)
-    key = (name, required, tuple(sorted(df.inputFiles())))
+    key = (required, *table_state(spark, data_dir, name))
     if key not in _CHECKED:
         require_non_null(df, required, name)
         _CHECKED.add(key)
@@ -81,16 +92,15 @@ _COUNTS: dict[tuple, int] = {}
 
 
 def row_count(spark: SparkSession, data_dir: str, name: str) -> int:
-    """Rows of a stored table, counted once per exact set of input files.
+    """Rows of a stored table, counted again only when the table changes.
 
     A Parquet count reads no column data.  Derived tables (distinct ids, the
     catalog) never have more rows than their source, so this is the bound
     used before broadcasting them.
     """
-    df = spark.read.schema(SCHEMAS[name]).parquet(table_path(data_dir, name))
-    key = (name, tuple(sorted(df.inputFiles())))
+    key = table_state(spark, data_dir, name)
     if key not in _COUNTS:
-        _COUNTS[key] = df.count()
+        _COUNTS[key] = spark.read.schema(SCHEMAS[name]).parquet(table_path(data_dir, name)).count()
     return _COUNTS[key]
 
 
