@@ -25,10 +25,10 @@ def test_recommend_resumes_from_work_folder(spark, small_dir):
     base = tempfile.mkdtemp(prefix="reelrank-cli-")
     work, first, second = (os.path.join(base, n) for n in ("work", "first", "second"))
     assert main(["recommend", "--data", small_dir, "--work", work, "--out", first]) == 0
-    stamp = os.path.getmtime(glob.glob(os.path.join(work, "model", "item_factors", "*.parquet"))[0])
+    stamp = os.path.getmtime(glob.glob(os.path.join(work, "*", "model", "item_factors", "*.parquet"))[0])
     assert main(["recommend", "--data", small_dir, "--work", work, "--out", second]) == 0
     # The second run reused the saved model instead of fitting again.
-    assert os.path.getmtime(glob.glob(os.path.join(work, "model", "item_factors", "*.parquet"))[0]) == stamp
+    assert os.path.getmtime(glob.glob(os.path.join(work, "*", "model", "item_factors", "*.parquet"))[0]) == stamp
     a = spark.read.option("header", True).csv(first).collect()
     b = spark.read.option("header", True).csv(second).collect()
     assert a and sorted(map(tuple, a)) == sorted(map(tuple, b))
