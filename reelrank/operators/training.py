@@ -111,7 +111,7 @@ def evaluate(holdout: DataFrame, model: FactorModel, fail_when_empty: bool = Tru
         "item_id", F.col("features").alias("_item_vec")), bound=item_bound)
     users = model.user_factors.select("user_id", F.col("features").alias("_user_vec"))
     scored = (holdout.select("user_id", "item_id", "rating")
-              .join(items, "item_id", "left").join(users, "user_id", "left")
+              .join(users, "user_id", "left").join(items, "item_id", "left")
               .select("rating", dot("_user_vec", "_item_vec").alias("prediction")))
     agg = scored.agg(
         F.count(F.lit(1)).alias("n_test"),

@@ -190,8 +190,7 @@ def latest_rating_per_pair(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def upsert_uploaded_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
     """The current-rating table after merging accepted uploads into it."""
-    current = hist.latest_per_pair(tables.ratings(spark, data_dir), with_counts=False)
-    return hist.merge_latest(current, ingest.upload_ratings(common.uploads(spark, data_dir)))
+    return hist.latest_per_pair(append_uploaded_ratings(spark, data_dir), with_counts=False)
 
 
 def upsert_uploaded_ratings_job(spark: SparkSession, data_dir: str, current_table: str) -> str:

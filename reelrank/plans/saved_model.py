@@ -237,9 +237,9 @@ def holdout_rmse_by_activity(spark: SparkSession, data_dir: str) -> DataFrame:
         F.count(F.lit(1)).alias("history"))
     items = bounded_broadcast(m.item_factors.select("item_id", F.col("features").alias("_iv")),
                               bound=_item_bound(spark, data_dir))
-    scored = (holdout.join(items, "item_id", "left")
-              .join(m.user_factors.select("user_id", F.col("features").alias("_uv")), "user_id", "left")
+    scored = (holdout.join(m.user_factors.select("user_id", F.col("features").alias("_uv")), "user_id", "left")
               .join(sizes, "user_id", "left")
+              .join(items, "item_id", "left")
               .select("user_id", "rating", dot("_uv", "_iv").alias("prediction"),
                       F.coalesce("history", F.lit(0)).alias("history")))
     # Largest power of two not above the size, from its binary digit count
@@ -308,7 +308,11 @@ def top_items(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
 
     Order: prediction descending, then smaller item id, then smaller user id.
     """
-    return ranking.top_items(confident_candidate_scores(spark, data_dir), k, then_by=("user_id",)).select(
+    m = model_from_tables(spark, data_dir)
+    # The k best of all are among the k best of their users.
+    best = cs.score_against_catalog(_cohort_users(spark, data_dir, m), _catalog_factors(spark, data_dir, m),
+                                    "top", k=k, catalog_bound=common.catalog_bound(spark, data_dir))
+    return ranking.top_items(best.drop("position"), k, then_by=("user_id",)).select(
         "position", "user_id", "item_id", "prediction")
 
 

@@ -6,13 +6,12 @@ earlier attempt instead of adding to it: together with the query's
 checkpoint this gives exactly-once results.  Readers reconstruct the current
 table from the log: the newest row per key, a merge, or an anti join.
 
-A long-running stream compacts its log: the merged table up to epoch ``E`` is
-written once as ``<path>/<part>-snapshot/upto=<E>`` and readers then combine
-the newest complete snapshot with the epochs after it, so a read costs the
-size of the table plus the recent batches, not the whole history of the log.
-A snapshot is complete once its ``_SUCCESS`` marker exists; a replayed
-compaction rewrites the same snapshot.  Epoch folders older than a snapshot
-are skipped by readers, never deleted.
+A long-running stream compacts its log: the epochs since the last compaction are
+merged into one segment, ``<path>/<part>-segments/upto=<E>``, and readers combine
+the complete segments with the epochs after them.  A row is thus rewritten once,
+however long the stream runs.  A segment is complete once its ``_SUCCESS``
+marker exists; a replayed compaction rewrites the same segment.  Epoch folders
+that a segment covers are skipped by readers, never deleted.
 """
 
 from __future__ import annotations
@@ -38,7 +37,7 @@ def _list_dirs(spark: SparkSession, path: str) -> list[str]:
 
 
 class ChangeLog:
-    """Epoch-partitioned parts under one folder, with optional snapshots."""
+    """Epoch-partitioned parts under one folder, with optional merged segments."""
 
     def __init__(self, path: str):
         self.path = path.rstrip("/")
@@ -46,67 +45,63 @@ class ChangeLog:
     def part_path(self, part: str) -> str:
         return f"{self.path}/{part}"
 
-    def snapshot_root(self, part: str) -> str:
-        return f"{self.path}/{part}-snapshot"
+    def segment_root(self, part: str) -> str:
+        return f"{self.path}/{part}-segments"
 
     def write(self, df: DataFrame, part: str, epoch_id: int) -> None:
         """Write one batch's rows of ``part`` for ``epoch_id`` (idempotent)."""
         df.write.mode("overwrite").parquet(f"{self.part_path(part)}/epoch={int(epoch_id)}")
 
-    def latest_snapshot(self, spark: SparkSession, part: str,
-                        before_epoch: int | None = None) -> int | None:
-        """Epoch of the newest complete snapshot (below ``before_epoch`` if given)."""
-        root = self.snapshot_root(part)
-        epochs = []
-        for name in _list_dirs(spark, root):
-            if name.startswith("upto=") and exists(spark, f"{root}/{name}/_SUCCESS"):
-                e = int(name[len("upto="):])
-                if before_epoch is None or e < before_epoch:
-                    epochs.append(e)
-        return max(epochs) if epochs else None
+    def segments(self, spark: SparkSession, part: str, before_epoch: int | None = None) -> list[int]:
+        """Last epochs of the complete segments (below ``before_epoch`` if given), ascending."""
+        root = self.segment_root(part)
+        ends = [int(name[len("upto="):]) for name in _list_dirs(spark, root)
+                if name.startswith("upto=") and exists(spark, f"{root}/{name}/_SUCCESS")]
+        return sorted(e for e in ends if before_epoch is None or e < before_epoch)
+
+    def _epochs(self, spark: SparkSession, part: str, schema: str, after: int | None,
+                before: int | None) -> DataFrame:
+        path = self.part_path(part)
+        if not exists(spark, path):
+            return spark.createDataFrame([], f"{schema}, epoch INT")
+        df = spark.read.schema(f"{schema}, epoch INT").option("basePath", path).parquet(path)
+        if after is not None:
+            df = df.where(F.col("epoch") > F.lit(after))
+        if before is not None:
+            df = df.where(F.col("epoch") < F.lit(int(before)))
+        return df
 
     def read(self, spark: SparkSession, part: str, schema: str,
-             before_epoch: int | None = None, snapshot_before: int | None = None) -> DataFrame:
+             before_epoch: int | None = None, segments_before: int | None = None) -> DataFrame:
         """Rows of ``part`` with their ``epoch``; only epochs < ``before_epoch`` if given.
 
-        Rows of the newest usable snapshot carry the snapshot's epoch; with
-        ``snapshot_before`` only snapshots of earlier epochs are used.
+        Rows of a segment carry its last epoch; with ``segments_before`` only
+        segments that end before that epoch are used.
         """
-        limit = snapshot_before if snapshot_before is not None else before_epoch
-        snap = self.latest_snapshot(spark, part, limit)
-        pieces = []
-        if snap is not None:
-            pieces.append(spark.read.schema(schema).parquet(f"{self.snapshot_root(part)}/upto={snap}")
-                          .withColumn("epoch", F.lit(snap).cast("int")))
-        path = self.part_path(part)
-        if exists(spark, path):
-            df = spark.read.schema(f"{schema}, epoch INT").option("basePath", path).parquet(path)
-            if snap is not None:
-                df = df.where(F.col("epoch") > F.lit(snap))
-            if before_epoch is not None:
-                df = df.where(F.col("epoch") < F.lit(int(before_epoch)))
-            pieces.append(df)
-        if not pieces:
-            return spark.createDataFrame([], f"{schema}, epoch INT")
-        out = pieces[0]
-        for p in pieces[1:]:
-            out = out.unionByName(p)
-        return out
+        ends = self.segments(spark, part, segments_before if segments_before is not None else before_epoch)
+        recent = self._epochs(spark, part, schema, ends[-1] if ends else None, before_epoch)
+        if not ends:
+            return recent
+        root = self.segment_root(part)
+        merged = (spark.read.schema(f"{schema}, upto INT").option("basePath", root)
+                  .parquet(*[f"{root}/upto={e}" for e in ends]).withColumnRenamed("upto", "epoch"))
+        return merged.unionByName(recent)
 
     def compact(self, spark: SparkSession, part: str, schema: str, epoch_id: int,
                 merge: Callable[[DataFrame], DataFrame]) -> None:
-        """Write the merged rows of epochs <= ``epoch_id`` as a snapshot.
+        """Write the merged rows of the epochs after the last segment as a new one.
 
-        ``merge`` turns log rows (with ``epoch``) into the table's rows in the
-        part's own schema, for example the newest row per key or a per-key sum.
+        ``merge`` turns log rows (with ``epoch``) into fewer rows in the part's
+        own schema, for example the newest row per key or a per-key sum.
+        Readers merge the segments once more.
         """
-        # Built from older snapshots only, so a replayed compaction never
-        # reads the folder it is about to overwrite.
-        rows = self.read(spark, part, schema, before_epoch=int(epoch_id) + 1,
-                         snapshot_before=int(epoch_id))
+        # Only segments of earlier epochs count, so a replayed compaction
+        # covers the same epochs as its first attempt.
+        ends = self.segments(spark, part, int(epoch_id))
+        rows = self._epochs(spark, part, schema, ends[-1] if ends else None, int(epoch_id) + 1)
         columns = spark.createDataFrame([], schema).columns
         (merge(rows).select(*columns).write.mode("overwrite")
-         .parquet(f"{self.snapshot_root(part)}/upto={int(epoch_id)}"))
+         .parquet(f"{self.segment_root(part)}/upto={int(epoch_id)}"))
 
     def maybe_compact(self, spark: SparkSession, part: str, schema: str, epoch_id: int,
                       merge: Callable[[DataFrame], DataFrame],

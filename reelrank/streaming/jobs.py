@@ -46,7 +46,7 @@ from reelrank.operators import ingest
 from reelrank.operators.joins import bounded_broadcast, restrict_to_keys
 from reelrank.operators.stats import SPAN_END, SPAN_START
 from reelrank.plans import common
-from reelrank.session import checkpoint_dir
+from reelrank.session import checkpoint_dir, work_path
 from reelrank.sources import tables
 from reelrank.streaming.changelog import DEFAULT_COMPACT_EVERY, ChangeLog
 from reelrank.streaming.sources import read_stream
@@ -54,6 +54,8 @@ from reelrank.streaming.sources import read_stream
 UPLOAD_ROW_SCHEMA = ("file_name STRING, line_no INT, user_id BIGINT, item_id BIGINT, "
                      "rating DOUBLE, ts BIGINT, uploaded_at TIMESTAMP")
 REJECTED_SCHEMA = "file_name STRING, first_invalid_line INT"
+# Ratings per stored part of the history that recommendations look up by user.
+ROWS_PER_HISTORY_PART = 5_000_000
 LISTS_SCHEMA = ("user_id BIGINT, recs ARRAY<STRUCT<position: INT, item_id: BIGINT, "
                 "title: STRING, prediction: DOUBLE>>")
 
@@ -277,8 +279,7 @@ def daily_rating_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # -- uploaded rating files -------------------------------------------------------
 
-def _ingest_batch(spark: SparkSession, log: ChangeLog, lines: DataFrame, epoch_id: int,
-                  compact_every: int = DEFAULT_COMPACT_EVERY) -> DataFrame:
+def _ingest_batch(spark: SparkSession, log: ChangeLog, lines: DataFrame, epoch_id: int) -> DataFrame:
     """Validate one batch of upload lines; log rows and rejections; return parsed rows."""
     parsed = ingest.parse_upload_lines(lines).persist()
     newly_rejected = (parsed.where(~F.col("is_valid")).groupBy("file_name")
@@ -287,13 +288,22 @@ def _ingest_batch(spark: SparkSession, log: ChangeLog, lines: DataFrame, epoch_i
     rejected = log.read(spark, "rejected", REJECTED_SCHEMA, before_epoch=epoch_id + 1)
     good = parsed.join(rejected.select("file_name").distinct(), "file_name", "left_anti")
     log.write(good.select(*[c.split()[0] for c in UPLOAD_ROW_SCHEMA.split(", ")]), "rows", epoch_id)
+    return parsed
+
+
+def _compact_uploads(spark: SparkSession, log: ChangeLog, epoch_id: int, compact_every: int) -> None:
+    """Merge the log of upload rows and rejections.
+
+    This drops the rows of rejected files, so it comes last in a batch: until
+    then those rows tell whose recommendations the file had fed.
+    """
+    rejected = log.read(spark, "rejected", REJECTED_SCHEMA, before_epoch=epoch_id + 1, segments_before=epoch_id)
     log.maybe_compact(spark, "rows", UPLOAD_ROW_SCHEMA, epoch_id,
                       lambda rows: rows.join(rejected.select("file_name").distinct(), "file_name", "left_anti")
                       .dropDuplicates(["file_name", "line_no"]), compact_every)
     log.maybe_compact(spark, "rejected", REJECTED_SCHEMA, epoch_id,
                       lambda rows: rows.groupBy("file_name").agg(
                           F.min("first_invalid_line").alias("first_invalid_line")), compact_every)
-    return parsed
 
 
 def start_rating_files_ingest(spark: SparkSession, data_dir: str, out: str, checkpoint: str,
@@ -304,7 +314,8 @@ def start_rating_files_ingest(spark: SparkSession, data_dir: str, out: str, chec
     log = ChangeLog(out)
 
     def write(batch: DataFrame, epoch_id: int) -> None:
-        _ingest_batch(spark, log, batch, epoch_id, compact_every).unpersist()
+        _ingest_batch(spark, log, batch, epoch_id).unpersist()
+        _compact_uploads(spark, log, epoch_id, compact_every)
 
     return _start(lines.writeStream.foreachBatch(write), checkpoint, available_now)
 
@@ -333,16 +344,39 @@ def rating_files_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # -- new-user recommendations ------------------------------------------------------
 
+def _user_part(n_parts: int):
+    return F.pmod(F.xxhash64("user_id"), F.lit(n_parts)).cast("int")
+
+
+def store_rated_pairs(spark: SparkSession, data_dir: str, n_parts: int) -> DataFrame:
+    """The catalog movies each user rated in the history, stored in ``n_parts`` parts by user.
+
+    Columns: user_id, item_id, part.  A reader that filters ``part`` opens only
+    the folders of its users.
+    """
+    in_catalog = tables.ratings(spark, data_dir, ("user_id", "item_id")).join(
+        bounded_broadcast(common.catalog_ids(spark, data_dir), bound=common.catalog_bound(spark, data_dir)),
+        "item_id", "left_semi")
+    path = work_path(spark, "rated-pairs")
+    (in_catalog.select("user_id", "item_id").distinct().withColumn("part", _user_part(n_parts))
+     .repartition(n_parts, "part").write.partitionBy("part").parquet(path))
+    return spark.read.schema("user_id BIGINT, item_id BIGINT, part INT").parquet(path)
+
+
 def start_new_user_recommendations(spark: SparkSession, data_dir: str, out: str, checkpoint: str,
                                    model=None, k: int = 10, min_score: float = 3.5,
                                    available_now: bool = True,
                                    max_files_per_trigger: int | None = None,
-                                   compact_every: int = DEFAULT_COMPACT_EVERY):
+                                   compact_every: int = DEFAULT_COMPACT_EVERY,
+                                   history_parts: int | None = None):
     """Refresh the top-k lists of uploading users as their upload lines arrive.
 
     ``model`` is a ``FactorModel`` (default: the data folder's factor
     tables).  Its catalog side is collected and broadcast once, when the
-    query starts; each batch then scores only the users it touched.
+    query starts; each batch then scores only the users it touched.  The rated
+    pairs of the history are stored once in ``history_parts`` parts by user
+    (default: one per ``ROWS_PER_HISTORY_PART`` ratings), of which a batch
+    reads those of its users.
     """
     from reelrank.plans.saved_model import model_from_tables
     model = model or model_from_tables(spark, data_dir)
@@ -352,14 +386,17 @@ def start_new_user_recommendations(spark: SparkSession, data_dir: str, out: str,
     items = bounded_broadcast(model.item_factors.select("item_id", "features"))
     prepared = cs.PreparedCatalog(catalog_ids.join(items, "item_id", "left"), bound=cat_bound)
     titles = bounded_broadcast(catalog, bound=cat_bound)
-    ratings = tables.ratings(spark, data_dir).select("user_id", "item_id")
+    n_parts = history_parts or 1 + tables.row_count(spark, data_dir, "ratings") // ROWS_PER_HISTORY_PART
+    rated_pairs = store_rated_pairs(spark, data_dir, n_parts)
     lines = read_stream(spark, data_dir, "rating_files", max_files_per_trigger)
     log = ChangeLog(out)
 
     def write(batch: DataFrame, epoch_id: int) -> None:
-        parsed = _ingest_batch(spark, log, batch, epoch_id, compact_every)
-        rejected_all = log.read(spark, "rejected", REJECTED_SCHEMA, before_epoch=epoch_id + 1)
-        logged = log.read(spark, "rows", UPLOAD_ROW_SCHEMA, before_epoch=epoch_id + 1)
+        parsed = _ingest_batch(spark, log, batch, epoch_id)
+        # A replayed batch must not see the segments its first attempt wrote.
+        upto = {"before_epoch": epoch_id + 1, "segments_before": epoch_id}
+        rejected_all = log.read(spark, "rejected", REJECTED_SCHEMA, **upto)
+        logged = log.read(spark, "rows", UPLOAD_ROW_SCHEMA, **upto)
         # Users of this batch, plus users whose earlier rows belong to a file
         # that this batch rejected.
         rejected_here = rejected_all.where(F.col("epoch") == epoch_id).select("file_name")
@@ -369,7 +406,9 @@ def start_new_user_recommendations(spark: SparkSession, data_dir: str, out: str,
         accepted = logged.join(rejected_all.select("file_name").distinct(), "file_name", "left_anti")
         cohort = accepted.select("user_id").distinct()
         users = touched.join(cohort, "user_id", "left_semi").persist()
-        history = restrict_to_keys(ratings, users, "user_id")
+        parts = [r.part for r in users.select(_user_part(n_parts).alias("part")).distinct().collect()]
+        history = restrict_to_keys(rated_pairs.where(F.col("part").isin(parts)), users, "user_id")
+        history = history.select("user_id", "item_id")
         uploads = accepted.join(users, "user_id", "left_semi").select("user_id", "item_id")
         rated = cs.rated_catalog_lists(history.unionByName(uploads), catalog_ids, cat_bound)
         feats = restrict_to_keys(model.user_factors.select("user_id", "features"), users, "user_id")
@@ -385,6 +424,7 @@ def start_new_user_recommendations(spark: SparkSession, data_dir: str, out: str,
             .alias("recs")), "lists", epoch_id)
         log.maybe_compact(spark, "lists", LISTS_SCHEMA, epoch_id,
                           lambda rows: ChangeLog.newest(rows, ["user_id"]), compact_every)
+        _compact_uploads(spark, log, epoch_id, compact_every)
         users.unpersist()
         parsed.unpersist()
 

@@ -10,6 +10,7 @@ ones it invalidates.
 
 from __future__ import annotations
 
+import datetime as dt
 import inspect
 import os
 import tempfile
@@ -99,11 +100,11 @@ def test_streams_survive_restart(spark, staged):
         q.awaitTermination()
         assert_same_rows(table(spark, out).collect(), first)
         if "compact_every" in options(start):
-            snapshots = [d for d in os.listdir(out) if d.endswith("-snapshot")]
-            assert snapshots, name
+            segments = [d for d in os.listdir(out) if d.endswith("-segments")]
+            assert segments, name
 
 
-def test_replayed_compaction_rewrites_its_snapshot(spark):
+def test_replayed_compaction_rewrites_its_segment(spark):
     from reelrank.streaming.changelog import ChangeLog
     log = ChangeLog(tempfile.mkdtemp(prefix="reelrank-log-"))
     schema = "k BIGINT, n BIGINT"
@@ -116,3 +117,43 @@ def test_replayed_compaction_rewrites_its_snapshot(spark):
     log.maybe_compact(spark, "counts", schema, 3, total, every=2)
     got = {r.k: r.n for r in total(log.read(spark, "counts", schema)).collect()}
     assert got == {1: 4, 2: 0 + 1 + 2 + 3}
+    # Each segment holds its own epochs only.
+    later = spark.read.parquet(f"{log.segment_root('counts')}/upto=3")
+    assert {r.k: r.n for r in later.collect()} == {1: 2, 2: 2 + 3}
+
+
+def test_bad_line_on_a_compacting_batch_clears_the_list(spark):
+    """A file turns bad, by a line without a readable user, on a batch that also compacts."""
+    base = tempfile.mkdtemp(prefix="reelrank-clear-")
+    data_dir = f"{base}/data"
+
+    def save(name, rows, schema, mode="errorifexists"):
+        spark.createDataFrame(rows, schema).coalesce(1).write.mode(mode).parquet(f"{data_dir}/{name}.parquet")
+
+    # Made-up tables: two users known to the model, one uploaded file each.
+    save("movies", [(i, i, f"Film {i}", "Drama") for i in range(1, 6)], tables.MOVIES_SCHEMA)
+    save("ratings", [(7, 1, 4.0, 1), (8, 2, 4.0, 1)], tables.RATINGS_SCHEMA)
+    save("user_factors", [(7, [2.0]), (8, [2.0])], tables.USER_FACTORS_SCHEMA)
+    save("item_factors", [(i, [2.0]) for i in range(1, 6)], tables.ITEM_FACTORS_SCHEMA)
+    when = dt.datetime(2020, 1, 1)
+    header = "userId,movieId,rating,timestamp"
+    save("rating_files", [("a", 1, header, when), ("a", 2, "7,3,4.0,5", when),
+                          ("b", 1, header, when), ("b", 2, "8,3,4.0,5", when)], tables.RATING_FILES_SCHEMA)
+
+    def run():
+        q = jobs.start_new_user_recommendations(spark, data_dir, f"{base}/out", f"{base}/checkpoint",
+                                                compact_every=2, history_parts=4)
+        q.awaitTermination()
+        assert q.exception() is None
+        return {(r.user_id, r.item_id) for r in jobs.recommendations_table(spark, f"{base}/out").collect()}
+
+    assert run() == {(7, 2), (7, 4), (7, 5), (8, 1), (8, 4), (8, 5)}
+    save("rating_files", [("a", 3, "x,2,3.0,5", when)], tables.RATING_FILES_SCHEMA, "append")
+    assert run() == {(8, 1), (8, 4), (8, 5)}
+
+
+def test_rated_pairs_are_read_by_user_part(spark, small_dir):
+    pairs = jobs.store_rated_pairs(spark, small_dir, 8)
+    one = pairs.where(F.col("part").isin([3]))
+    assert all("/part=3/" in f for f in one.select(F.input_file_name().alias("f")).distinct().toPandas()["f"])
+    assert 0 < one.count() < pairs.count()
