@@ -97,7 +97,7 @@ def _catalog_arrays(catalog_factors: DataFrame):
     return ids[order], mat[order], has[order]
 
 
-def _block_scorer(mode: str, bc, min_score: float, k: int):
+def _block_scorer(mode: str, bc, min_score: float, k: int, digits: int | None):
     """The per-partition function for ``mapInPandas``."""
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -107,14 +107,14 @@ def _block_scorer(mode: str, bc, min_score: float, k: int):
         for pdf in batches:
             for start in range(0, len(pdf), chunk):
                 part = pdf.iloc[start:start + chunk]
-                out = _score_chunk(part, ids, mat, has_item, mode, min_score, k)
+                out = _score_chunk(part, ids, mat, has_item, mode, min_score, k, digits)
                 if out is not None and len(out):
                     yield out
 
     return run
 
 
-def _score_chunk(part: pd.DataFrame, ids, mat, has_item, mode, min_score, k):
+def _score_chunk(part: pd.DataFrame, ids, mat, has_item, mode, min_score, k, digits):
     n_users, n_items = len(part), len(ids)
     users = part["user_id"].to_numpy(dtype=np.int64)
     rank = mat.shape[1]
@@ -142,6 +142,8 @@ def _score_chunk(part: pd.DataFrame, ids, mat, has_item, mode, min_score, k):
         umat[r] = np.asarray(feats[r], dtype=np.float64)
     scorable = cand & has_item[None, :] & has_user[:, None]
     scores = umat @ mat.T if rank else np.zeros((n_users, n_items))
+    if digits is not None:
+        scores = np.round(scores, digits) + 0.0
     confident = scorable & (scores > min_score)
 
     if mode == "counts":
@@ -204,7 +206,7 @@ def score_against_catalog(users: DataFrame, catalog_factors: DataFrame | None, m
                           min_score: float = 3.5, k: int = 10,
                           max_block_items: int = DEFAULT_MAX_BLOCK_ITEMS,
                           prepared: PreparedCatalog | None = None,
-                          catalog_bound: int | None = None) -> DataFrame:
+                          catalog_bound: int | None = None, digits: int | None = None) -> DataFrame:
     """Score each user against every catalog movie it has not rated.
 
     ``users``: ``user_id``, ``features`` (null for a user without factors)
@@ -217,7 +219,7 @@ def score_against_catalog(users: DataFrame, catalog_factors: DataFrame | None, m
     movies scoring strictly above ``min_score``; ``top`` -- the ``k`` best of
     those, by score descending then smaller item id, with ``position``;
     ``counts`` -- per-user catalog size, rated, candidate, scorable and
-    confident counts.
+    confident counts.  With ``digits`` scores are rounded before they are cut and ordered.
     """
     if mode not in MODES:
         raise ValueError(f"mode must be one of {MODES}")
@@ -227,7 +229,7 @@ def score_against_catalog(users: DataFrame, catalog_factors: DataFrame | None, m
         F.col("features").cast("array<double>").alias("features"),
         F.coalesce(F.col("rated").cast("array<bigint>"),
                    F.array().cast("array<bigint>")).alias("rated"))
-    parts = [prepared_users.mapInPandas(_block_scorer(mode, bc, float(min_score), int(k)),
+    parts = [prepared_users.mapInPandas(_block_scorer(mode, bc, float(min_score), int(k), digits),
                                         OUTPUT_SCHEMAS[mode])
              for bc in catalog.blocks]
     if len(parts) == 1:

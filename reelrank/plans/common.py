@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from reelrank.operators import catalog as cat
 from reelrank.operators import history as hist
 from reelrank.operators import ingest
+from reelrank.operators.joins import bounded_broadcast
 from reelrank.sources import tables
 
 
@@ -38,6 +39,14 @@ def catalog_bound(spark: SparkSession, data_dir: str) -> int:
     return tables.row_count(spark, data_dir, "movies")
 
 
+def with_titles(spark: SparkSession, data_dir: str, ranked: DataFrame) -> DataFrame:
+    """Attach titles to ranked rows; the columns are those of a recommendation."""
+    titles = bounded_broadcast(catalog(spark, data_dir).select("item_id", "title"),
+                               bound=catalog_bound(spark, data_dir))
+    return (ranked.join(titles, "item_id", "inner")
+            .select("user_id", "position", "item_id", "title", "prediction"))
+
+
 def uploads_bound(spark: SparkSession, data_dir: str) -> int:
     """Upper bound on uploaders and upload rows: the line count of the uploads."""
     return tables.row_count(spark, data_dir, "rating_files")

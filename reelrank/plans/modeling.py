@@ -20,6 +20,8 @@ from reelrank.operators import training as training_ops
 from reelrank.operators import history as hist
 from reelrank.operators import ingest
 from reelrank.operators.joins import bounded_broadcast, restrict_to_keys
+from reelrank.operators.scoring import predict
+from reelrank.operators.stats import SPAN_END, SPAN_START
 from reelrank.operators.training import (
     FINAL_MAX_ITER, FINAL_REG, SEARCH_MAX_ITER, SEARCH_RANKS, SEARCH_REG, FitSettings,
     build_model, fit_factors, rank_sweep, split_holdout)
@@ -120,6 +122,31 @@ def train_and_save_model(spark: SparkSession, data_dir: str, path: str | None =
     return _fit_and_save(rows, path or work_path(spark, "model"), rank)
 
 
+def backtest_by_year(spark: SparkSession, data_dir: str, rank: int = SAVED_RANK) -> DataFrame:
+    """Train on all earlier years and test on the next, for each UTC year with liked ratings.
+
+    Columns: year, n_train, n_test, n_scored (user and movie both seen in
+    training), rmse, and mean_rmse, the error of predicting the training mean
+    for the same rows.  The years are few; each costs one fit.
+    """
+    year = F.year(F.expr("date_from_unix_date(CAST(floor(ts / 86400) AS INT))"))
+    rows = common.liked(spark, data_dir).where(F.col("ts").between(SPAN_START, SPAN_END)).withColumn("year", year)
+    years = sorted(r.year for r in rows.select("year").distinct().collect())
+    found = []
+    for tested in years[1:]:
+        train = rows.where(F.col("year") < tested)
+        n_train, mean = train.agg(F.count(F.lit(1)), F.avg("rating")).first()
+        model = fit_factors(train, rank, FitSettings(max_iter=FINAL_MAX_ITER, reg=FINAL_REG))
+        test = rows.where(F.col("year") == tested).select("user_id", "item_id", "rating")
+        scored = predict(test, model.user_factors, model.item_factors)
+        n_scored, rmse, mean_rmse = scored.agg(
+            F.count(F.lit(1)), F.sqrt(F.avg(F.pow(F.col("rating") - F.col("prediction"), 2))),
+            F.sqrt(F.avg(F.pow(F.col("rating") - F.lit(mean), 2)))).first()
+        found.append((tested, n_train, test.count(), n_scored, rmse, mean_rmse))
+    return spark.createDataFrame(
+        found, "year INT, n_train BIGINT, n_test BIGINT, n_scored BIGINT, rmse DOUBLE, mean_rmse DOUBLE")
+
+
 def retrain_after_removals(spark: SparkSession, data_dir: str, path: str | None = None,
                            rank: int = SAVED_RANK) -> DataFrame:
     """Apply removal requests, refit on the liked rest, save, return the factors."""

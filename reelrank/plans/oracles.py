@@ -11,9 +11,9 @@ from __future__ import annotations
 
 import inspect
 
-from reelrank.plans import catalog, history, modeling, reports, saved_model
+from reelrank.plans import catalog, history, model_lists, modeling, reports, saved_model
 
-_MODULES = (history, catalog, reports, saved_model, modeling)
+_MODULES = (history, catalog, reports, saved_model, model_lists, modeling)
 
 
 def oracle_queries() -> dict[str, str]:

@@ -279,13 +279,6 @@ def confident_candidate_scores(spark: SparkSession, data_dir: str, min_score: fl
                                     catalog_bound=common.catalog_bound(spark, data_dir))
 
 
-def _with_titles(spark: SparkSession, data_dir: str, ranked: DataFrame) -> DataFrame:
-    titles = bounded_broadcast(common.catalog(spark, data_dir).select("item_id", "title"),
-                               bound=common.catalog_bound(spark, data_dir))
-    return (ranked.join(titles, "item_id", "inner")
-            .select("user_id", "position", "item_id", "title", "prediction"))
-
-
 def recommend_with_saved_model(spark: SparkSession, data_dir: str, k: int = 10,
                                min_score: float = 3.5) -> DataFrame:
     """Top-k unrated catalog movies per uploading user, above the cut, with titles."""
@@ -293,7 +286,7 @@ def recommend_with_saved_model(spark: SparkSession, data_dir: str, k: int = 10,
     top = cs.score_against_catalog(_cohort_users(spark, data_dir, m),
                                    _catalog_factors(spark, data_dir, m), "top", min_score, k,
                                    catalog_bound=common.catalog_bound(spark, data_dir))
-    return _with_titles(spark, data_dir, top)
+    return common.with_titles(spark, data_dir, top)
 
 
 def recommend_with_saved_model_job(spark: SparkSession, data_dir: str, out_csv: str,

@@ -348,17 +348,15 @@ def _user_part(n_parts: int):
     return F.pmod(F.xxhash64("user_id"), F.lit(n_parts)).cast("int")
 
 
-def store_rated_pairs(spark: SparkSession, data_dir: str, n_parts: int) -> DataFrame:
+def store_rated_pairs(ratings: DataFrame, catalog_ids: DataFrame, n_parts: int) -> DataFrame:
     """The catalog movies each user rated in the history, stored in ``n_parts`` parts by user.
 
     Columns: user_id, item_id, part.  A reader that filters ``part`` opens only
     the folders of its users.
     """
-    in_catalog = tables.ratings(spark, data_dir, ("user_id", "item_id")).join(
-        bounded_broadcast(common.catalog_ids(spark, data_dir), bound=common.catalog_bound(spark, data_dir)),
-        "item_id", "left_semi")
+    spark = ratings.sparkSession
     path = work_path(spark, "rated-pairs")
-    (in_catalog.select("user_id", "item_id").distinct().withColumn("part", _user_part(n_parts))
+    (ratings.join(catalog_ids, "item_id", "left_semi").select("user_id", "item_id").distinct().withColumn("part", _user_part(n_parts))
      .repartition(n_parts, "part").write.partitionBy("part").parquet(path))
     return spark.read.schema("user_id BIGINT, item_id BIGINT, part INT").parquet(path)
 
@@ -387,7 +385,8 @@ def start_new_user_recommendations(spark: SparkSession, data_dir: str, out: str,
     prepared = cs.PreparedCatalog(catalog_ids.join(items, "item_id", "left"), bound=cat_bound)
     titles = bounded_broadcast(catalog, bound=cat_bound)
     n_parts = history_parts or 1 + tables.row_count(spark, data_dir, "ratings") // ROWS_PER_HISTORY_PART
-    rated_pairs = store_rated_pairs(spark, data_dir, n_parts)
+    rated_pairs = store_rated_pairs(tables.ratings(spark, data_dir, ("user_id", "item_id")),
+                                    bounded_broadcast(catalog_ids, bound=cat_bound), n_parts)
     lines = read_stream(spark, data_dir, "rating_files", max_files_per_trigger)
     log = ChangeLog(out)
 

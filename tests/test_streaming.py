@@ -153,7 +153,7 @@ def test_bad_line_on_a_compacting_batch_clears_the_list(spark):
 
 
 def test_rated_pairs_are_read_by_user_part(spark, small_dir):
-    pairs = jobs.store_rated_pairs(spark, small_dir, 8)
+    pairs = jobs.store_rated_pairs(tables.ratings(spark, small_dir), tables.movies(spark, small_dir).select("item_id"), 8)
     one = pairs.where(F.col("part").isin([3]))
     assert all("/part=3/" in f for f in one.select(F.input_file_name().alias("f")).distinct().toPandas()["f"])
     assert 0 < one.count() < pairs.count()
