@@ -89,6 +89,17 @@ def item_tags(tags_raw: DataFrame) -> DataFrame:
     )
 
 
+def item_tag_pages(tags_raw: DataFrame, lines_per_page: int = 1_000_000) -> DataFrame:
+    """``item_id, page, tags``: each movie's tags in file order, in pages of a fixed range of line numbers.
+
+    The pages of a movie in order make up its whole list; none outgrows one task.
+    """
+    page = F.floor(F.col("pos") / lines_per_page).alias("page")
+    ordered = F.array_sort(F.collect_list(F.struct("pos", "tag")))
+    return valid_tag_rows(tags_raw).groupBy("item_id", page).agg(
+        F.transform(ordered, lambda x: x["tag"]).alias("tags"))
+
+
 def valid_link_rows(links_raw: DataFrame) -> DataFrame:
     """Link lines whose item and IMDb ids are digit strings (spaces trimmed)."""
     parsed = links_raw.select(

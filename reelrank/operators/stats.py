@@ -60,6 +60,17 @@ def ratings_by_item(liked: DataFrame) -> DataFrame:
             .agg(F.array_sort(F.collect_list(F.struct("user_id", "rating", "ts"))).alias("ratings")))
 
 
+def rating_pages_by_item(liked: DataFrame, users_per_page: int = 65_536) -> DataFrame:
+    """``item_id, page, ratings``: each movie's liked records in pages, sorted like ``ratings_by_item``.
+
+    A page holds a fixed range of user ids, so a movie that everybody rated is
+    spread over many rows and tasks; its pages in order make up the whole list.
+    """
+    page = F.floor(F.col("user_id") / users_per_page).alias("page")
+    return (liked.groupBy("item_id", page)
+            .agg(F.array_sort(F.collect_list(F.struct("user_id", "rating", "ts"))).alias("ratings")))
+
+
 def stage_counts(counts: Mapping[str, DataFrame]) -> DataFrame:
     """``stage, n`` rows from one-row DataFrames holding a column ``n``."""
     frames = [df.select(F.lit(name).alias("stage"), F.col("n").cast("bigint").alias("n"))

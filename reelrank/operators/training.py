@@ -112,7 +112,7 @@ def evaluate(holdout: DataFrame, model: FactorModel, fail_when_empty: bool = Tru
     users = model.user_factors.select("user_id", F.col("features").alias("_user_vec"))
     scored = (holdout.select("user_id", "item_id", "rating")
               .join(users, "user_id", "left").join(items, "item_id", "left")
-              .select("rating", dot("_user_vec", "_item_vec").alias("prediction")))
+              .select("rating", dot("_user_vec", "_item_vec", model.rank).alias("prediction")))
     agg = scored.agg(
         F.count(F.lit(1)).alias("n_test"),
         F.count("prediction").alias("n_scored"),

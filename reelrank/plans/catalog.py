@@ -101,6 +101,12 @@ LEFT JOIN (SELECT item_id, count(*) AS n FROM ({VALID_TAGS_SQL}) v GROUP BY item
 """
 
 
+ITEM_TAG_PAGES_SQL = f"""
+SELECT item_id, CAST(floor(pos / 1000000) AS BIGINT) AS page, list(tag ORDER BY pos) AS tags
+FROM ({VALID_TAGS_SQL}) v GROUP BY ALL
+"""
+
+
 def load_movie_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row per movie: item_id, title, genres (last line wins)."""
     return common.catalog(spark, data_dir)
@@ -121,6 +127,11 @@ def load_item_tags(spark: SparkSession, data_dir: str) -> DataFrame:
     return cat.item_tags(tables.tags(spark, data_dir))
 
 
+def item_tag_pages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All tags per movie in file order, in pages of bounded size: item_id, page, tags."""
+    return cat.item_tag_pages(tables.tags(spark, data_dir))
+
+
 def load_item_tags_job(spark: SparkSession, data_dir: str, out: str) -> dict:
     """Write the per-movie tag table and return the count of skipped lines."""
     raw = tables.tags(spark, data_dir)

@@ -11,7 +11,7 @@ from reelrank.operators.joins import restrict_to_keys
 from reelrank.plans import common
 from reelrank.plans.common import ACCEPTED_UPLOADS_SQL, LIKED_SQL
 from reelrank.session import exists, work_path
-from reelrank.sources import sinks, tables
+from reelrank.sources import sinks, tables, versions
 
 # Reference SQL (DuckDB, tables as views) stating what each job returns.
 INGEST_RATING_FILES_SQL = f"""
@@ -124,16 +124,22 @@ def ingest_rating_files_job(spark: SparkSession, data_dir: str, ratings_out: str
     files = tables.rating_files(spark, data_dir)
     rows = ingest.accepted_uploads(files, with_upload_time=True).select(
         "user_id", "item_id", "rating", "ts", "file_name", F.to_date("uploaded_at").alias("upload_date"))
+    emptied = []
     if exists(spark, ratings_out):
         days = files.select(F.to_date("uploaded_at").alias("upload_date")).distinct()
-        others = (spark.read.schema(rows.schema).parquet(ratings_out).join(days, "upload_date", "left_semi")
-                  .join(files.select("file_name").distinct(), "file_name", "left_anti"))
+        before = spark.read.schema(rows.schema).parquet(ratings_out).join(days, "upload_date", "left_semi")
+        others = before.join(files.select("file_name").distinct(), "file_name", "left_anti")
         # Written first: the days below are overwritten while they would be read.
         merged = work_path(spark, "ingest")
         rows.unionByName(others).write.parquet(merged)
         rows = spark.read.schema(rows.schema).parquet(merged)
+        emptied = before.select("upload_date").distinct().join(
+            rows.select("upload_date").distinct(), "upload_date", "left_anti").collect()
     (rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy("upload_date").parquet(ratings_out))
+    # Days left without rows: Spark overwrites only the partitions that it has rows for.
+    for day in emptied:
+        rows.limit(0).drop("upload_date").write.mode("overwrite").parquet(f"{ratings_out}/upload_date={day.upload_date}")
     sinks.write_table(ingest.rejected_files(files), rejected_out)
     return {"ratings": ratings_out, "rejected": rejected_out}
 
@@ -193,15 +199,27 @@ def upsert_uploaded_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
     return hist.latest_per_pair(append_uploaded_ratings(spark, data_dir), with_counts=False)
 
 
+def append_uploaded_ratings_job(spark: SparkSession, data_dir: str, table: str) -> str:
+    """Write history and accepted uploads as the next version of ``table``; returns its folder."""
+    return versions.write_version(append_uploaded_ratings(spark, data_dir), table)
+
+
+def apply_rating_removals_job(spark: SparkSession, data_dir: str, table: str) -> str:
+    """Write the history without removed ratings as the next version of ``table``; returns its folder."""
+    return versions.write_version(apply_rating_removals(spark, data_dir), table)
+
+
 def upsert_uploaded_ratings_job(spark: SparkSession, data_dir: str, current_table: str) -> str:
-    """Merge accepted uploads into the current-rating table at ``current_table``, in place.
+    """Merge accepted uploads into the current-rating table and return its new version's folder.
 
-    The table is rewritten with the merged rows; merging the same uploads
-    again leaves it unchanged.
+    The first run starts the table from the rating history.  Merging the same
+    uploads again leaves the rows unchanged.
     """
-    current = spark.read.schema(tables.RATINGS_SCHEMA).parquet(current_table)
+    if versions.newest_version(spark, current_table) is None:
+        return versions.write_version(upsert_uploaded_ratings(spark, data_dir), current_table)
+    current = versions.read_newest(spark, current_table, tables.RATINGS_SCHEMA)
     merged = hist.merge_latest(current, ingest.upload_ratings(common.uploads(spark, data_dir)))
-    return sinks.replace_table(merged, current_table)
+    return versions.write_version(merged, current_table)
 
 
 def new_upload_users(spark: SparkSession, data_dir: str) -> DataFrame:

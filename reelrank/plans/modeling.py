@@ -172,16 +172,19 @@ def recommend_for_new_users(spark: SparkSession, data_dir: str, work_dir: str |
     return result["recommendations"]
 
 
-def _fit_key(spark: SparkSession, data_dir: str, ranks) -> str:
+def _fit_key(spark: SparkSession, data_dir: str, ranks, tuning_dir: str | None = None) -> str:
     """A name for a fit's settings and input; another name means another fit."""
     inputs = [tables.table_state(spark, data_dir, name) for name in ("ratings", "rating_files")]
+    if tuning_dir:
+        inputs.append(tables.table_state(spark, tuning_dir, "ratings"))
     settings = (tuple(ranks), SEARCH_MAX_ITER, SEARCH_REG, FINAL_MAX_ITER, FINAL_REG)
     return hashlib.sha256(repr((settings, inputs)).encode()).hexdigest()[:16]
 
 
 def run_recommendation(spark: SparkSession, data_dir: str, work_dir: str, out_csv: str | None = None,
                        k: int = 10, min_score: float = 3.5, ranks=SEARCH_RANKS,
-                       refit: bool = False, max_rmse: float | None = None) -> dict:
+                       refit: bool = False, max_rmse: float | None = None,
+                       tuning_dir: str | None = None) -> dict:
     """Tune, train, evaluate and recommend ten movies per uploading user.
 
     1. pick the rank on the liked history (ranks 8, 6, 4, 10; 10 iterations,
@@ -200,12 +203,13 @@ def run_recommendation(spark: SparkSession, data_dir: str, work_dir: str, out_cs
     ``max_rmse`` makes the run fail when even the best rank's search RMSE is
     not below it.  ``refit`` serves recommendations from a second fit of the
     chosen rank on all rows (training and holdout side); the reported RMSE
-    stays that of the training-side fit.
+    stays that of the training-side fit.  ``tuning_dir`` is a folder with a smaller
+    ``ratings`` table to pick the rank on, which saves a large run four full fits.
     """
-    base = f"{work_dir.rstrip('/')}/{_fit_key(spark, data_dir, ranks)}"
+    base = f"{work_dir.rstrip('/')}/{_fit_key(spark, data_dir, ranks, tuning_dir)}"
     search_path, model_path, metrics_path = f"{base}/rank_search", f"{base}/model", f"{base}/metrics"
     if not exists(spark, f"{search_path}/_SUCCESS"):
-        sweep = _search(common.liked(spark, data_dir), ranks,
+        sweep = _search(common.liked(spark, tuning_dir or data_dir), ranks,
                         progress_dir=f"{base}/rank_search_progress")
         sinks.write_table(sweep, search_path)
     sweep = spark.read.parquet(search_path)

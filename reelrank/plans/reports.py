@@ -106,6 +106,12 @@ SELECT DATE '1970-01-01' + CAST(floor(ts / 86400) AS INTEGER) AS day,
 FROM ratings WHERE ts BETWEEN 1356998400 AND 1609459199 GROUP BY 1
 """
 
+RATING_PAGES_BY_ITEM_SQL = f"""
+SELECT item_id, CAST(floor(user_id / 65536) AS BIGINT) AS page,
+       list({{'user_id': user_id, 'rating': rating, 'ts': ts}} ORDER BY user_id, rating, ts) AS ratings
+FROM ({LIKED_SQL}) l GROUP BY ALL
+"""
+
 
 def item_rating_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per movie: liked-rating mean (rounded half up to 0.1) and count."""
@@ -137,6 +143,11 @@ def ratings_by_item(spark: SparkSession, data_dir: str) -> DataFrame:
     return stats.ratings_by_item(common.liked(spark, data_dir))
 
 
+def rating_pages_by_item(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each movie's liked records in pages of bounded size: item_id, page, ratings."""
+    return stats.rating_pages_by_item(common.liked(spark, data_dir))
+
+
 def stage_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Row counts at each stage of the recommendation run, as ``stage, n``.
 

@@ -1,8 +1,9 @@
 """Jobs that use a saved factorization model: scoring, candidates, recommendations.
 
 The model is given as two factor tables (``user_factors``, ``item_factors``)
-in the data folder, or as a folder written by ``sources.model_store``.  The
-cohort is the set of users with accepted uploaded ratings.  A user has rated
+in the data folder, or with ``model_dir`` as a folder written by
+``sources.model_store``, such as one that a training job saved.  The cohort is
+the set of users with accepted uploaded ratings.  A user has rated
 a movie when any history row or accepted upload row has it, whatever the
 rating.
 """
@@ -154,11 +155,18 @@ FROM (SELECT u.rating, {DOT_SQL} AS prediction
 
 def model_from_tables(spark: SparkSession, data_dir: str) -> FactorModel:
     """The saved model held as the data folder's two factor tables."""
-    return FactorModel(tables.user_factors(spark, data_dir), tables.item_factors(spark, data_dir))
+    return FactorModel(tables.user_factors(spark, data_dir), tables.item_factors(spark, data_dir),
+                       tables.factor_rank(spark, data_dir))
 
 
-def _item_bound(spark: SparkSession, data_dir: str) -> int:
-    return tables.row_count(spark, data_dir, "item_factors")
+def open_model(spark: SparkSession, data_dir: str, model_dir: str | None) -> FactorModel:
+    """The model saved in ``model_dir``, or without one that of the data folder's tables."""
+    return model_store.load_model(spark, model_dir) if model_dir else model_from_tables(spark, data_dir)
+
+
+def _item_bound(spark: SparkSession, data_dir: str, model_dir: str | None) -> int | None:
+    """Rows of the model's item factors; None leaves the count to the join."""
+    return None if model_dir else tables.row_count(spark, data_dir, "item_factors")
 
 
 def _cohort(spark: SparkSession, data_dir: str):
@@ -176,9 +184,7 @@ def _catalog_factors(spark: SparkSession, data_dir: str, model: FactorModel | No
     ids = common.catalog_ids(spark, data_dir)
     if model is None:
         return ids.withColumn("features", F.lit(None).cast("array<float>"))
-    items = bounded_broadcast(model.item_factors.select("item_id", "features"),
-                              bound=_item_bound(spark, data_dir))
-    return ids.join(items, "item_id", "left")
+    return ids.join(bounded_broadcast(model.item_factors.select("item_id", "features")), "item_id", "left")
 
 
 def _cohort_users(spark: SparkSession, data_dir: str, model: FactorModel | None) -> DataFrame:
@@ -197,31 +203,33 @@ def _cohort_users(spark: SparkSession, data_dir: str, model: FactorModel | None)
     return users.join(rated, "user_id", "left")
 
 
-def score_rating_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
+def score_rating_pairs(spark: SparkSession, data_dir: str, model_dir: str | None = None) -> DataFrame:
     """Model score of every distinct (user, item) pair of the history that has one."""
     pairs = common.ratings(spark, data_dir, ("user_id", "item_id")).distinct()
-    m = model_from_tables(spark, data_dir)
-    return predict(pairs, m.user_factors, m.item_factors, item_bound=_item_bound(spark, data_dir))
+    m = open_model(spark, data_dir, model_dir)
+    return predict(pairs, m.user_factors, m.item_factors, rank=m.rank,
+                   item_bound=_item_bound(spark, data_dir, model_dir))
 
 
 def _holdout_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     return split_holdout(common.combined_split_rows(spark, data_dir)).where("NOT is_train")
 
 
-def holdout_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
+def holdout_predictions(spark: SparkSession, data_dir: str, model_dir: str | None = None) -> DataFrame:
     """Each scorable holdout row once: user_id, item_id, rating, prediction."""
-    m = model_from_tables(spark, data_dir)
+    m = open_model(spark, data_dir, model_dir)
     rows = _holdout_rows(spark, data_dir).select("user_id", "item_id", "rating")
-    return predict(rows, m.user_factors, m.item_factors, item_bound=_item_bound(spark, data_dir))
+    return predict(rows, m.user_factors, m.item_factors, rank=m.rank,
+                   item_bound=_item_bound(spark, data_dir, model_dir))
 
 
-def holdout_rmse_saved_model(spark: SparkSession, data_dir: str) -> DataFrame:
+def holdout_rmse_saved_model(spark: SparkSession, data_dir: str, model_dir: str | None = None) -> DataFrame:
     """RMSE of the saved model on the holdout side: rmse, n_scored, n_test."""
-    return evaluate(_holdout_rows(spark, data_dir), model_from_tables(spark, data_dir),
-                    item_bound=_item_bound(spark, data_dir))
+    return evaluate(_holdout_rows(spark, data_dir), open_model(spark, data_dir, model_dir),
+                    item_bound=_item_bound(spark, data_dir, model_dir))
 
 
-def holdout_rmse_by_activity(spark: SparkSession, data_dir: str) -> DataFrame:
+def holdout_rmse_by_activity(spark: SparkSession, data_dir: str, model_dir: str | None = None) -> DataFrame:
     """Saved-model holdout RMSE per bucket of user history size.
 
     A user's history size is its number of rows in the rating history (any
@@ -231,16 +239,16 @@ def holdout_rmse_by_activity(spark: SparkSession, data_dir: str) -> DataFrame:
     Shows whether light users, about whom the model knows little, lose
     accuracy.
     """
-    m = model_from_tables(spark, data_dir)
+    m = open_model(spark, data_dir, model_dir)
     holdout = _holdout_rows(spark, data_dir).select("user_id", "item_id", "rating")
     sizes = common.ratings(spark, data_dir, ("user_id",)).groupBy("user_id").agg(
         F.count(F.lit(1)).alias("history"))
     items = bounded_broadcast(m.item_factors.select("item_id", F.col("features").alias("_iv")),
-                              bound=_item_bound(spark, data_dir))
+                              bound=_item_bound(spark, data_dir, model_dir))
     scored = (holdout.join(m.user_factors.select("user_id", F.col("features").alias("_uv")), "user_id", "left")
               .join(sizes, "user_id", "left")
               .join(items, "item_id", "left")
-              .select("user_id", "rating", dot("_uv", "_iv").alias("prediction"),
+              .select("user_id", "rating", dot("_uv", "_iv", m.rank).alias("prediction"),
                       F.coalesce("history", F.lit(0)).alias("history")))
     # Largest power of two not above the size, from its binary digit count
     # (exact, unlike a floating-point log2).
@@ -271,18 +279,20 @@ def candidate_pairs_unrated(spark: SparkSession, data_dir: str) -> DataFrame:
                                     catalog_bound=common.catalog_bound(spark, data_dir))
 
 
-def confident_candidate_scores(spark: SparkSession, data_dir: str, min_score: float = 3.5) -> DataFrame:
+def confident_candidate_scores(spark: SparkSession, data_dir: str, min_score: float = 3.5,
+                               model_dir: str | None = None) -> DataFrame:
     """Unrated catalog candidates of uploading users scoring strictly above the cut."""
-    m = model_from_tables(spark, data_dir)
+    m = open_model(spark, data_dir, model_dir)
     return cs.score_against_catalog(_cohort_users(spark, data_dir, m),
                                     _catalog_factors(spark, data_dir, m), "scores", min_score,
                                     catalog_bound=common.catalog_bound(spark, data_dir))
 
 
 def recommend_with_saved_model(spark: SparkSession, data_dir: str, k: int = 10,
-                               min_score: float = 3.5) -> DataFrame:
+                               min_score: float = 3.5,
+                               model_dir: str | None = None) -> DataFrame:
     """Top-k unrated catalog movies per uploading user, above the cut, with titles."""
-    m = model_from_tables(spark, data_dir)
+    m = open_model(spark, data_dir, model_dir)
     top = cs.score_against_catalog(_cohort_users(spark, data_dir, m),
                                    _catalog_factors(spark, data_dir, m), "top", min_score, k,
                                    catalog_bound=common.catalog_bound(spark, data_dir))
@@ -290,18 +300,18 @@ def recommend_with_saved_model(spark: SparkSession, data_dir: str, k: int = 10,
 
 
 def recommend_with_saved_model_job(spark: SparkSession, data_dir: str, out_csv: str,
-                                   k: int = 10, min_score: float = 3.5) -> str:
+                                   k: int = 10, min_score: float = 3.5, model_dir: str | None = None) -> str:
     """Write the cohort's recommendations as CSV (header; title and score per line)."""
     return sinks.write_recommendations_csv(
-        recommend_with_saved_model(spark, data_dir, k, min_score), out_csv)
+        recommend_with_saved_model(spark, data_dir, k, min_score, model_dir), out_csv)
 
 
-def top_items(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
+def top_items(spark: SparkSession, data_dir: str, k: int = 10, model_dir: str | None = None) -> DataFrame:
     """The k best confident candidate scores over all uploading users.
 
     Order: prediction descending, then smaller item id, then smaller user id.
     """
-    m = model_from_tables(spark, data_dir)
+    m = open_model(spark, data_dir, model_dir)
     # The k best of all are among the k best of their users.
     best = cs.score_against_catalog(_cohort_users(spark, data_dir, m), _catalog_factors(spark, data_dir, m),
                                     "top", k=k, catalog_bound=common.catalog_bound(spark, data_dir))
@@ -317,9 +327,10 @@ def write_recommendations(spark: SparkSession, data_dir: str, path: str | None =
 
 
 def recommend_for_all_users(spark: SparkSession, data_dir: str, k: int = 10,
-                            min_score: float = 3.5) -> DataFrame:
+                            min_score: float = 3.5,
+                            model_dir: str | None = None) -> DataFrame:
     """Top-k unrated catalog movies above the cut for every user with factors."""
-    m = model_from_tables(spark, data_dir)
+    m = open_model(spark, data_dir, model_dir)
     rated = cs.rated_catalog_lists(common.ratings(spark, data_dir, ("user_id", "item_id")),
                                    common.catalog_ids(spark, data_dir),
                                    common.catalog_bound(spark, data_dir))
@@ -337,17 +348,18 @@ def recommend_for_all_users_job(spark: SparkSession, data_dir: str, out: str, k:
     return sinks.write_table(recommend_for_all_users(spark, data_dir, k), out)
 
 
-def candidate_counts_per_user(spark: SparkSession, data_dir: str, min_score: float = 3.5) -> DataFrame:
+def candidate_counts_per_user(spark: SparkSession, data_dir: str, min_score: float = 3.5,
+                              model_dir: str | None = None) -> DataFrame:
     """Per uploading user: catalog size, rated, candidates, scorable and confident counts."""
-    m = model_from_tables(spark, data_dir)
+    m = open_model(spark, data_dir, model_dir)
     return cs.score_against_catalog(_cohort_users(spark, data_dir, m),
                                     _catalog_factors(spark, data_dir, m), "counts", min_score,
                                     catalog_bound=common.catalog_bound(spark, data_dir))
 
 
-def model_factor_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
+def model_factor_coverage(spark: SparkSession, data_dir: str, model_dir: str | None = None) -> DataFrame:
     """How much of the catalog and of the rating users the model covers, as ``metric, n``."""
-    m = model_from_tables(spark, data_dir)
+    m = open_model(spark, data_dir, model_dir)
     cat_ids = common.catalog_ids(spark, data_dir).withColumn("_in_catalog", F.lit(True))
     item_ids = m.item_factors.select("item_id").withColumn("_has_factors", F.lit(True))
     items = cat_ids.join(item_ids, "item_id", "full")
@@ -376,9 +388,9 @@ def model_save_load_roundtrip(spark: SparkSession, data_dir: str, path: str | No
     return model_store.load_model(spark, target).factors()
 
 
-def evaluate_saved_model_on_uploads(spark: SparkSession, data_dir: str) -> DataFrame:
+def evaluate_saved_model_on_uploads(spark: SparkSession, data_dir: str, model_dir: str | None = None) -> DataFrame:
     """RMSE of the saved model on accepted, non-NaN uploaded ratings (null if none scored)."""
     rows = ingest.upload_ratings(common.uploads(spark, data_dir)).where(~F.isnan("rating"))
-    metrics = evaluate(rows, model_from_tables(spark, data_dir), fail_when_empty=False,
-                       item_bound=_item_bound(spark, data_dir))
+    metrics = evaluate(rows, open_model(spark, data_dir, model_dir), fail_when_empty=False,
+                       item_bound=_item_bound(spark, data_dir, model_dir))
     return metrics.select("rmse", "n_scored", F.col("n_test").alias("n_rows"))

@@ -20,7 +20,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from reelrank.functions.checks import require
@@ -38,11 +38,12 @@ def _file_order() -> F.Column:
 
 
 def read_delimited(spark: SparkSession, path: str, columns: Sequence[str],
-                   dialect: str = "csv") -> DataFrame:
+                   dialect: str = "csv", multi_line: bool = False) -> DataFrame:
     """Read header-led comma-separated files as string columns plus ``pos``.
 
     In the ``csv`` dialect missing trailing fields are null and extra fields
-    are ignored.  In the ``raw`` dialect the split fields are also returned as
+    are ignored; with ``multi_line`` quoted fields may hold line breaks, and each
+    file is read by one task.  In the ``raw`` dialect the split fields are also returned as
     the array column ``fields``.
     """
     if dialect not in DIALECTS:
@@ -51,6 +52,7 @@ def read_delimited(spark: SparkSession, path: str, columns: Sequence[str],
         schema = ", ".join(f"`{c}` STRING" for c in columns)
         df = (spark.read.schema(schema)
               .option("header", True).option("escape", '"').option("mode", "PERMISSIVE")
+              .option("multiLine", multi_line)
               .csv(path))
         return df.select(_file_order().alias("pos"), *columns)
     # raw: one string per line (no quoting, a separator that cannot occur).
@@ -85,7 +87,7 @@ def read_ratings_csv(spark: SparkSession, path: str, dialect: str = "csv") -> Da
 
 def read_movies_csv(spark: SparkSession, path: str, dialect: str = "csv") -> DataFrame:
     """Raw catalog lines ``pos, item_id, title, genres``; a bad id fails the job."""
-    raw = read_delimited(spark, path, ["item_id", "title", "genres"], dialect)
+    raw = read_delimited(spark, path, ["item_id", "title", "genres"], dialect, multi_line=True)
     item = parse_whole_number("item_id")
     return raw.select(
         "pos",
@@ -118,3 +120,15 @@ def read_links_csv(spark: SparkSession, path: str, dialect: str = "csv") -> Data
     raw = read_delimited(spark, path, ["item_id", "imdb_id", "tmdb_id"], dialect)
     return raw.select("pos", *[F.coalesce(F.col(c), F.lit("")).alias(c)
                                for c in ("item_id", "imdb_id", "tmdb_id")])
+
+
+def read_upload_lines(spark: SparkSession, path: str) -> DataFrame:
+    """Lines of a folder of uploaded rating files, as the ``rating_files`` table holds them.
+
+    Columns: file_name, line_no (from 1), line, uploaded_at (time of the file's last change).
+    """
+    lines = spark.read.option("lineSep", "\n").text(path).select(
+        F.col("_metadata.file_name").alias("file_name"), F.col("value").alias("line"),
+        F.col("_metadata.file_modification_time").alias("uploaded_at"), _file_order().alias("pos"))
+    in_file = Window.partitionBy("file_name").orderBy("pos")
+    return lines.select("file_name", F.row_number().over(in_file).alias("line_no"), "line", "uploaded_at")

@@ -104,6 +104,18 @@ def row_count(spark: SparkSession, data_dir: str, name: str) -> int:
     return _COUNTS[key]
 
 
+_RANKS: dict[tuple, int | None] = {}
+
+
+def factor_rank(spark: SparkSession, data_dir: str) -> int | None:
+    """Length of the saved factor vectors, read from one row; None without rows."""
+    key = table_state(spark, data_dir, "item_factors")
+    if key not in _RANKS:
+        row = item_factors(spark, data_dir).first()
+        _RANKS[key] = len(row["features"]) if row else None
+    return _RANKS[key]
+
+
 def ratings(spark: SparkSession, data_dir: str, columns=None) -> DataFrame:
     """Rating events: ``user_id, item_id, rating, ts`` (epoch seconds)."""
     return read_table(spark, data_dir, "ratings", columns=columns)

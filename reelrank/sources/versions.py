@@ -1,0 +1,48 @@
+"""Tables that jobs rewrite, kept as whole versions beside each other.
+
+A table is a folder of ``version-<number>`` folders.  A rewrite adds the next
+version; it counts from the moment Spark marks it complete, so a write stopped
+halfway leaves the table as it was, and a job may read the table that it
+rewrites.  Older versions stay until their owner removes them.
+"""
+
+from __future__ import annotations
+
+import re
+
+from pyspark.sql import DataFrame, SparkSession
+
+from reelrank.session import exists
+
+VERSION = re.compile(r"version-(\d+)")
+
+
+def _numbers(spark: SparkSession, table: str) -> list[int]:
+    """The version numbers in use, complete or not, newest first."""
+    if not exists(spark, table):
+        return []
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(table)
+    fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    names = (VERSION.fullmatch(entry.getPath().getName()) for entry in fs.listStatus(path))
+    return sorted((int(name[1]) for name in names if name), reverse=True)
+
+
+def newest_version(spark: SparkSession, table: str) -> str | None:
+    """Folder of the newest complete version, or None."""
+    folders = (f"{table}/version-{n}" for n in _numbers(spark, table))
+    return next((folder for folder in folders if exists(spark, f"{folder}/_SUCCESS")), None)
+
+
+def read_newest(spark: SparkSession, table: str, schema: str) -> DataFrame:
+    """The newest complete version of a table."""
+    folder = newest_version(spark, table)
+    if folder is None:
+        raise FileNotFoundError(f"no complete version of a table in {table}")
+    return spark.read.schema(schema).parquet(folder)
+
+
+def write_version(df: DataFrame, table: str) -> str:
+    """Write ``df`` as the table's next version and return its folder."""
+    folder = f"{table}/version-{max(_numbers(df.sparkSession, table), default=0) + 1}"
+    df.write.parquet(folder)
+    return folder

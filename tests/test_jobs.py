@@ -9,7 +9,7 @@ import pytest
 
 from reelrank.operators.training import blocks_for
 from reelrank.plans import catalog, history, modeling, reports, saved_model
-from reelrank.sources import model_store, sinks, tables
+from reelrank.sources import model_store, sinks, tables, versions
 
 from conftest import assert_same_rows
 
@@ -40,6 +40,17 @@ def test_ingest_keeps_other_files_of_the_same_day(spark):
     assert {(r.file_name, r.user_id) for r in spark.read.parquet(table).collect()} == {("a.csv", 1), ("b.csv", 3)}
 
 
+def test_a_file_that_turns_bad_loses_its_rows(spark):
+    table = fresh("ratings")
+    for rating in ("4.0", "x"):
+        folder = fresh("tables")
+        spark.sql(f"""SELECT 'a.csv' AS file_name, line_no, line, TIMESTAMP'2020-01-02 03:04:05' AS uploaded_at
+                      FROM VALUES (1, 'userId,movieId,rating,timestamp'), (2, '1,7,{rating},1400000000') AS t(line_no, line)
+                      """).write.parquet(f"{folder}/rating_files.parquet")
+        history.ingest_rating_files_job(spark, folder, table, fresh("rejected"))
+        assert spark.read.schema("user_id BIGINT").parquet(table).count() == (rating == "4.0")
+
+
 def test_a_replaced_table_is_checked_and_counted_again(spark):
     folder = fresh("tables")
     good = "SELECT 1L AS user_id, 2L AS item_id, 4.0D AS rating, 5L AS ts"
@@ -64,12 +75,32 @@ def test_fit_key_changes_with_settings(spark, small_dir):
 
 def test_upsert_in_place_is_idempotent(spark, odd_dir):
     table = fresh("current")
-    history.latest_rating_per_pair(spark, odd_dir).drop("n_events").write.parquet(table)
+    versions.write_version(history.latest_rating_per_pair(spark, odd_dir).drop("n_events"), table)
     history.upsert_uploaded_ratings_job(spark, odd_dir, table)
-    once = spark.read.parquet(table).collect()
+    once = versions.read_newest(spark, table, tables.RATINGS_SCHEMA).collect()
     assert_same_rows(once, history.upsert_uploaded_ratings(spark, odd_dir).collect())
     history.upsert_uploaded_ratings_job(spark, odd_dir, table)
-    assert_same_rows(spark.read.parquet(table).collect(), once)
+    assert_same_rows(versions.read_newest(spark, table, tables.RATINGS_SCHEMA).collect(), once)
+
+
+def test_a_write_stopped_halfway_leaves_the_old_version(spark):
+    table = fresh("versions")
+    with pytest.raises(FileNotFoundError):
+        versions.read_newest(spark, table, "id BIGINT")
+    versions.write_version(spark.range(3), table)
+    stopped = versions.write_version(spark.range(5), table)
+    os.remove(os.path.join(stopped, "_SUCCESS"))
+    assert versions.read_newest(spark, table, "id BIGINT").count() == 3
+    versions.write_version(versions.read_newest(spark, table, "id BIGINT").where("id > 0"), table)
+    assert versions.read_newest(spark, table, "id BIGINT").count() == 2
+
+
+def test_history_jobs_write_their_tables(spark, odd_dir):
+    for job, query in ((history.append_uploaded_ratings_job, history.append_uploaded_ratings),
+                       (history.apply_rating_removals_job, history.apply_rating_removals)):
+        table = fresh("ratings")
+        job(spark, odd_dir, table)
+        assert_same_rows(versions.read_newest(spark, table, tables.RATINGS_SCHEMA).collect(), query(spark, odd_dir).collect())
 
 
 def test_catalog_jobs_report_skipped_lines(spark, odd_dir):

@@ -45,3 +45,16 @@ def test_backtest_trains_on_earlier_years_only(spark, small_dir):
         assert after.n_train == before.n_train + before.n_test
     for r in rows:
         assert 0 <= r.n_scored <= r.n_test and (r.rmse is None) == (r.n_scored == 0)
+
+
+def test_tags_reorder_the_shortlist(spark, small_dir):
+    rows = model_lists.tag_aware_recommendations(spark, small_dir).collect()
+    assert any(r.tag_match > 0 for r in rows)
+    lists = {}
+    for r in rows:
+        assert 0 <= r.tag_match <= 1 and abs(r.score - r.prediction - 0.5 * r.tag_match) < 1e-9
+        lists.setdefault(r.user_id, []).append((r.position, -r.score, r.item_id))
+    for entries in lists.values():
+        entries.sort()
+        assert [p for p, _, _ in entries] == list(range(1, len(entries) + 1)) and len(entries) <= 10
+        assert [e[1:] for e in entries] == sorted(e[1:] for e in entries)
