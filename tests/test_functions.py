@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from reelrank.functions.parsing import parse_decimal, parse_digits, parse_whole_number
 from reelrank.functions.rounding import exact_sum, mean_half_up
 from reelrank.functions.split import holdout_is_train, user_in_sample
+from reelrank.functions.vectors import dot
 from reelrank.operators import catalog_scoring as cs
 
 P = 2147483647
@@ -120,3 +121,11 @@ def test_catalog_scoring_matches_brute_force(spark, items, users, k, blocks):
                        ("counts", want_counts)):
         got = cs.score_against_catalog(people, catalog, mode, 3.5, k, **extra).collect()
         assert sorted(map(tuple, got)) == sorted(want), mode
+
+
+def test_dot_with_known_rank_is_the_same_and_compiled(spark):
+    pairs = [([0.1, 0.2, 0.3], [0.7, -0.5, 1e8]), ([1.0], [1.0, 2.0, 3.0]), (None, [1.0, 2.0, 3.0]), ([1.0, None, 3.0], [1.0, 2.0, 3.0])]
+    df = spark.createDataFrame(pairs, "a ARRAY<FLOAT>, b ARRAY<FLOAT>")
+    rows = df.select(dot("a", "b").alias("general"), dot("a", "b", 3).alias("compiled")).collect()
+    assert rows[0].general == rows[0].compiled is not None
+    assert all(r.general is None and r.compiled is None for r in rows[1:])
