@@ -24,7 +24,7 @@ def import_csv_folder(spark: SparkSession, csv_dir: str, data_dir: str, upload_l
     """Write the tables that a recommendation run needs: ratings, movies and uploaded lines."""
     import_ratings(spark, csv_dir, data_dir)
     # Sorted partitions number the lines in file order, without one task seeing them all.
-    lines = read_movies_csv(spark, f"{csv_dir}/movies.csv").orderBy("pos")
+    lines = read_movies_csv(spark, f"{csv_dir}/movies.csv", multi_line=True).orderBy("pos")
     lines.withColumn("pos", F.monotonically_increasing_id()).write.parquet(table_path(data_dir, "movies"))
     upload_lines.write.parquet(table_path(data_dir, "rating_files"))
 

@@ -85,9 +85,12 @@ def read_ratings_csv(spark: SparkSession, path: str, dialect: str = "csv") -> Da
           for c in ("user_id", "item_id", "rating", "ts")])
 
 
-def read_movies_csv(spark: SparkSession, path: str, dialect: str = "csv") -> DataFrame:
-    """Raw catalog lines ``pos, item_id, title, genres``; a bad id fails the job."""
-    raw = read_delimited(spark, path, ["item_id", "title", "genres"], dialect, multi_line=True)
+def read_movies_csv(spark: SparkSession, path: str, dialect: str = "csv", multi_line: bool = False) -> DataFrame:
+    """Raw catalog lines ``pos, item_id, title, genres``; a bad id fails the job.
+
+    With ``multi_line`` quoted titles may hold line breaks.
+    """
+    raw = read_delimited(spark, path, ["item_id", "title", "genres"], dialect, multi_line)
     item = parse_whole_number("item_id")
     return raw.select(
         "pos",
