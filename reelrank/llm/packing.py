@@ -1,10 +1,11 @@
 """Packing tokenized documents into training sequences of a fixed length.
 
 Documents are tokenized where they are read; only the lengths of their pieces
-are shuffled.  Pieces are dealt to shards of a bounded size, and each shard
-places one piece after the other, longest first, by the sum-of-squares rule:
-where the squared numbers of open sequences per remaining gap add up to least.
-A new sequence starts only when no open one has room.
+are shuffled to place them.  Pieces are dealt to shards of a bounded size, and
+each shard places one piece after the other, longest first, by the sum-of-squares
+rule: where the squared numbers of open sequences per remaining gap add up to least.
+A new sequence starts only when no open one has room.  The places then join the
+pieces' token ids.
 """
 
 from __future__ import annotations
@@ -12,7 +13,6 @@ from __future__ import annotations
 import math
 import os
 import re
-import zlib
 from collections.abc import Iterator
 
 import numpy as np
@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from reelrank.llm.common import stored
+from reelrank.llm.common import BROADCAST_ROWS, stored
 
 #: Pieces that one task packs.
 SHARD = 200_000
@@ -83,7 +83,7 @@ def token_pieces(docs: DataFrame, tokenizer: str, size: int = 1024, end: int = 2
     """Tokenize ``text`` (null: empty), append the id ``end`` and cut what is longer than ``size``.
 
     One row for each piece: ``doc_id``, ``piece``, ``start``, ``length`` and
-    the ``ids_crc32`` of its ids.  All pieces but the first are full.
+    its token ``ids``.  All pieces but the first are full.
     ``tokenizer`` is a ``tokenizers`` file that every executor can read, with
     byte-level pre-tokenization.
     """
@@ -93,19 +93,21 @@ def token_pieces(docs: DataFrame, tokenizer: str, size: int = 1024, end: int = 2
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         ids_of = _Ids(tokenizer)
         for batch in batches:
-            rows = []
+            rows, texts = [], []
             for doc_id, text in zip(batch.column(0).to_pylist(), batch.column(1)):
-                ids = ids_of.of(text.as_py() or "") + last
+                texts.append(ids := ids_of.of(text.as_py() or "") + last)
                 n = len(ids) // 4
                 first = n % size or size
                 bounds = [0, *range(first, n + 1, size)]
-                rows += [(doc_id, k, a, b - a, zlib.crc32(ids[4 * a:4 * b])) for k, (a, b) in enumerate(zip(bounds, bounds[1:]))]
-            columns = list(zip(*rows)) or [[]] * 5
-            kinds = [pa.int64(), pa.int32(), pa.int64(), pa.int64(), pa.int64()]
-            yield pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(columns, kinds)],
-                                             names=["doc_id", "piece", "start", "length", "ids_crc32"])
+                rows += [(doc_id, k, a, b - a) for k, (a, b) in enumerate(zip(bounds, bounds[1:]))]
+            columns = list(zip(*rows)) or [[]] * 4
+            kinds = [pa.int64(), pa.int32(), pa.int64(), pa.int64()]
+            ends = np.cumsum([0, *columns[3]], dtype=np.int32)
+            ids = pa.ListArray.from_arrays(pa.array(ends), pa.array(np.frombuffer(b"".join(texts), "<i4")))
+            yield pa.RecordBatch.from_arrays([*(pa.array(c, k) for c, k in zip(columns, kinds)), ids],
+                                             names=["doc_id", "piece", "start", "length", "ids"])
     return docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").mapInArrow(
-        run, "doc_id long, piece int, start long, length long, ids_crc32 long")
+        run, "doc_id long, piece int, start long, length long, ids array<int>")
 
 
 def place(lengths: np.ndarray, size: int) -> tuple[np.ndarray, np.ndarray]:
@@ -137,15 +139,18 @@ def pack_documents(docs: DataFrame, tokenizer: str, size: int = 1024, end: int =
     """Pack the token pieces of ``docs`` into sequences of at most ``size`` tokens.
 
     Adds ``sequence_id`` and ``offset`` to the columns of ``token_pieces``.
-    A sequence's pieces follow each other from offset 0 without gaps.  Every row of
-    ``docs`` is packed, repeated rows and rows without ``doc_id`` included.
+    A sequence's pieces follow each other from offset 0 without gaps, so their
+    ``ids`` in order of ``offset`` are the sequence.  Every row of ``docs`` is
+    packed, repeated rows and rows without ``doc_id`` included.
     """
-    pieces = stored(token_pieces(docs, tokenizer, size, end), "pieces")
-    shards = max(1, math.ceil(pieces.count() / SHARD))
+    pieces = stored(token_pieces(docs, tokenizer, size, end).withColumn("row", F.monotonically_increasing_id()), "pieces")
+    count = pieces.count()
+    shards = max(1, math.ceil(count / SHARD))
 
     def pack(pdf: pd.DataFrame) -> pd.DataFrame:
         sequence, offset = place(pdf["length"].to_numpy(), size)
-        return pdf.assign(sequence_id=sequence + (pdf.pop("shard").to_numpy() << 32), offset=offset)
-    dealt = pieces.withColumn("shard", F.pmod(F.xxhash64(F.monotonically_increasing_id()), F.lit(shards)))
-    return dealt.groupBy("shard").applyInPandas(
-        pack, "doc_id long, piece int, start long, length long, ids_crc32 long, sequence_id long, offset long")
+        return pd.DataFrame({"row": pdf["row"], "sequence_id": sequence + (pdf["shard"].to_numpy() << 32), "offset": offset})
+    dealt = pieces.select("row", "length", F.pmod(F.xxhash64("row"), F.lit(shards)).alias("shard"))
+    places = dealt.groupBy("shard").applyInPandas(pack, "row long, sequence_id long, offset long")
+    # Hashing the narrow side spares the ids a sort.
+    return pieces.join(places.hint("broadcast" if count <= BROADCAST_ROWS else "shuffle_hash"), "row").drop("row")

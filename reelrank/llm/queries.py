@@ -3,7 +3,11 @@
 from __future__ import annotations
 
 import os
+import zlib
+from collections.abc import Iterator
 
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -66,9 +70,22 @@ def documents_with_pseudonyms(spark: SparkSession, data_dir: str) -> DataFrame:
     return pseudonymize(documents(spark, data_dir), spark.conf.get("reelrank.pseudonym.key", "unset")).drop("n_chars")
 
 
+def _checksums(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The last column, lists of token ids, as CRC32 of their little-endian 32-bit numbers."""
+    for batch in batches:
+        *others, ids = batch.columns
+        numbers = memoryview(ids.flatten().to_numpy(zero_copy_only=False).astype("<i4")).cast("B")
+        ends = [0, *pc.cumulative_sum(pc.list_value_length(ids).cast("int64")).to_pylist()]
+        sums = pa.array([zlib.crc32(numbers[4 * a:4 * b]) for a, b in zip(ends, ends[1:])], pa.int64())
+        yield pa.RecordBatch.from_arrays([*others, sums], names=[*batch.schema.names[:-1], "ids_crc32"])
+
+
 def packed_documents(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The place of each document's tokens in training sequences of 1,024."""
-    return pack_documents(documents(spark, data_dir), tokenizer_path(), size=1024, end=2)
+    """The place of each document's tokens in training sequences of 1,024, with a checksum of the tokens."""
+    packed = pack_documents(documents(spark, data_dir), tokenizer_path(), size=1024, end=2)
+    summed = packed.select("doc_id", "piece", "start", "length", "sequence_id", "offset", "ids").mapInArrow(
+        _checksums, "doc_id long, piece int, start long, length long, sequence_id long, offset long, ids_crc32 long")
+    return summed.select("doc_id", "piece", "start", "length", "ids_crc32", "sequence_id", "offset")
 
 
 def score_toxicity(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

@@ -13,6 +13,7 @@ import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+from reelrank.llm.common import documents
 from reelrank.llm.components import components
 from reelrank.llm.fingerprints import as_text, fingerprint_vector, joined, likeness, removed
 from reelrank.llm.language import fit_language_model, identify_language
@@ -23,6 +24,7 @@ from reelrank.llm.near_copies import near_copies, one_of_each
 from reelrank.llm.neighbours import nearest_neighbours
 from reelrank.llm.packing import pack_documents
 from reelrank.llm.pseudonyms import pseudonymize
+from reelrank.llm.queries import packed_documents, tokenizer_path
 from reelrank.llm.toxicity import fit_toxicity_model, toxicity
 
 DOCS = "doc_id long, text string, lang string, source string, size long"
@@ -175,7 +177,7 @@ def test_packed_pieces_hold_the_tokenizers_ids(spark):
         ids, at = [*tokenizer.encode(text, add_special_tokens=False).ids, 2], 0
         for k, p in enumerate(sorted(by_doc[i], key=lambda p: p.piece)):
             assert (p.piece, p.start) == (k, at) and (p.length == 256 or k == 0)
-            assert p.ids_crc32 == zlib.crc32(np.array(ids[at:at + p.length], "<u4").tobytes())
+            assert p.ids == ids[at:at + p.length]
             at += p.length
         assert at == len(ids)
     for places in by_sequence.values():
@@ -185,6 +187,14 @@ def test_packed_pieces_hold_the_tokenizers_ids(spark):
     assert pack_documents(docs(spark, []), path).count() == 0
 
 
+def test_packed_documents_sum_up_their_ids(spark, tmp_path):
+    docs(spark, [(i, words(i, 900 * i), "s") for i in range(4)] + ODD).write.parquet(f"{tmp_path}/documents.parquet")
+    packed = pack_documents(documents(spark, str(tmp_path)), tokenizer_path()).collect()
+    expected = Counter((p.doc_id, p.piece, p.length, zlib.crc32(np.array(p.ids, "<u4").tobytes())) for p in packed)
+    found = packed_documents(spark, str(tmp_path)).select("doc_id", "piece", "length", "ids_crc32").collect()
+    assert Counter(map(tuple, found)) == expected and len(packed) > 10
+
+
 def test_toxic_texts_are_found(spark):
     rows, labels = [], []
     for i in range(400):
