@@ -11,15 +11,26 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+#: Country calling codes other than 1.
+_COUNTRY = ("(?:7|2[07]|3[0-469]|4[013-9]|5[1-8]|6[0-6]|8[1246]|9[0-58]"
+            "|(?:2[1-689]|3[578]|42|5[09]|6[7-9]|8[0578]|9[679])[0-9])")
+#: A digit of a phone number and what may stand before it.
+_NEXT = "(?:[ .()/-]{0,2}[0-9])"
 #: What is looked for, as (kind, pattern); the first that matches counts.
 KINDS = (
     ("email", "(?<![A-Za-z0-9._%+-])[A-Za-z0-9._%+-]{1,64}@[A-Za-z0-9-]+(?:\\.[A-Za-z0-9-]+)+"),
-    ("phone", "\\+1 \\([0-9]{3}\\) [0-9]{3}-[0-9]{4}(?![0-9])"),
+    ("phone", f"(?:\\+1{_NEXT}{{10}}|(?:(?<![A-Za-z0-9])\\+|(?<![0-9.-])00(?=[1-9][0-9]{{0,2}}[ (]))(?:1{_NEXT}{{10}}|{_COUNTRY}{_NEXT}{{6,12}}))(?![0-9])"),
     ("ipv4", "(?<![0-9.])[0-9]{1,3}(?:\\.[0-9]{1,3}){3}(?![0-9]|\\.[0-9])"),
     ("date", "(?<![0-9-])[0-9]{4}-[0-9]{2}-[0-9]{2}(?![0-9-])"),
     ("ssn", "(?<![0-9-])[0-9]{3}-[0-9]{2}-[0-9]{4}(?![0-9-])"),
-    ("card", "(?<![0-9-])[0-9]{4}([ -]?)[0-9]{4}\\1[0-9]{4}\\1[0-9]{1,4}(?![0-9-])"),
+    ("card", "(?<![0-9-])[0-9]{4}(?:([ -]?)[0-9]{4}\\1[0-9]{4}\\1[0-9]{1,4}|-[0-9]{6}-[0-9]{5}| [0-9]{6} [0-9]{5})(?![0-9-])"),
+    # Ten digits as 3-3-4, or 9 to 12 that start with one 0 and are no day, month and year.
+    ("national phone", "(?<![0-9-]|[0-9]\\.)(?:(?:1[ .-])?(?:\\([0-9]{3}\\)[ -]?|[0-9]{3}[ ./-])[0-9]{3}[ .-][0-9]{4}"
+                       "|(?![0-9]{2}([./-])[0-9]{2}\\2[0-9]{4}(?![0-9]))(?=\\(?[0-9]{2,5}[ )./-])"
+                       f"\\(?0[1-9]{_NEXT}{{7,10}})(?!-?[0-9])"),
 )
+#: The part of a phone number that stays: country code and leading zeros.
+_DIALLED_FIRST = f"^(?:(?:\\+|00)(?:1|{_COUNTRY})|1(?=[^0-9]))?[^0-9]*(?:0[^0-9]*)*"
 ROUNDS = 8
 #: Days in 400 years are 189 * 773; the two factors are the halves of a date.
 _DATE_HALVES = (189, 773)
@@ -43,7 +54,7 @@ def _shifted(text: Column, digest: Column) -> Column:
     return F.array_join(F.transform(F.split(text, ""), one), "")
 
 
-def permuted(text: Column, key: str) -> Column:
+def permuted(text: Column, key: str | Column) -> Column:
     """A keyed permutation of the texts that have letters and digits at the same places."""
     state = F.struct(F.substring(text, F.lit(1), F.floor(F.length(text) / 2).cast("int")).alias("a"),
                      F.substring(text, (F.floor(F.length(text) / 2) + 1).cast("int"), F.length(text)).alias("b"))
@@ -82,13 +93,38 @@ def _check_digit(digits: Column) -> Column:
     return F.pmod(-F.aggregate(numbered, F.lit(0), add), F.lit(10)).cast("string")
 
 
+def _digits(text: Column) -> Column:
+    return F.regexp_replace(text, "[^0-9]", "")
+
+
+def _refilled(value: Column, digits: Column) -> Column:
+    """``value`` with its digits replaced, in order, by as many others."""
+    return F.array_join(F.zip_with(F.split(value, "[0-9]", -1), F.split(digits, ""),
+                                   lambda a, b: F.concat(a, F.coalesce(b, F.lit("")))), "")
+
+
 def _card(value: Column, key: str) -> Column:
-    digits = F.regexp_replace(value, "[^0-9]", "")
+    digits = _digits(value)
     body = F.substring(digits, F.lit(1), F.length(digits) - 1)
     new = _let(permuted(body, key), lambda b: F.concat(b, _check_digit(b)))
-    gap = F.regexp_extract(value, "^[0-9]{4}([ -]?)", 1)
-    new = F.regexp_replace(new, F.lit("([0-9]{4})(?=[0-9])"), F.concat(F.lit("$1"), gap))
-    return F.when(F.substring(digits, -1, 1) == _check_digit(body), new).otherwise(value)
+    return F.when(F.substring(digits, -1, 1) == _check_digit(body), _refilled(value, new)).otherwise(value)
+
+
+def _phone(value: Column, key: str) -> Column:
+    """The same for a number however it is written.  Its first digit stays above 0, so
+    that no leading zero is added."""
+    kept = F.regexp_extract(value, _DIALLED_FIRST, 0)
+
+    def new(digits: Column) -> Column:
+        rest = F.substring(digits, F.lit(2), F.length(digits))
+        by = F.conv(F.substring(F.sha2(F.concat_ws("|", F.lit(key), rest), 256), 1, 12), 16, 10).cast("long")
+        first = F.pmod(F.substring(digits, 1, 1).cast("int") - 1 + by, F.lit(9)) + 1
+        return _let(first.cast("string"), lambda d: F.concat(d, permuted(rest, F.concat_ws("|", F.lit(key), d))))
+
+    def whole(parts: Column) -> Column:
+        return F.when(parts["digits"] == "", value).otherwise(F.concat(parts["kept"], _refilled(parts["rest"], new(parts["digits"]))))
+    rest = F.substring(value, F.length(kept) + 1, F.length(value))
+    return _let(F.struct(kept.alias("kept"), rest.alias("rest"), _digits(rest).alias("digits")), whole)
 
 
 def _date(value: Column, key: str) -> Column:
@@ -111,9 +147,10 @@ def _pseudonym(value: Column, key: str) -> Column:
     name, kinds = F.substring_index(value, "@", 1), dict(KINDS)
     ssn = value.rlike("^(?!000|666|9)[0-9]{3}-(?!00)[0-9]{2}-(?!0000)[0-9]{4}$")
     return (F.when(value.contains("@"), F.concat(permuted(name, key), F.substring(value, F.length(name) + 1, F.length(value))))
-            .when(value.startswith("+1 "), F.concat(F.lit("+1 "), permuted(F.substring(value, F.lit(4), F.length(value)), key)))
+            .when(value.rlike(f"^{kinds['phone']}"), _phone(value, key))
             .when(value.rlike(kinds["ipv4"]), _ipv4(value, key)).when(value.rlike(kinds["date"]), _date(value, key))
-            .when(value.rlike(kinds["ssn"]), F.when(ssn, permuted(value, key)).otherwise(value)).otherwise(_card(value, key)))
+            .when(value.rlike(kinds["ssn"]), F.when(ssn, permuted(value, key)).otherwise(value))
+            .when(value.rlike(kinds["card"]), _card(value, key)).otherwise(_phone(value, key)))
 
 
 def pseudonymize(docs: DataFrame, key: str) -> DataFrame:
@@ -123,7 +160,10 @@ def pseudonymize(docs: DataFrame, key: str) -> DataFrame:
     a column of that name is replaced.  Card numbers count only with a valid
     check digit, and get one; dates only if they exist, from 1800 to 2199;
     addresses only up to 255 in each part; social security numbers only in
-    ranges that are given out.  The domain of an e-mail address stays.
+    ranges that are given out.  Phone numbers are international ones of 8 to 15
+    digits after ``+`` or ``00``, and national ones written in groups: ten digits as
+    3-3-4, or 9 to 12 from a leading 0.  Without ``+``, digits in one run are no phone
+    number.  Country codes and the domain of an e-mail address stay.
     Null and empty texts stay as they are.
     """
     pattern = "|".join(p for _, p in KINDS)

@@ -165,6 +165,22 @@ def test_pseudonyms_keep_format_and_link_values(spark):
     assert found[1].text is None and pseudonymize(docs(spark, []), "key").count() == 0
 
 
+def test_pseudonyms_of_phones_and_cards_in_other_forms(spark):
+    # All numbers here are made up for the test.
+    same = ["555-123-4567", "(555) 123-4567", "+1 555 123 4567", "+15551234567", "1-555-123-4567", "555.123.4567"]
+    others = ["+44 20 7946 0958", "+44 (0)20 7946 0958", "020 7946 0958", "0044 20 7946 0958", "+49 30/1234567", "01 23 45 67 89",
+              "3782 822463 10005", "3782-822463-10005"]
+    plain = ["01.02.2020 12:30", "3782 822463 10006", "5551234567", "1.555", "x+44123456", "000-000-0000", "2021-02-30 12"]
+    rows = [(i, f"at {v}, or", "s") for i, v in enumerate(same + others + plain, 10)]
+    found = {r.doc_id: r for r in pseudonymize(docs(spark, rows), "key").collect()}
+    new = [found[i].text for i, _, _ in rows]
+    assert new[len(same + others):] == [t for _, t, _ in rows[len(same + others):]]
+    for (i, text, _), n in zip(rows[:len(same + others)], new):
+        assert n != text and found[i].n_replaced == 1 and re.sub("[0-9]", "9", n) == re.sub("[0-9]", "9", text)
+    assert len({re.sub("[^0-9]", "", n)[-10:] for n in new[:len(same)]}) == 1
+    assert len({re.sub("[^0-9]", "", n)[-10:] for n in new[len(same):len(same) + 4]}) == 1
+
+
 def test_packed_pieces_hold_the_tokenizers_ids(spark):
     path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
     rows = [(i, words(i, 1 + i * i % 700), "s") for i in range(10, 60)] + [(90, "a\n\n\nb  c   d \n", "s"), (91, "it's <|endoftext|> x", "s")]
