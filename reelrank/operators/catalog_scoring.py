@@ -97,7 +97,7 @@ def _catalog_arrays(catalog_factors: DataFrame):
     return ids[order], mat[order], has[order]
 
 
-def _block_scorer(mode: str, bc, min_score: float, k: int, digits: int | None):
+def _block_scorer(mode: str, bc, min_score: float, k: int, digits: int | None, margin: float):
     """The per-partition function for ``mapInPandas``."""
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -107,14 +107,14 @@ def _block_scorer(mode: str, bc, min_score: float, k: int, digits: int | None):
         for pdf in batches:
             for start in range(0, len(pdf), chunk):
                 part = pdf.iloc[start:start + chunk]
-                out = _score_chunk(part, ids, mat, has_item, mode, min_score, k, digits)
+                out = _score_chunk(part, ids, mat, has_item, mode, min_score, k, digits, margin)
                 if out is not None and len(out):
                     yield out
 
     return run
 
 
-def _score_chunk(part: pd.DataFrame, ids, mat, has_item, mode, min_score, k, digits):
+def _score_chunk(part: pd.DataFrame, ids, mat, has_item, mode, min_score, k, digits, margin=0.0):
     n_users, n_items = len(part), len(ids)
     users = part["user_id"].to_numpy(dtype=np.int64)
     rank = mat.shape[1]
@@ -160,21 +160,21 @@ def _score_chunk(part: pd.DataFrame, ids, mat, has_item, mode, min_score, k, dig
         return pd.DataFrame({"user_id": users[rows], "item_id": ids[cols],
                              "prediction": scores[rows, cols]})
     # top-k: prediction descending, ties by smaller item id (= smaller column).
-    # Keep entries at or above each row's k-th best score, then order them by
-    # (row, -score, column) and cut each row at k.
+    # Keep entries at or above each row's k-th best score, less the margin, then order
+    # them by (row, -score, column) and, without a margin, cut each row at k.
     masked = np.where(confident, scores, -np.inf)
     if n_items > k:
         kth = -np.partition(-masked, k - 1, axis=1)[:, k - 1]
     else:
         kth = np.full(n_users, -np.inf)
-    rows, cols = np.nonzero(confident & (masked >= kth[:, None]))
+    rows, cols = np.nonzero(confident & (masked >= kth[:, None] - margin))
     if len(rows) == 0:
         return None
     vals = scores[rows, cols]
     order = np.lexsort((cols, -vals, rows))
     rows, cols, vals = rows[order], cols[order], vals[order]
     position = np.arange(len(rows)) - np.searchsorted(rows, rows, side="left") + 1
-    keep = position <= k
+    keep = (position <= k) | (margin > 0)
     return pd.DataFrame({"user_id": users[rows[keep]], "position": position[keep].astype(np.int32),
                          "item_id": ids[cols[keep]], "prediction": vals[keep]})
 
@@ -206,7 +206,8 @@ def score_against_catalog(users: DataFrame, catalog_factors: DataFrame | None, m
                           min_score: float = 3.5, k: int = 10,
                           max_block_items: int = DEFAULT_MAX_BLOCK_ITEMS,
                           prepared: PreparedCatalog | None = None,
-                          catalog_bound: int | None = None, digits: int | None = None) -> DataFrame:
+                          catalog_bound: int | None = None, digits: int | None = None,
+                          margin: float = 0.0) -> DataFrame:
     """Score each user against every catalog movie it has not rated.
 
     ``users``: ``user_id``, ``features`` (null for a user without factors)
@@ -220,6 +221,8 @@ def score_against_catalog(users: DataFrame, catalog_factors: DataFrame | None, m
     those, by score descending then smaller item id, with ``position``;
     ``counts`` -- per-user catalog size, rated, candidate, scorable and
     confident counts.  With ``digits`` scores are rounded before they are cut and ordered.
+    With a ``margin``, ``top`` also returns every movie that scores at most that much
+    below the k-th best.
     """
     if mode not in MODES:
         raise ValueError(f"mode must be one of {MODES}")
@@ -229,7 +232,7 @@ def score_against_catalog(users: DataFrame, catalog_factors: DataFrame | None, m
         F.col("features").cast("array<double>").alias("features"),
         F.coalesce(F.col("rated").cast("array<bigint>"),
                    F.array().cast("array<bigint>")).alias("rated"))
-    parts = [prepared_users.mapInPandas(_block_scorer(mode, bc, float(min_score), int(k), digits),
+    parts = [prepared_users.mapInPandas(_block_scorer(mode, bc, float(min_score), int(k), digits, float(margin)),
                                         OUTPUT_SCHEMAS[mode])
              for bc in catalog.blocks]
     if len(parts) == 1:
@@ -247,6 +250,11 @@ def score_against_catalog(users: DataFrame, catalog_factors: DataFrame | None, m
             (F.lit(n_items) - F.sum("rated_in_catalog")).cast("bigint").alias("candidates"),
             F.sum("scored").alias("scored"), F.sum("confident").alias("confident"))
     w = Window.partitionBy("user_id").orderBy(F.desc("prediction"), F.asc("item_id"))
-    return (combined.withColumn("position", F.row_number().over(w))
-            .where(F.col("position") <= k)
+    ranked = combined.withColumn("position", F.row_number().over(w))
+    keep = F.col("position") <= k
+    if margin > 0:
+        kth = F.max(F.when(keep, -F.col("prediction"))).over(Window.partitionBy("user_id"))
+        ranked = ranked.withColumn("kth", -kth)
+        keep = keep | (F.col("prediction") >= F.col("kth") - margin)
+    return (ranked.where(keep)
             .select("user_id", F.col("position").cast("int"), "item_id", "prediction"))

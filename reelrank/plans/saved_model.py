@@ -290,12 +290,15 @@ def confident_candidate_scores(spark: SparkSession, data_dir: str, min_score: fl
 
 def recommend_with_saved_model(spark: SparkSession, data_dir: str, k: int = 10,
                                min_score: float = 3.5,
-                               model_dir: str | None = None) -> DataFrame:
-    """Top-k unrated catalog movies per uploading user, above the cut, with titles."""
+                               model_dir: str | None = None, margin: float = 0.0) -> DataFrame:
+    """Top-k unrated catalog movies per uploading user, above the cut, with titles.
+
+    With a ``margin`` also those predicted at most that much below the k-th.
+    """
     m = open_model(spark, data_dir, model_dir)
     top = cs.score_against_catalog(_cohort_users(spark, data_dir, m),
                                    _catalog_factors(spark, data_dir, m), "top", min_score, k,
-                                   catalog_bound=common.catalog_bound(spark, data_dir))
+                                   catalog_bound=common.catalog_bound(spark, data_dir), margin=margin)
     return common.with_titles(spark, data_dir, top)
 
 

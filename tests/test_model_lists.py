@@ -4,8 +4,12 @@ from __future__ import annotations
 
 import numpy as np
 
+from reelrank.operators import history, ingest
+from reelrank.operators.catalog import valid_tag_rows
 from reelrank.operators.fold_in import fold_in_users
-from reelrank.plans import model_lists, modeling, saved_model
+from reelrank.operators.stats import top_tags
+from reelrank.plans import common, model_lists, modeling, saved_model
+from reelrank.sources import tables
 
 
 def test_fold_in_solves_each_users_regression(spark):
@@ -58,3 +62,27 @@ def test_tags_reorder_the_shortlist(spark, small_dir):
         entries.sort()
         assert [p for p, _, _ in entries] == list(range(1, len(entries) + 1)) and len(entries) <= 10
         assert [e[1:] for e in entries] == sorted(e[1:] for e in entries)
+
+
+def test_tags_lift_any_movie_and_count_in_full(spark, small_dir):
+    """Against a ranking of every candidate, with a weight that lifts movies from far below."""
+    tags, liked = {}, {}
+    for r in top_tags(valid_tag_rows(tables.tags(spark, small_dir)), 10**6).orderBy("item_id", "position").collect():
+        tags.setdefault(r.item_id, []).append(r.tag)
+    ratings = history.append_ratings(common.ratings(spark, small_dir), ingest.upload_ratings(common.uploads(spark, small_dir)))
+    for r in history.liked_ratings(ratings).collect():
+        liked.setdefault(r.user_id, set()).add(r.item_id)
+    every = [r for job in (saved_model.recommend_with_saved_model, model_lists.recommend_without_retraining)
+             for r in job(spark, small_dir, 10**6).collect()]
+
+    def best(n_known):
+        lists = {}
+        for user in {r.user_id for r in every}:
+            known = {t for i in liked.get(user, ()) for t in tags.get(i, [])[:n_known]}
+            scored = [(-r.prediction - 2.0 * (tags.get(r.item_id, [None])[0] in known), r.item_id) for r in every if r.user_id == user]
+            lists[user] = [i for _, i in sorted(scored)[:10]]
+        return lists
+    found = {}
+    for r in model_lists.tag_aware_recommendations(spark, small_dir, n_tags=1, weight=2.0).orderBy("user_id", "position").collect():
+        found.setdefault(r.user_id, []).append(r.item_id)
+    assert found == best(None) != best(1)
