@@ -151,6 +151,19 @@ def test_licences_and_their_places(spark):
     assert scan_licences(docs(spark, [])).count() == 0
 
 
+def test_licences_in_common_forms(spark):
+    forms = {"Apache License 2.0": "apache-2.0", "BSD 3-Clause License": "bsd", "// SPDX-License-Identifier: MIT": "mit",
+             "SPDX-License-Identifier: GPL-3.0-or-later": "gpl,gpl-3", "SPDX-License-Identifier: MIT OR Apache-2.0": "apache-2.0,mit",
+             "Permission is hereby granted, free of charge, to any person obtaining a copy\n# of this software and associated "
+             "documentation files (the \"Software\"), to deal": "mit",
+             "Redistribution and use in source and binary forms, with or without\n * modification, are permitted provided": "bsd",
+             "under the terms of the GNU General Public License as published by\nthe Free Software Foundation, either version 3": "gpl,gpl-3",
+             "a clause of version 3.0 or 2.0": ""}
+    found = {r.doc_id: r for r in scan_licences(docs(spark, [(i, t, "s") for i, t in enumerate(forms)])).collect()}
+    assert [found[i].labels for i in range(len(forms))] == list(forms.values())
+    assert [found[i].n_base for i in range(len(forms))] == [0, 0, 0, 0, 0, 0, 0, 1, 0]
+
+
 def test_pseudonyms_keep_format_and_link_values(spark):
     # All personal data here is made up for the test.
     text = "+1 (456) 555-2186, ann.7@mail.example.com 4111 1111 1111 1111 70.1.2.3 2020-02-29 2021-02-30 123-45-6789 4111111111111112"
