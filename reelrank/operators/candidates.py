@@ -12,18 +12,17 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reelrank.operators import catalog_scoring as cs
-from reelrank.operators.joins import bounded_broadcast, restrict_to_keys
+from reelrank.operators.joins import bounded_broadcast, may_match, restrict_to_keys
 from reelrank.operators.scoring import DEFAULT_MIN_SCORE, filter_predictions, predict
 
 
-def rated_items(interactions: DataFrame, users: DataFrame, bound: int | None = None) -> DataFrame:
+def rated_items(interactions: DataFrame, users: DataFrame) -> DataFrame:
     """Distinct (user, item) pairs the given users have rated, at any rating.
 
-    ``users`` is filtered into the interactions by a broadcast semi join when
-    it is small (``bound`` is an upper bound on its rows, else it is counted).
+    Other users' interactions are dropped where they are scanned, however
+    often a user is repeated in ``users``.
     """
-    pairs = restrict_to_keys(interactions.select("user_id", "item_id"), users, "user_id", bound=bound)
-    return pairs.distinct()
+    return restrict_to_keys(interactions.select("user_id", "item_id"), users, "user_id").distinct()
 
 
 def holdout_pairs(test: DataFrame) -> DataFrame:
@@ -51,8 +50,16 @@ def candidate_pairs(users: DataFrame, catalog_ids: DataFrame, rated: DataFrame |
 
 
 def unrated_items(candidates: DataFrame, rated: DataFrame) -> DataFrame:
-    """Candidate pairs minus rated pairs: an anti join, which keeps repeats of the rest."""
-    return candidates.join(rated.select("user_id", "item_id"), ["user_id", "item_id"], "left_anti")
+    """Candidate pairs minus rated pairs, repeats of the rest kept.
+
+    A Bloom filter of the rated pairs clears most candidates where they are
+    made; only those that may be rated meet the rated pairs in an anti join.
+    """
+    pair = ["user_id", "item_id"]
+    rated = rated.select(*pair)
+    marked = may_match(candidates, rated, pair)
+    unsure = marked.where("may_match").drop("may_match").join(rated, pair, "left_anti")
+    return marked.where("not may_match").drop("may_match").unionByName(unsure)
 
 
 def attach_titles(scores: DataFrame, catalog: DataFrame, catalog_bound: int | None = None) -> DataFrame:

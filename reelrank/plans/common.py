@@ -47,11 +47,6 @@ def with_titles(spark: SparkSession, data_dir: str, ranked: DataFrame) -> DataFr
             .select("user_id", "position", "item_id", "title", "prediction"))
 
 
-def uploads_bound(spark: SparkSession, data_dir: str) -> int:
-    """Upper bound on uploaders and upload rows: the line count of the uploads."""
-    return tables.row_count(spark, data_dir, "rating_files")
-
-
 def combined_split_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Liked history plus non-NaN uploads (uploads bypass the cut)."""
     up = ingest.upload_ratings(uploads(spark, data_dir)).where(~F.isnan("rating"))

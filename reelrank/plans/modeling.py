@@ -235,13 +235,12 @@ def run_recommendation(spark: SparkSession, data_dir: str, work_dir: str, out_cs
     # several size checks and joins below, so they are computed once.
     up = common.uploads(spark, data_dir).select("user_id", "item_id").cache()
     cohort = up.select("user_id").distinct().cache()
-    bound = common.uploads_bound(spark, data_dir)
     cat_bound = common.catalog_bound(spark, data_dir)
     history = restrict_to_keys(common.ratings(spark, data_dir, ("user_id", "item_id")),
-                               cohort, "user_id", bound=bound)
+                               cohort, "user_id")
     rated = cs.rated_catalog_lists(history.unionByName(up.select("user_id", "item_id")),
                                    common.catalog_ids(spark, data_dir), cat_bound)
-    feats = restrict_to_keys(model.user_factors, cohort, "user_id", bound=bound)
+    feats = restrict_to_keys(model.user_factors, cohort, "user_id")
     users = cohort.join(feats, "user_id", "left").join(rated, "user_id", "left")
     # The fitted model has a vector only for items in training rows, at most
     # the history's distinct items; the catalog side bounds what is scored.

@@ -176,7 +176,7 @@ def _cohort(spark: SparkSession, data_dir: str):
 
 def _cohort_rated_pairs(spark: SparkSession, data_dir: str, up: DataFrame, cohort: DataFrame) -> DataFrame:
     history = restrict_to_keys(common.ratings(spark, data_dir, ("user_id", "item_id")),
-                               cohort, "user_id", bound=common.uploads_bound(spark, data_dir))
+                               cohort, "user_id")
     return history.unionByName(up.select("user_id", "item_id"))
 
 
@@ -195,8 +195,7 @@ def _cohort_users(spark: SparkSession, data_dir: str, model: FactorModel | None)
                                    common.catalog_bound(spark, data_dir))
     users = cohort
     if model is not None:
-        feats = restrict_to_keys(model.user_factors.select("user_id", "features"), cohort, "user_id",
-                                 bound=common.uploads_bound(spark, data_dir))
+        feats = restrict_to_keys(model.user_factors.select("user_id", "features"), cohort, "user_id")
         users = users.join(feats, "user_id", "left")
     else:
         users = users.withColumn("features", F.lit(None).cast("array<float>"))
