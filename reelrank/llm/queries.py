@@ -19,6 +19,7 @@ from reelrank.llm.mixture import mixing_plan
 from reelrank.llm.near_copies import near_copies
 from reelrank.llm.neighbours import nearest_neighbours
 from reelrank.llm.packing import pack_documents
+from reelrank.llm.passages import drop_repeated_passages
 from reelrank.llm.pseudonyms import pseudonymize
 from reelrank.llm.toxicity import fit_toxicity_model, toxicity
 
@@ -104,3 +105,9 @@ def nearest_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten nearest neighbours of every hundredth embedding, among all of them."""
     vectors = spark.read.parquet(f"{data_dir}/embeddings.parquet")
     return nearest_neighbours(vectors, vectors.where("vec_id % 100 = 0"), k=10)
+
+
+def documents_without_repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many words of each document stand earlier in passages of 20 words or more, and a checksum of the rest."""
+    left = drop_repeated_passages(documents(spark, data_dir), size=20)
+    return left.select("doc_id", "n_words", "n_removed", F.sha2(F.coalesce("text", F.lit("")), 256).alias("kept_sha256"))
