@@ -15,6 +15,7 @@ from reelrank.llm.common import documents
 from reelrank.llm.language import fit_language_model, identify_language
 from reelrank.llm.licences import scan_licences
 from reelrank.llm.lines import drop_repeated_lines
+from reelrank.llm.loops import collapse_loops
 from reelrank.llm.mixture import mixing_plan
 from reelrank.llm.near_copies import near_copies
 from reelrank.llm.neighbours import nearest_neighbours
@@ -111,3 +112,18 @@ def documents_without_repeated_passages(spark: SparkSession, data_dir: str) -> D
     """How many words of each document stand earlier in passages of 20 words or more, and a checksum of the rest."""
     left = drop_repeated_passages(documents(spark, data_dir), size=20)
     return left.select("doc_id", "n_words", "n_removed", F.sha2(F.coalesce("text", F.lit("")), 256).alias("kept_sha256"))
+
+
+def looping_texts(docs: DataFrame) -> DataFrame:
+    """For each text its number of runs of repeating words, the longest one, and checksums
+    of all runs and of the text that is left without them."""
+    found = collapse_loops(docs)
+    longest = F.array_sort("runs", lambda a, b: F.when(
+        (a["length"] > b["length"]) | ((a["length"] == b["length"]) & (
+            (a["start"] < b["start"]) | ((a["start"] == b["start"]) & (a["period"] < b["period"])))), -1).otherwise(1))
+    lines = F.transform("runs", lambda r: F.concat(F.concat_ws(",", r["start"], r["length"], r["period"]), F.lit("\n")))
+    found = found.select("doc_id", "text", "runs", F.get(longest, F.lit(0)).alias("top"), F.array_join(lines, "").alias("lines"))
+    return found.select(
+        "doc_id", F.size("runs").cast("long").alias("n_runs"), "top.start", "top.length", "top.period",
+        F.expr("1000 * top.length div top.period").alias("exponent_milli"),
+        F.sha2("lines", 256).alias("runs_sha256"), F.sha2(F.coalesce("text", F.lit("")), 256).alias("collapsed_sha256"))
