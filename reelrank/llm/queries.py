@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelrank.llm.common import documents
+from reelrank.llm.filter_audit import audit_filters
 from reelrank.llm.language import fit_language_model, identify_language
 from reelrank.llm.licences import scan_licences
 from reelrank.llm.lines import drop_repeated_lines
@@ -127,3 +128,10 @@ def looping_texts(docs: DataFrame) -> DataFrame:
         "doc_id", F.size("runs").cast("long").alias("n_runs"), "top.start", "top.length", "top.period",
         F.expr("1000 * top.length div top.period").alias("exponent_milli"),
         F.sha2("lines", 256).alias("runs_sha256"), F.sha2(F.coalesce("text", F.lit("")), 256).alias("collapsed_sha256"))
+
+
+def filter_interactions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What five document filters remove from each source, alone and in every order."""
+    found = audit_filters(spark, f"{data_dir}/documents.parquet", spark.read.parquet(f"{data_dir}/labels.parquet"))
+    return found.select("part", "filter_order", "step", "kept", "removed", "redundant", "unique_fails",
+                        "good_lost", "toxic_lost", "shapley")
