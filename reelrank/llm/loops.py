@@ -131,7 +131,7 @@ def find_runs(words: Words) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     # Only texts that such rows touch are looked at further.
     touched = np.zeros(len(sizes) + 1, np.int64)
     np.add.at(touched, np.searchsorted(ends, places), 1)
-    np.add.at(touched, np.searchsorted(ends, last) + 1, -1)
+    np.add.at(touched, np.searchsorted(ends, last + periods) + 1, -1)
     kept = np.flatnonzero(np.repeat(np.cumsum(touched)[:-1] > 0, sizes + 1))
     common = CommonExtensions(sequence[kept])
     # Words may differ between the places of a row: go on from the first place behind each difference.

@@ -46,6 +46,17 @@ def test_runs_are_those_of_the_definition():
             assert got == _runs(texts[row + i])[0], texts[row + i]
 
 
+def test_frequent_words_line_up_across_texts():
+    rng = random.Random(4)
+    texts = [["the" if rng.random() < 0.3 else str(rng.randint(0, 500)) for _ in range(rng.choice([0, 9, 60, 400]))] for _ in range(900)]
+    for i in range(0, 900, 50):
+        texts[i] = texts[i][:50] + ["x", "y", "the"] * 5 + texts[i][50:]
+    for row, words in hashed_words(pa.array([" ".join(t) for t in texts])):
+        start, length, period = find_runs(words)
+        expected = [(words.bounds[i] + a, n, q) for i in range(len(words.bounds) - 1) for a, n, q in _runs(texts[row + i])[0]]
+        assert list(zip(start, length, period)) == expected
+
+
 def test_common_extensions():
     rng = np.random.default_rng(5)
     words = np.concatenate([np.tile(rng.integers(1, 4, p), 40)[:700] for p in (1, 7, 31, 64, 90)] + [[99]]).astype(np.uint64)
