@@ -29,6 +29,10 @@ FILTERS = "ABCDE"
 COPY = 1 << FILTERS.index("E")
 COUNTERS = "part string, failed int, good boolean, toxic boolean, n long"
 SEEN = "h1 long, h2 long, doc_id long, part string, failed int, good boolean, toxic boolean, n long, copies long"
+#: What the state holds of each text's first copy.  Pandas forgets the types of empty columns.
+FIRSTS = {"h1": "int64", "h2": "int64", "doc_id": "int64", "part": "object", "failed": "int64", "good": "bool", "toxic": "bool", "n": "int64"}
+#: Texts whose state is kept and updated together.
+SHARD_TEXTS = 1000
 
 
 def failures(text: Column) -> Column:
@@ -60,41 +64,26 @@ def _gathered(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _corrected(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    """Corrections to the counters by new copies of one text; the state is the first copy's id and its counters."""
-    least, firsts = None, {}
+    """Corrections to the counters by new copies of the texts of one shard; the state holds each text's first copy."""
+    rows = pd.concat(batches, ignore_index=True).astype({**FIRSTS, "copies": "int64"})
+    new = rows.drop(columns=["shard", "copies"]).assign(new=True)
     if state.exists:
-        least, parts, flags, counts = state.get
-        firsts = dict(zip(zip(parts, flags), counts))
-    out = {}
-
-    def add(part: str, flags: int, n: int) -> None:
-        out[part, flags] = out.get((part, flags), 0) + n
-
-    for rows in batches:
-        labels = rows["good"].to_numpy() * 64 + rows["toxic"].to_numpy() * 128 + rows["failed"].to_numpy()
-        for doc_id, part, flags, n, copies in zip(rows["doc_id"], rows["part"], labels.tolist(), rows["n"], rows["copies"]):
-            if copies:
-                add(part, flags | COPY, copies)
-            if least is None or doc_id < least:
-                for (old, old_flags), old_n in firsts.items():
-                    add(old, old_flags, -old_n)
-                    add(old, old_flags | COPY, old_n)
-                least, firsts = doc_id, {}
-            if doc_id == least:
-                firsts[part, flags] = firsts.get((part, flags), 0) + n
-                add(part, flags, n)
-            else:
-                add(part, flags | COPY, n)
-    state.update((int(least), [p for p, _ in firsts], [int(f) for _, f in firsts], [int(n) for n in firsts.values()]))
-    yield pd.DataFrame([(p, f & 63, bool(f & 64), bool(f & 128), n) for (p, f), n in out.items() if n],
-                       columns=["part", "failed", "good", "toxic", "n"])
-
-
-def count_failures(docs: DataFrame, labels: DataFrame, path: str, checkpoint: str) -> None:
+        columns = dict(zip(FIRSTS, state.get))
+        new = pd.concat([pd.DataFrame(columns).astype(FIRSTS).assign(new=False), new], ignore_index=True)
+    first = new["doc_id"] == new.groupby(["h1", "h2"])["doc_id"].transform("min")
+    state.update(tuple(new.loc[first, c].tolist() for c in FIRSTS))
+    counted, copy = ["part", "failed", "good", "toxic", "n"], {"failed": lambda t: t["failed"] | COPY}
+    outdone = new.loc[~first & ~new["new"], counted]
+    yield pd.concat([
+        new.loc[first & new["new"], counted], new.loc[~first, counted].assign(**copy), outdone.assign(n=-outdone["n"]),
+        rows.loc[rows["copies"] > 0].assign(n=lambda t: t["copies"])[counted].assign(**copy)]).groupby(counted[:-1], as_index=False).sum()
+
+
+def count_failures(docs: DataFrame, labels: DataFrame, path: str, checkpoint: str, shards: int) -> None:
     """Run the stream ``docs`` over all files there are, adding corrections to the counters in ``path``.
 
     ``docs`` needs ``doc_id``, ``text`` and ``source``; ``labels`` has ``doc_id``, ``good`` and ``toxic`` once for each id.
-    Called again with the same folders, it reads only new files.
+    The texts' state is kept in so many ``shards``.  Called again with the same folders and shards, it reads only new files.
     """
     text = F.coalesce("text", F.lit(""))
     judged = docs.select(
@@ -103,9 +92,9 @@ def count_failures(docs: DataFrame, labels: DataFrame, path: str, checkpoint: st
     judged = judged.join(labels, "doc_id", "left").select(
         "h1", "h2", "doc_id", "part", "failed", F.coalesce("good", F.lit(False)).alias("good"), F.coalesce("toxic", F.lit(False)).alias("toxic"))
     gathered = judged.where("doc_id is not null").mapInArrow(_gathered, SEEN)
-    corrections = gathered.groupBy("h1", "h2").applyInPandasWithState(
-        _corrected, COUNTERS, "least long, parts array<string>, flags array<int>, counts array<long>",
-        "append", GroupStateTimeout.NoTimeout)
+    corrections = gathered.withColumn("shard", F.pmod("h1", F.lit(shards))).groupBy("shard").applyInPandasWithState(
+        _corrected, COUNTERS, "h1 array<long>, h2 array<long>, doc_id array<long>, part array<string>, failed array<int>, "
+        "good array<boolean>, toxic array<boolean>, n array<long>", "append", GroupStateTimeout.NoTimeout)
     # No id is smaller than a missing one, and it is smaller than none: never a copy, nor the first.
     without_id = judged.where("doc_id is null").select("part", "failed", "good", "toxic", F.lit(1).cast("long").alias("n"))
 
@@ -163,8 +152,8 @@ def audit_filters(spark: SparkSession, path: str, labels: DataFrame, files_per_b
     A null text counts as empty.  Rows that share text and id are one document stored twice: neither
     is a copy of the other.  A document without id is never a copy.  An empty table gives no rows.
     """
-    schema = spark.read.parquet(path).schema
-    reader = spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch)
+    table = spark.read.parquet(path)
+    reader = spark.readStream.schema(table.schema).option("maxFilesPerTrigger", files_per_batch)
     parent, _, name = path.rstrip("/").rpartition("/")
     docs = reader.parquet(path) if is_dir(spark, path) else reader.option("pathGlobFilter", name).parquet(parent)
     labels = stored(labels.where("doc_id is not null").groupBy("doc_id").agg(
@@ -172,5 +161,5 @@ def audit_filters(spark: SparkSession, path: str, labels: DataFrame, files_per_b
         F.max(F.coalesce(F.col("toxic") == 1, F.lit(False))).alias("toxic")), "document-labels")
     counters = work_path(spark, "filter-counters")
     spark.createDataFrame([], COUNTERS).write.parquet(f"{counters}/batch=-1")
-    count_failures(docs, labels, counters, work_path(spark, "filter-audit"))
+    count_failures(docs, labels, counters, work_path(spark, "filter-audit"), 1 + table.count() // SHARD_TEXTS)
     return interactions(spark.read.schema(COUNTERS).parquet(counters))

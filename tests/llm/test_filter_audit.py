@@ -44,12 +44,12 @@ def _expected(rows, labels):
     return {k: (*v, removed_by[k[0], k[1][k[2] - 1]]) for k, v in table.items()}
 
 
-@pytest.mark.parametrize("files", [1, 9])
-def test_counts_are_those_of_each_document(spark, tmp_path, files):
+@pytest.mark.parametrize("files,copies", [(1, 0), (9, 0), (9, 40)])
+def test_counts_are_those_of_each_document(spark, tmp_path, files, copies):
     rng = random.Random(files)
     texts = [" ".join(rng.choices(["a", "B", "cc", "d#", "e", *map(str, range(rng.choice([5, 400])))], k=rng.choice([20, 250])))
              for _ in range(40)] + ["", "copied " * 3]
-    rows = [(rng.randint(0, 10**17), rng.choice(texts + ["copied " * 3] * 20), rng.choice(["web", "books", None, ""])) for _ in range(300)]
+    rows = [(rng.randint(0, 10**17), rng.choice(texts + ["copied " * 3] * 20 + [None] * copies), rng.choice(["web", "books", None, ""])) for _ in range(300)]
     rows += [(None, texts[0], "web")] * 2 + [(5, None, "web"), (5, None, "web"), (5, None, None)] + rows[:10]
     labels = [(i, rng.choice([0, 1, None]), rng.choice([0, 1])) for i, _, _ in rows[::2]] + [(None, 1, 1)]
     path = str(tmp_path / "documents.parquet")
@@ -65,3 +65,12 @@ def test_an_empty_table_has_no_parts(spark, tmp_path):
     path = str(tmp_path / "documents.parquet")
     spark.createDataFrame([], DOCS).write.parquet(path)
     assert audit_filters(spark, path, spark.createDataFrame([], "doc_id long, quality int, toxic int")).count() == 0
+
+
+def test_texts_without_copies(spark, tmp_path):
+    rows = [(i, f"text {i}", "web") for i in range(30)]
+    path = str(tmp_path / "documents.parquet")
+    spark.createDataFrame([(*r, 1) for r in rows], DOCS).coalesce(1).write.parquet(path)
+    found = audit_filters(spark, path, spark.createDataFrame([], "doc_id long, quality int, toxic int"))
+    assert found.where("substring(filter_order, step, 1) = 'E' and removed + redundant > 0").count() == 0
+    assert found.where("step = 1 and filter_order like 'A%' and removed = 30").count() == 24
