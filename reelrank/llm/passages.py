@@ -117,6 +117,7 @@ def repeated_windows(keyed: DataFrame, size: int, period: int) -> DataFrame:
     windows = stored(around.mapInArrow(_windows(size, period), "hash long, number long, at int"), "windows")
     first = (windows.where("hash is not null").groupBy("hash").agg(F.min("number").alias("first"), F.max("number").alias("last"))
              .where("first < last").select("hash", "first"))
+    first = stored(first, "first-windows")  # read anew, so that the join can split a window with very many copies
     later = windows.join(first, "hash").where("number > first").select("number", "at")
     starts = (later.unionByName(windows.where("hash is null").select("number", "at"))
               .groupBy("number").agg(F.collect_set("at").alias("starts")))
