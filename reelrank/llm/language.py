@@ -8,17 +8,21 @@ that the model knows: four characters, then three, two and one.
 from __future__ import annotations
 
 import math
-import re
 from collections import Counter, defaultdict
 from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+import pyarrow as pa
+import regex
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-LETTERS = re.compile(r"[^\W\d_]+")
+from reelrank.llm.common import with_found
+
+#: Words: letters with their marks, such as vowel signs.  Digits of any kind are none.
+LETTERS = regex.compile(r"\p{L}[\p{L}\p{M}]*")
 LONGEST_GRAM = 4
 #: Words whose scores a task remembers.
 REMEMBERED = 400_000
@@ -44,17 +48,19 @@ class LanguageModel:
         return np.zeros(len(self.languages), np.float32)
 
 
-def _log_shares(counts: dict[str, np.ndarray], floor: float) -> dict[str, np.ndarray]:
-    total = np.sum(list(counts.values()), axis=0) + floor * len(counts)
-    return {k: np.log((n + floor) / total).astype(np.float32) for k, n in counts.items()}
+def _log_shares(counts: dict[str, np.ndarray], totals: np.ndarray) -> dict[str, np.ndarray]:
+    """Log frequency of each key.  What a language lacks counts as half an occurrence in the largest
+    one: the same in all, so that few labelled texts are no advantage."""
+    least = 0.5 / max(1.0, totals.max(initial=0))
+    return {k: np.log(np.maximum(n / np.maximum(totals, 1), least)).astype(np.float32) for k, n in counts.items()}
 
 
 def fit_language_model(docs: DataFrame, max_docs: int = 3000, max_words: int = 200_000) -> LanguageModel:
     """Learn from the rows of ``docs`` that have ``text`` and ``lang``.
 
     About ``max_docs`` documents of each language are read, chosen by a hash of
-    their text, and the ``max_words`` most frequent pairs of word and language
-    are kept; so the model's size has a bound that the corpus does not change.
+    their text.  Each language keeps its most frequent words, an equal part of ``max_words``;
+    so the model's size has a bound that the corpus does not change.
     """
     labelled = docs.where("text is not null and lang is not null").select("text", "lang")
     sizes = {r["lang"]: r["n"] for r in labelled.groupBy("lang").agg(F.count("*").alias("n")).collect()}
@@ -71,7 +77,9 @@ def fit_language_model(docs: DataFrame, max_docs: int = 3000, max_words: int = 2
             rows = [(lang, w, n) for lang, c in words.items() for w, n in c.items()]
             yield pd.DataFrame(rows, columns=["lang", "word", "n"])
     counted = (sample.mapInPandas(count, "lang string, word string, n long").groupBy("lang", "word")
-               .agg(F.sum("n").alias("n")).orderBy(F.desc("n"), "lang", "word").limit(max_words).collect())
+               .agg(F.sum("n").alias("n"))
+               .withColumn("place", F.row_number().over(Window.partitionBy("lang").orderBy(F.desc("n"), "word")))
+               .where(F.col("place") <= max(1, max_words // len(sizes))).select("lang", "word", "n").collect())
     languages = sorted(sizes)
     at = {lang: i for i, lang in enumerate(languages)}
     words: dict[str, np.ndarray] = defaultdict(lambda: np.zeros(len(languages)))
@@ -82,7 +90,9 @@ def fit_language_model(docs: DataFrame, max_docs: int = 3000, max_words: int = 2
         for size in range(1, LONGEST_GRAM + 1):
             for i in range(len(marked) - size + 1):
                 grams[marked[i:i + size]][at[lang]] += n
-    return LanguageModel(languages, _log_shares({w: n for w, n in words.items() if n.sum() > 1}, 0.5), _log_shares(grams, 0.5))
+    totals = [np.sum(list(counts.values()), axis=0) if counts else np.zeros(len(languages)) for counts in (words, grams)]
+    return LanguageModel(languages, _log_shares({w: n for w, n in words.items() if n.sum() > 1}, totals[0]),
+                         _log_shares(grams, totals[1]))
 
 
 class _Scores(dict):
@@ -118,13 +128,12 @@ def identify_language(docs: DataFrame, model: LanguageModel) -> DataFrame:
     gives ``und`` and 0.  Columns of these names are replaced.
     """
     shared = docs.sparkSession.sparkContext.broadcast(model)
-    kept = [c for c in docs.columns if c.lower() not in ("text", "lang_pred", "score")]
 
-    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def finder():
         scores = _Scores(shared.value)
-        for pdf in batches:
-            found = [scores.predict(t) for t in pdf.pop("text")]
-            yield pdf.assign(lang_pred=[x[0] for x in found], score=[x[1] for x in found])
-    types = dict(docs.dtypes)
-    schema = ", ".join([*(f"`{c}` {types[c]}" for c in kept), "lang_pred string", "score double"])
-    return docs.select(*kept, "text").mapInPandas(run, schema)
+
+        def find(texts: list[str | None]) -> list[pa.Array]:
+            languages, shares = zip(*map(scores.predict, texts)) if texts else ((), ())
+            return [pa.array(languages, pa.string()), pa.array(shares, pa.float64())]
+        return find
+    return with_found(docs, finder, {"lang_pred": "string", "score": "double"})

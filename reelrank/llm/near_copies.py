@@ -30,6 +30,7 @@ from pyspark.sql import functions as F
 from reelrank.llm.common import join_few, stored
 from reelrank.llm.components import components
 from reelrank.llm.shingles import mix, shingle_sets
+from reelrank.operators.joins import may_match
 
 #: One in so many shingles, by hash, is counted to rule documents out.
 SCREEN = 4
@@ -208,7 +209,20 @@ def near_copies(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFrame
 def one_of_each(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFrame:
     """``docs`` with one document of each group of near copies, that of the smallest ``doc_id``.
 
-    Documents without words and rows without ``doc_id`` all stay.
+    Rows are told apart by id and text together, so different texts under one id or
+    without id are judged each by itself; a row without id stays only if its group has
+    none with one.  A row stored twice stays once.  Documents without words have no copies.
     """
-    copies = stored(near_copies(docs, words, percent).where("doc_id <> component_id").select("doc_id").distinct(), "copies")
-    return join_few(docs, copies, "doc_id", "left_anti")
+    def known(name: str) -> Column:
+        return F.xxhash64(F.lit(11), F.coalesce(F.col("doc_id").cast("long"), F.lit(-1)), F.col("doc_id").isNull(), "text").alias(name)
+
+    rows = stored(near_copies(docs.select(known("doc_id"), "text"), words, percent), "row-groups")
+    ids = docs.select(known("row"), F.coalesce(F.col("doc_id").cast("long"), F.lit(2**63 - 1)).alias("id")).distinct()
+    named = rows.select(F.col("doc_id").alias("row"), "component_id").distinct().join(ids, "row")
+    first = named.groupBy("component_id").agg(F.min(F.struct("id", "row"))["row"].alias("first"))
+    copies = stored(named.join(first, "component_id").where("row <> first").select("row"), "copies")
+    repeated = rows.groupBy(F.col("doc_id").alias("row")).agg(F.count("*").alias("n")).where("n > 1").select("row")
+    marked = may_match(docs.select(F.struct("*").alias("doc"), known("row")), copies.union(repeated), "row")
+    left = marked.where("may_match").join(copies, "row", "left_anti").dropDuplicates(["row"])
+    return marked.where("not may_match").select("doc").union(left.select("doc")).select(
+        *[F.col(f"doc.`{c}`") for c in docs.columns])

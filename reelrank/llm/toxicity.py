@@ -18,12 +18,13 @@ from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from reelrank.llm.common import join_few, stored
+from reelrank.llm.common import join_few, stored, with_found
 
 WORDS = re.compile(r"[^\W\d_]+")
 #: Lengths of the word beginnings that count as features.
@@ -103,12 +104,14 @@ def fit_toxicity_model(docs: DataFrame, labels: DataFrame, categories: Sequence[
     """Fit the chain on the texts of ``docs`` that ``labels`` covers.
 
     ``labels`` has ``doc_id`` and a 0/1 column for each of ``categories``, in
-    the order of the chain; rows with a null are left out.  About ``max_rows``
+    the order of the chain; rows with a null are left out, and a document labelled more than once is
+    in each category that one of its labels names.  About ``max_rows``
     labelled rows, chosen by a hash of ``doc_id``, are used, and at most
     ``max_features`` features for each category.  A category of which the rows
     show only one value always gets that value.
     """
-    labels = labels.select("doc_id", *[F.col(c).cast("long").alias(c) for c in categories]).dropna().dropDuplicates(["doc_id"])
+    labels = labels.select("doc_id", *[F.col(c).cast("long").alias(c) for c in categories]).dropna()
+    labels = labels.groupBy("doc_id").agg(*[F.max(c).alias(c) for c in categories])
     rate = max_rows / max(1, labels.count())
     chosen = stored(labels.where(F.pmod(F.xxhash64(F.lit(3), "doc_id"), F.lit(1_000_000)) < rate * 1_000_000), "labels")
     sample = stored(join_few(docs.where("text is not null").select("doc_id", "text"), chosen, "doc_id")
@@ -119,11 +122,11 @@ def fit_toxicity_model(docs: DataFrame, labels: DataFrame, categories: Sequence[
         rows = rows.withColumn("features", array_to_vector(F.concat("x", "before")))
 
         regression = LogisticRegression(labelCol=c, regParam=1e-3, maxIter=40, standardization=False)
-        values = rows.agg(F.min(c), F.max(c)).first()
-        if values[0] == values[1]:
+        share = rows.agg(F.avg(c)).first()[0] or 0.0
+        if share in (0.0, 1.0) or not (model.features or model.weights):  # nothing to tell texts apart by
             model.weights.append(np.zeros(len(model.features) + len(model.weights)))
-            model.intercepts.append(50.0 if values[0] else -50.0)
-            rows = rows.withColumn("before", F.concat("before", F.array(F.lit(float(values[0] or 0)))))
+            model.intercepts.append(float(np.clip(np.log(max(share, 1e-22) / max(1 - share, 1e-22)), -50, 50)))
+            rows = rows.withColumn("before", F.concat("before", F.array(F.lit(share))))
             continue
         whole = regression.fit(rows)
         model.weights.append(whole.coefficients.toArray())
@@ -145,19 +148,18 @@ def toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     gets each category's base probability.  Columns of these names are replaced.
     """
     shared, added = docs.sparkSession.sparkContext.broadcast(model), [f"p_{c}" for c in model.categories]
-    types = dict(docs.dtypes)
-    kept = [c for c in docs.columns if c.lower() not in {a.lower() for a in added}]
 
-    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def finder():
         chain = shared.value
         found = _Found(chain.features)
-        for pdf in batches:
-            out = np.zeros((len(pdf), len(added)))
-            for row, text in zip(out, pdf["text"]):
+
+        def find(texts: list[str | None]) -> list[pa.Array]:
+            out = np.zeros((len(texts), len(added)))
+            for row, text in zip(out, texts):
                 at = found.of(text)
                 for k, (w, b) in enumerate(zip(chain.weights, chain.intercepts)):
                     z = b + w[at].sum() + w[len(chain.features):] @ row[:k]
                     row[k] = 1 / (1 + np.exp(-np.clip(z, -50, 50)))
-            yield pdf.assign(**dict(zip(added, out.T)))
-    schema = ", ".join([*(f"`{c}` {types[c]}" for c in kept), *(f"`{a}` double" for a in added)])
-    return docs.select(*kept).mapInPandas(run, schema)
+            return [pa.array(column) for column in out.T]
+        return find
+    return with_found(docs, finder, dict.fromkeys(added, "double"))
