@@ -11,7 +11,7 @@ from reelrank.operators.joins import restrict_to_keys
 from reelrank.plans import common
 from reelrank.plans.common import ACCEPTED_UPLOADS_SQL, LIKED_SQL
 from reelrank.session import exists, work_path
-from reelrank.sources import sinks, tables, versions
+from reelrank.sources import rating_store, sinks, tables
 
 # Reference SQL (DuckDB, tables as views) stating what each job returns.
 INGEST_RATING_FILES_SQL = f"""
@@ -199,27 +199,40 @@ def upsert_uploaded_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
     return hist.latest_per_pair(append_uploaded_ratings(spark, data_dir), with_counts=False)
 
 
-def append_uploaded_ratings_job(spark: SparkSession, data_dir: str, table: str) -> str:
-    """Write history and accepted uploads as the next version of ``table``; returns its folder."""
-    return versions.write_version(append_uploaded_ratings(spark, data_dir), table)
+def append_uploaded_ratings_job(spark: SparkSession, data_dir: str, table: str, batch: str = "uploads") -> str:
+    """Add accepted uploads to a stored ratings table as one batch; returns the table's folder.
+
+    The first run loads the rating history as a batch of its own.  Later runs write only the uploads; a rerun with the same
+    ``batch`` replaces them, so name each new set of uploaded files.
+    """
+    if not exists(spark, table):
+        rating_store.write_batch(tables.ratings(spark, data_dir), table, "history")
+    rating_store.write_batch(ingest.upload_ratings(common.uploads(spark, data_dir)), table, batch)
+    return table
 
 
-def apply_rating_removals_job(spark: SparkSession, data_dir: str, table: str) -> str:
-    """Write the history without removed ratings as the next version of ``table``; returns its folder."""
-    return versions.write_version(apply_rating_removals(spark, data_dir), table)
+def apply_rating_removals_job(spark: SparkSession, data_dir: str, table: str) -> int:
+    """Remove requested ratings from a stored ratings table; returns how many of its buckets were rewritten.
+
+    The first run loads the rating history.
+    """
+    if not exists(spark, table):
+        rating_store.write_batch(tables.ratings(spark, data_dir), table, "history")
+    return rating_store.remove_from_table(spark, table, tables.rating_removals(spark, data_dir))
 
 
 def upsert_uploaded_ratings_job(spark: SparkSession, data_dir: str, current_table: str) -> str:
-    """Merge accepted uploads into the current-rating table and return its new version's folder.
+    """Merge accepted uploads into the stored current-rating table and return its folder.
 
-    The first run starts the table from the rating history.  Merging the same
-    uploads again leaves the rows unchanged.
+    The first run starts the table from the rating history; later ones rewrite only the buckets of
+    users who uploaded ratings.  Merging the same uploads again leaves the rows unchanged.
     """
-    if versions.newest_version(spark, current_table) is None:
-        return versions.write_version(upsert_uploaded_ratings(spark, data_dir), current_table)
-    current = versions.read_newest(spark, current_table, tables.RATINGS_SCHEMA)
-    merged = hist.merge_latest(current, ingest.upload_ratings(common.uploads(spark, data_dir)))
-    return versions.write_version(merged, current_table)
+    if not exists(spark, current_table):
+        current = hist.latest_per_pair(tables.ratings(spark, data_dir), with_counts=False)
+        rating_store.write_batch(current, current_table, "current")
+    uploads = ingest.upload_ratings(common.uploads(spark, data_dir)).where(~F.isnan("rating"))
+    rating_store.update_table(spark, current_table, uploads, hist.merge_latest)
+    return current_table
 
 
 def new_upload_users(spark: SparkSession, data_dir: str) -> DataFrame:
