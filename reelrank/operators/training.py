@@ -18,11 +18,12 @@ from pyspark.ml.recommendation import ALS, ALSModel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from reelrank.functions.checks import require
+from reelrank.functions.checks import INT32_MAX, INT32_MIN, require
 from reelrank.functions.split import DEFAULT_SPLIT_SEED, holdout_is_train
 from reelrank.functions.vectors import dot
 from reelrank.operators.history import to_interactions
 from reelrank.operators.joins import bounded_broadcast
+from reelrank.operators.numbering import numbered
 from reelrank.sources.model_store import FactorModel, from_als_model
 from reelrank.session import checkpoint_dir, exists
 
@@ -99,6 +100,27 @@ def fit_als(train: DataFrame, rank: int, settings: FitSettings = FitSettings(),
     return als.fit(to_interactions(train))
 
 
+def fit_model(train: DataFrame, rank: int, settings: FitSettings = FitSettings(),
+              n_rows: int | None = None) -> FactorModel:
+    """Fit ALS on rows with ids of any size and return its vectors under those ids.
+
+    ALS takes 32-bit ids.  Where ids exceed that, users and movies are numbered
+    without gaps for the fit, and the model's vectors get their own ids back.
+    """
+    ids = ("user_id", "item_id")
+    ends = train.agg(*[f(c) for c in ids for f in (F.min, F.max)]).first()
+    if all(end is None or INT32_MIN <= end <= INT32_MAX for end in ends):
+        return from_als_model(fit_als(train, rank, settings, n_rows))
+    numbers = {c: numbered(train, c) for c in ids}
+    rows = train
+    for c in ids:
+        rows = rows.join(numbers[c], c).drop(c).withColumnRenamed("number", c)
+    model = from_als_model(fit_als(rows, rank, settings, n_rows))
+    users, items = (factors.withColumnRenamed(c, "number").join(numbers[c], "number").select(c, "features")
+                    for c, factors in zip(ids, (model.user_factors, model.item_factors)))
+    return FactorModel(users, items, rank)
+
+
 def evaluate(holdout: DataFrame, model: FactorModel, fail_when_empty: bool = True,
              item_bound: int | None = None) -> DataFrame:
     """One row ``rmse, n_scored, n_test`` of a model on holdout rows.
@@ -163,7 +185,7 @@ def rank_sweep(split_rows: DataFrame, ranks=SEARCH_RANKS,
 
         def one(position_rank):
             position, rank = position_rank
-            model = from_als_model(fit_als(train, rank, settings, n_rows))
+            model = fit_model(train, rank, settings, n_rows)
             m = evaluate(test, model).first()
             row = (position, rank, float(m["rmse"]), int(m["n_scored"]), int(m["n_test"]))
             if progress_dir is not None:
@@ -216,7 +238,7 @@ def build_model(split_rows: DataFrame, rank: int, settings: FitSettings = FitSet
     train = split_rows.where("is_train").select("user_id", "item_id", "rating") \
         .persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        model = from_als_model(fit_als(train, rank, settings))
+        model = fit_model(train, rank, settings)
         model = FactorModel(model.user_factors, model.item_factors, rank)
         metrics = evaluate(split_rows.where("NOT is_train"), model)
         row = metrics.first()
@@ -237,7 +259,7 @@ def fit_factors(rows: DataFrame, rank: int, settings: FitSettings = FitSettings(
     """
     train = rows.select("user_id", "item_id", "rating").persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        model = from_als_model(fit_als(train, rank, settings, train.count()))
+        model = fit_model(train, rank, settings, train.count())
     finally:
         train.unpersist()
     return FactorModel(model.user_factors, model.item_factors, rank)

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from reelrank.operators import history as hist
 from reelrank.operators import ingest
 from reelrank.operators.joins import restrict_to_keys
+from reelrank.operators.stats import item_rating_stats
 from reelrank.plans import common
 from reelrank.plans.common import ACCEPTED_UPLOADS_SQL, LIKED_SQL
 from reelrank.session import exists, work_path
@@ -40,6 +41,24 @@ WHERE NOT EXISTS (SELECT 1 FROM rating_removals q
                     AND (q.rating = r.rating OR ((CAST(q.rating AS VARCHAR) = 'nan') AND (CAST(r.rating AS VARCHAR) = 'nan'))))
 """
 
+APPLY_DAILY_CHANGES_SQL = f"""
+WITH requests AS (SELECT DISTINCT user_id, item_id, CAST(rating AS VARCHAR) AS rating FROM rating_removals),
+every AS (
+  SELECT a.item_id, a.rating, a.uploaded, q.user_id IS NOT NULL AS gone
+  FROM (SELECT user_id, item_id, rating, false AS uploaded FROM ratings
+        UNION ALL SELECT user_id, item_id, rating, true FROM ({ACCEPTED_UPLOADS_SQL}) u) a
+  LEFT JOIN requests q ON q.user_id = a.user_id AND q.item_id = a.item_id AND q.rating = CAST(a.rating AS VARCHAR)),
+counted AS (
+  SELECT item_id, count(*) FILTER (WHERE uploaded AND NOT gone) AS n_added,
+         count(*) FILTER (WHERE gone AND NOT uploaded) AS n_removed,
+         count(*) FILTER (WHERE NOT gone AND rating >= 3.5 AND CAST(rating AS VARCHAR) <> 'nan') AS n,
+         sum(CASE WHEN NOT gone AND rating >= 3.5 AND CAST(rating AS VARCHAR) <> 'nan' THEN CAST(rating * 2 AS BIGINT) END) AS halves
+  FROM every GROUP BY item_id)
+SELECT item_id, n_added, n_removed, n AS n_ratings,
+       CASE WHEN n > 0 THEN ((CAST(halves AS BIGINT) * 10 + n) // (2 * n)) / 10.0 END AS avg_rating
+FROM counted WHERE n_added > 0 OR n_removed > 0
+"""
+
 LATEST_RATING_PER_PAIR_SQL = """
 SELECT user_id, item_id, rating, ts, n_events FROM (
   SELECT user_id, item_id, rating, ts,
@@ -221,6 +240,43 @@ def apply_rating_removals_job(spark: SparkSession, data_dir: str, table: str) ->
     return rating_store.remove_from_table(spark, table, tables.rating_removals(spark, data_dir))
 
 
+def apply_daily_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """New statistics of the movies that a day's uploads and removal requests change.
+
+    Loads the rating history into a stored table and applies the changes to it: see ``apply_daily_changes_job``.
+    """
+    table = work_path(spark, "ratings")
+    rating_store.write_batch(tables.ratings(spark, data_dir), table, "history")
+    return apply_daily_changes_job(spark, data_dir, table)
+
+
+def apply_daily_changes_job(spark: SparkSession, data_dir: str, table: str, batch: str = "uploads") -> DataFrame:
+    """Add accepted uploads to the stored ratings ``table`` and remove requested ratings from it, uploaded ones too.
+
+    Only the uploads' own batch and the buckets of removed ratings are written.  Returns one row per changed movie:
+    item_id, n_added, n_removed, and n_ratings and avg_rating of its liked ratings from now on.  Run again with the
+    same ``batch``, it leaves the table as it is.
+    """
+    record = ["user_id", "item_id", "rating"]
+    unwanted = tables.rating_removals(spark, data_dir).select(*record).distinct()
+    stored = rating_store.stored_ratings(spark, table).where(F.col("batch") != batch)
+    changes = work_path(spark, "changed-movies")
+    added = hist.remove_ratings(ingest.upload_ratings(common.uploads(spark, data_dir)), unwanted)
+    counts = [rows.groupBy("item_id").agg(F.count(F.lit(1)).alias("n")).withColumn("added", F.lit(is_added))
+              for rows, is_added in ((added, True), (restrict_to_keys(stored, unwanted, record), False))]
+    counts[0].unionByName(counts[1]).write.parquet(changes)
+
+    rating_store.write_batch(added, table, batch)
+    rating_store.remove_from_table(spark, table, unwanted)
+
+    changed = spark.read.schema("item_id BIGINT, n BIGINT, added BOOLEAN").parquet(changes).groupBy("item_id").agg(
+        *[F.sum(F.when(F.col("added") == is_added, F.col("n")).otherwise(0)).alias(name)
+          for name, is_added in (("n_added", True), ("n_removed", False))])
+    now = restrict_to_keys(hist.liked_ratings(rating_store.stored_ratings(spark, table)), changed, "item_id")
+    return changed.join(item_rating_stats(now), "item_id", "left").select(
+        "item_id", "n_added", "n_removed", F.coalesce("n_ratings", F.lit(0)).alias("n_ratings"), "avg_rating")
+
+
 def upsert_uploaded_ratings_job(spark: SparkSession, data_dir: str, current_table: str) -> str:
     """Merge accepted uploads into the stored current-rating table and return its folder.
 

@@ -109,7 +109,8 @@ def build_and_evaluate_model(spark: SparkSession, data_dir: str, rank: int | Non
     return metrics
 
 
-def _fit_and_save(rows: DataFrame, path: str, rank: int = SAVED_RANK) -> DataFrame:
+def fit_and_save(rows: DataFrame, path: str, rank: int = SAVED_RANK) -> DataFrame:
+    """Fit on all ``rows`` with the final settings, save the model in ``path`` and return the factors loaded from there."""
     model = fit_factors(rows, rank, FitSettings(max_iter=FINAL_MAX_ITER, reg=FINAL_REG))
     model_store.save_model(model, path)
     return model_store.load_model(rows.sparkSession, path).factors()
@@ -119,7 +120,7 @@ def train_and_save_model(spark: SparkSession, data_dir: str, path: str | None =
                          rank: int = SAVED_RANK) -> DataFrame:
     """Fit on all liked history plus uploads, save the model, return its factors."""
     rows = common.combined_split_rows(spark, data_dir)
-    return _fit_and_save(rows, path or work_path(spark, "model"), rank)
+    return fit_and_save(rows, path or work_path(spark, "model"), rank)
 
 
 def backtest_by_year(spark: SparkSession, data_dir: str, rank: int = SAVED_RANK) -> DataFrame:
@@ -151,7 +152,7 @@ def retrain_after_removals(spark: SparkSession, data_dir: str, path: str | None
                            rank: int = SAVED_RANK) -> DataFrame:
     """Apply removal requests, refit on the liked rest, save, return the factors."""
     kept = hist.remove_ratings(tables.ratings(spark, data_dir), tables.rating_removals(spark, data_dir))
-    return _fit_and_save(hist.liked_ratings(kept), path or work_path(spark, "model"), rank)
+    return fit_and_save(hist.liked_ratings(kept), path or work_path(spark, "model"), rank)
 
 
 def retrain_after_removals_job(spark: SparkSession, data_dir: str, ratings_out: str,
@@ -160,7 +161,7 @@ def retrain_after_removals_job(spark: SparkSession, data_dir: str, ratings_out:
     kept = hist.remove_ratings(tables.ratings(spark, data_dir), tables.rating_removals(spark, data_dir))
     sinks.write_table(kept, ratings_out)
     cleaned = spark.read.schema(tables.RATINGS_SCHEMA).parquet(ratings_out)
-    _fit_and_save(hist.liked_ratings(cleaned), model_out, rank)
+    fit_and_save(hist.liked_ratings(cleaned), model_out, rank)
     return {"ratings": ratings_out, "model": model_out}
 
 
