@@ -141,6 +141,18 @@ def test_fingerprints_add_up(spark):
     assert near.half > 0.4 > 0.3 > near.none
 
 
+def test_blank_and_repeated_lines_in_fingerprints(spark):
+    def spaced(seed):
+        return "\n\n".join(words(seed + i, 6) for i in range(40))
+    pairs = [(spaced(1000), spaced(2000)), ("again\n" * 12000, "again\n" * 6000), ("a\n\nb", "a\nb"), ("a\n\nb", "b\n\na"),
+             ("\u3042\u3002\u3044\u3002\u3046\u3002\u3048", "\u3042\u3002\u3044\u3002\u3046\u3002\u304a")]
+    a, b = fingerprint_vector(F.col("a")), fingerprint_vector(F.col("b"))
+    apart, again, blank, order, marks = spark.createDataFrame(pairs, "a string, b string").coalesce(1).select(
+        likeness(a, b).alias("near"), (as_text(a) == as_text(b)).alias("same")).collect()
+    assert apart.near < 0.3 and again.near > 0.95 and not again.same
+    assert blank.near > 0.95 and not blank.same and order.same and marks.near > 0.4
+
+
 def test_licences_and_their_places(spark):
     rows = [(10, "Foo CC-BY 4.0; All Rights\nReserved. cc by", "s"), (11, "accc by cc é by", "s"),
             (12, "Released under the MIT License.", "s"), (13, "the GNU General Public License, version 3", "s"), *ODD]
