@@ -7,9 +7,11 @@ from pyspark.sql import functions as F
 
 from reelrank.operators import stats
 from reelrank.operators.joins import bounded_broadcast
+from reelrank.operators.liked_together import liked_together
 from reelrank.operators.ranking import top_items
 from reelrank.plans import common
 from reelrank.plans.common import ACCEPTED_UPLOADS_SQL, CATALOG_SQL, LIKED_SQL
+from reelrank.session import work_path
 from reelrank.sources import sinks
 
 # Relative standard deviation for approximate distinct counts (HyperLogLog++).
@@ -37,6 +39,20 @@ SELECT item_id, list({{'user_id': user_id, 'rating': rating, 'ts': ts}} ORDER BY
 FROM ({LIKED_SQL}) l GROUP BY item_id
 """
 
+LIKED_TOGETHER_TOP10_SQL = f"""
+WITH l AS (SELECT DISTINCT user_id, item_id FROM ({LIKED_SQL}) r),
+n AS (SELECT item_id, count(*) AS n FROM l GROUP BY item_id),
+pairs AS (
+  SELECT a.item_id, b.item_id AS other_item_id, count(*) AS n_both
+  FROM l a JOIN l b ON a.user_id = b.user_id AND a.item_id <> b.item_id GROUP BY ALL),
+ranked AS (
+  SELECT p.*, n_both / (x.n + y.n - n_both) AS similarity,
+         CAST(row_number() OVER (PARTITION BY p.item_id ORDER BY n_both / (x.n + y.n - n_both) DESC, other_item_id) AS INTEGER) AS position
+  FROM pairs p JOIN n x ON x.item_id = p.item_id JOIN n y ON y.item_id = other_item_id)
+SELECT r.item_id, position, other_item_id, c.title, n_both, similarity
+FROM ranked r LEFT JOIN ({CATALOG_SQL}) c ON c.item_id = other_item_id WHERE position <= 10
+"""
+
 STAGE_COUNTS_SQL = f"""
 WITH up AS ({ACCEPTED_UPLOADS_SQL}), liked AS ({LIKED_SQL})
 SELECT 'raw_ratings' AS stage, (SELECT count(*) FROM ratings) AS n
@@ -148,6 +164,21 @@ def rating_pages_by_item(spark: SparkSession, data_dir: str) -> DataFrame:
     return stats.rating_pages_by_item(common.liked(spark, data_dir))
 
 
+def liked_together_top10(spark: SparkSession, data_dir: str, path: str | None = None, k: int = 10) -> DataFrame:
+    """"Who liked this also liked": for each movie the ``k`` most often liked by the same users.
+
+    Needs ratings only, no model.  The table is written to ``path`` (default: a
+    new folder of the work folder) and read back.  Columns: item_id, position,
+    other_item_id, title (null outside the catalog), n_both, similarity.
+    """
+    titles = bounded_broadcast(common.catalog(spark, data_dir).select(F.col("item_id").alias("other_item_id"), "title"),
+                               bound=common.catalog_bound(spark, data_dir))
+    found = liked_together(common.liked(spark, data_dir), k).join(titles, "other_item_id", "left").select(
+        "item_id", "position", "other_item_id", "title", "n_both", "similarity")
+    target = sinks.write_table(found, path or work_path(spark, "liked-together"))
+    return spark.read.schema(found.schema).parquet(target)
+
+
 def stage_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Row counts at each stage of the recommendation run, as ``stage, n``.
 
