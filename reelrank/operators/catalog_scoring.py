@@ -143,7 +143,7 @@ def _score_chunk(part: pd.DataFrame, ids, mat, has_item, mode, min_score, k, dig
     scorable = cand & has_item[None, :] & has_user[:, None]
     scores = umat @ mat.T if rank else np.zeros((n_users, n_items))
     if digits is not None:
-        scores = np.round(scores, digits) + 0.0
+        scores = np.copysign(np.floor(np.abs(scores) * 10**digits + 0.5) / 10**digits, scores) + 0.0  # half up
     confident = scorable & (scores > min_score)
 
     if mode == "counts":
