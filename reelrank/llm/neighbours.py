@@ -1,10 +1,11 @@
 """Approximate nearest neighbours with a pruned graph in every shard.
 
 Vectors are dealt to shards of a bounded size.  In each, points join a directed
-graph in growing batches: a greedy search from the middle proposes neighbours,
-and pruning keeps a neighbour only if no closer one already kept leads to it.
-The slack in that rule leaves some longer edges, which make later searches short.
-Every query then runs a beam search in every shard.
+graph in growing batches: a greedy search from the middle, and the points that
+join at the same time, propose neighbours, and pruning keeps a neighbour only if no
+closer one already kept leads to it.  The slack in that rule leaves some longer
+edges, which make later searches short.  Groups that no edge leads to get a
+starting point of their own.  Every query then runs a beam search in every shard.
 """
 
 from __future__ import annotations
@@ -20,7 +21,7 @@ from pyspark.sql import functions as F
 from reelrank.llm.common import stored
 
 #: Vectors in a shard, edges of a point, candidates a search keeps, and the slack of pruning.
-SHARD, EDGES, BEAM, SLACK = 4000, 32, 128, 1.2
+SHARD, EDGES, BEAM, SLACK = 10_000, 32, 64, 1.2
 
 
 class PrunedGraph:
@@ -30,53 +31,87 @@ class PrunedGraph:
         self.points = points.astype(np.float32)
         n = len(points)
         self.edges = np.full((n, EDGES), -1, np.int32)
-        self.start = int(((self.points - self.points.mean(axis=0)) ** 2).sum(axis=1).argmin())
+        self.measured = 0  # distances that searches computed
+        middle = int(((self.points - self.points.mean(axis=0)) ** 2).sum(axis=1).argmin())
+        self.starts = np.array([middle])
         order = np.random.default_rng(0).permutation(n)
-        order, done = order[order != self.start], 0
+        order, done = order[order != middle], 0
         while done < len(order):
             batch = order[done:done + min(max(1, done), 500)]
             found, _ = self.search(self.points[batch])
             self._link(batch, found)
             done += len(batch)
+        self.starts = self._starts(middle)
+
+    def _starts(self, middle: int) -> np.ndarray:
+        """Points from which edges lead to every other."""
+        reached, starts = np.zeros(len(self.points), bool), []
+        at: int | None = middle
+        while at is not None:
+            starts.append(at)
+            reached[at], ends = True, np.array([at])
+            while len(ends):
+                ends = np.unique(self.edges[ends])
+                ends = ends[(ends >= 0) & ~reached[ends]]
+                reached[ends] = True
+            at = None if reached.all() else int(reached.argmin())
+        return np.array(starts)
 
     def _link(self, batch: np.ndarray, found: np.ndarray) -> None:
-        self.edges[batch] = self._pruned(batch, found)
+        points = self.points[batch]
+        squares = (points ** 2).sum(axis=1)
+        away = squares[:, None] + squares - 2 * points @ points.T
+        np.fill_diagonal(away, np.inf)
+        together = batch[np.argsort(away, axis=1, kind="stable")[:, :EDGES]]
+        self.edges[batch] = self._pruned(batch, np.concatenate([found, together], axis=1))
         ends = self.edges[batch].ravel()
         back = pd.DataFrame({"at": ends, "to": np.repeat(batch, EDGES)})[ends >= 0]
         back["k"] = back.groupby("at").cumcount()
         back = back[back.k < BEAM]
         at = back["at"].unique()
-        more = np.full((len(at), EDGES + BEAM), -1, np.int64)
+        more = np.full((len(at), EDGES + BEAM), -1, np.int32)
         more[:, :EDGES] = self.edges[at]
         row = pd.Series(np.arange(len(at)), at)
         more[row[back["at"]].to_numpy(), EDGES + back["k"].to_numpy()] = back["to"]
-        self.edges[at] = self._pruned(at, more)
+        more = np.take_along_axis(more, np.argsort(more < 0, axis=1, kind="stable"), axis=1)
+        full = more[:, EDGES] >= 0  # others have room for all
+        self.edges[at[~full]] = more[~full, :EDGES]
+        self.edges[at[full]] = self._pruned(at[full], more[full])
 
     def _pruned(self, at: np.ndarray, candidates: np.ndarray) -> np.ndarray:
         """For each point the nearest candidates of which none kept is much closer to the next."""
-        vectors = self.points[candidates]
-        away = ((vectors - self.points[at][:, None]) ** 2).sum(axis=2)
-        away[(candidates < 0) | (candidates == at[:, None])] = np.inf
-        out, rows = np.full((len(at), EDGES), -1, np.int32), np.arange(len(at))
-        for k in range(EDGES):
-            best = away.argmin(axis=1)
-            left = np.isfinite(away[rows, best])
-            if not left.any():
-                break
-            out[left, k] = candidates[rows, best][left]
-            between = ((vectors - vectors[rows, best][:, None]) ** 2).sum(axis=2)
-            away[SLACK ** 2 * between <= away] = np.inf
-            away[rows, best] = np.inf
+        out = np.full((len(at), EDGES), -1, np.int32)
+        for i in range(0, len(at), 500):
+            some, kept = candidates[i:i + 500], out[i:i + 500]
+            # Seen from the point itself, so that rounding stays small against the distances.
+            vectors = self.points[some] - self.points[at[i:i + 500]][:, None]
+            length = (vectors ** 2).sum(axis=2)
+            between = length[:, :, None] + length[:, None] - 2 * vectors @ vectors.transpose(0, 2, 1)
+            away, rows = length.copy(), np.arange(len(some))
+            away[(some < 0) | (some == at[i:i + 500][:, None])] = np.inf
+            for k in range(EDGES):
+                best = away.argmin(axis=1)
+                left = np.isfinite(away[rows, best])
+                if not left.any():
+                    break
+                kept[left, k] = some[rows, best][left]
+                away[SLACK ** 2 * between[rows, best] <= away] = np.inf
+                away[rows, best] = np.inf
+                away[some == some[rows, best][:, None]] = np.inf
         return out
 
     def search(self, queries: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The ``BEAM`` points found nearest to each query (-1: none) and their squared distances."""
-        queries, rows = queries.astype(np.float32), np.arange(len(queries))
+        queries = queries.astype(np.float32)
         beam = np.full((len(queries), BEAM), -1, np.int64)
         away = np.full(beam.shape, np.inf, np.float32)
-        beam[:, 0], away[:, 0] = self.start, ((queries - self.points[self.start]) ** 2).sum(axis=1)
+        first = ((queries[:, None] - self.points[self.starts]) ** 2).sum(axis=2)
+        near = np.argsort(first, axis=1, kind="stable")[:, :BEAM]
+        beam[:, :near.shape[1]], away[:, :near.shape[1]] = self.starts[near], np.take_along_axis(first, near, axis=1)
         seen = np.zeros((len(queries), len(self.points) + 1), bool)
-        seen[:, -1] = seen[:, self.start] = True
+        seen[:, -1] = True
+        seen[:, self.starts] = True
+        self.measured += first.size
         opened = ~np.isfinite(away)
         while len(live := np.flatnonzero(~opened.all(axis=1))):
             at = opened[live].argmin(axis=1)
@@ -84,8 +119,10 @@ class PrunedGraph:
             ends = self.edges[beam[live, at]].astype(np.int64)
             new = ~seen[live[:, None], ends]
             seen[live[:, None], ends] = True
-            far = ((self.points[ends] - queries[live][:, None]) ** 2).sum(axis=2)
-            far[~new] = np.inf
+            row, _ = np.nonzero(new)
+            far = np.full(ends.shape, np.inf, np.float32)
+            far[new] = ((self.points[ends[new]] - queries[live[row]]) ** 2).sum(axis=1)
+            self.measured += len(row)
             ends[~new] = -1
             every = np.concatenate([away[live], far], axis=1)
             keep = np.argsort(every, axis=1, kind="stable")[:, :BEAM]

@@ -21,7 +21,7 @@ from reelrank.llm.licences import scan_licences
 from reelrank.llm.lines import drop_repeated_lines
 from reelrank.llm.mixture import mix_sources, mixing_plan
 from reelrank.llm.near_copies import near_copies, one_of_each
-from reelrank.llm.neighbours import nearest_neighbours
+from reelrank.llm.neighbours import PrunedGraph, nearest_neighbours
 from reelrank.llm.packing import pack_documents
 from reelrank.llm.pseudonyms import pseudonymize
 from reelrank.llm.queries import packed_documents, tokenizer_path
@@ -268,3 +268,22 @@ def test_neighbours_against_all_pairs(spark):
     assert hits >= 81 and set(found) == set(range(0, 900, 100))
     assert [i for _, i in found[100]] == list(range(101, 111))
     assert nearest_neighbours(table.limit(0), table.limit(0)).count() == 0
+
+
+def test_neighbour_graph_reaches_tight_groups_far_apart():
+    rng = np.random.default_rng(8)
+    for _ in range(60):
+        groups = rng.normal(scale=1000, size=(rng.integers(1, 12), 8))
+        points = np.unique(np.concatenate([g + rng.normal(scale=0.01, size=(rng.integers(1, 30), 8)) for g in groups]), axis=0)
+        found, _ = PrunedGraph(points).search(points)
+        best = np.argsort(((points[:, None] - points) ** 2).sum(axis=2), axis=1)[:, :10]
+        hits = [len(set(f) & set(b)) / len(b) for f, b in zip(found.tolist(), best.tolist())]
+        assert min((found >= 0).sum(axis=1)) >= min(len(points), 10) and np.mean(hits) > 0.97
+
+
+def test_neighbour_search_measures_few_distances():
+    points = np.random.default_rng(9).normal(size=(6000, 12))
+    graph = PrunedGraph(points)
+    graph.measured = 0
+    graph.search(points[::60])
+    assert graph.measured < 100 * len(points) / 4
