@@ -2,14 +2,20 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+import logging
+
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from reelrank.operators import catalog as cat
 from reelrank.operators import history as hist
 from reelrank.operators import ingest
 from reelrank.operators.joins import bounded_broadcast
+from reelrank.operators.training import split_holdout
 from reelrank.sources import tables
+from reelrank.sources.sinks import stored
+
+log = logging.getLogger(__name__)
 
 
 def ratings(spark: SparkSession, data_dir: str, columns=None) -> DataFrame:
@@ -53,6 +59,25 @@ def combined_split_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     return hist.append_ratings(liked(spark, data_dir), up)
 
 
+def counted_split(spark: SparkSession, data_dir: str) -> tuple[DataFrame, dict[str, int]]:
+    """The rows to train and test on, written once, and how many rows each step before had.
+
+    Spark counts the rows while it writes them, so the counts need no pass of
+    their own.  They carry the names of the ``stage_counts`` report and are logged.
+    """
+    history, uploaded = Observation("history"), Observation("uploads")
+    seen = tables.ratings(spark, data_dir).observe(
+        history, F.count(F.lit(1)).alias("raw_ratings"),
+        F.count_if((F.col("rating") >= hist.DEFAULT_MIN_RATING) & ~F.isnan("rating")).alias("liked_ratings"))
+    up = ingest.upload_ratings(uploads(spark, data_dir)).observe(uploaded, F.count(F.lit(1)).alias("upload_rows"))
+    rows = stored(split_holdout(hist.append_ratings(hist.liked_ratings(seen), up.where(~F.isnan("rating")))), "split")
+    counts = {**history.get, **uploaded.get}
+    counts["combined_rows"] = counts["liked_ratings"] + counts["upload_rows"]
+    for stage, n in counts.items():
+        log.info("%s: %d rows", stage, n)
+    return rows, counts
+
+
 # Reference SQL (DuckDB) for the shared inputs, used to test the jobs.  Each
 # fragment is a query over the stored tables, composed into the per-job SQL.
 # NaN is tested as CAST(x AS VARCHAR) = 'nan': DuckDB can misjudge isnan() and
