@@ -21,11 +21,12 @@ import sys
 
 from pyspark.sql import SparkSession
 
-from reelrank.plans import catalog, csv_folders, history, model_lists, modeling, reports, saved_model
+from reelrank.plans import catalog, csv_folders, history, model_lists, modeling, reports, saved_model, serving
 from reelrank.streaming import jobs as streaming
 
 _MODULES = {"history": history, "catalog": catalog, "reports": reports,
-            "saved_model": saved_model, "model_lists": model_lists, "modeling": modeling, "streaming": streaming}
+            "saved_model": saved_model, "model_lists": model_lists, "modeling": modeling,
+            "serving": serving, "streaming": streaming}
 
 
 def named_jobs() -> dict:
