@@ -11,6 +11,7 @@ from __future__ import annotations
 import math
 import os
 import tempfile
+import time
 from collections import defaultdict
 
 import numpy as np
@@ -18,7 +19,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from reelrank.operators import history as hist
-from reelrank.operators.training import FitSettings, rank_sweep, split_holdout
+from reelrank.operators.training import FitSettings, fit_factors, rank_sweep, split_holdout
 from reelrank.plans import common, history, modeling, reports, saved_model
 from reelrank.sources import tables
 
@@ -157,3 +158,22 @@ def test_whole_run_options(spark, small_dir):
     assert refit["recommendations"].count() >= 0
     with pytest.raises(ValueError):
         modeling.run_recommendation(spark, small_dir, os.path.join(base, "work"), max_rmse=0.0)
+
+
+def shuffle_files(spark) -> set[str]:
+    files = spark.sparkContext._jsc.sc().env().blockManager().diskBlockManager().getAllFiles()
+    return {name for name in (files.apply(i).getName() for i in range(files.size())) if name.endswith(".data")}
+
+
+def test_fit_keeps_no_shuffle_files_of_earlier_iterations(spark):
+    rows = spark.range(400).selectExpr("id % 40 AS user_id", "id % 23 AS item_id", "CAST(1 + id % 5 AS DOUBLE) AS rating")
+
+    def left_by(iterations: int) -> int:
+        before = shuffle_files(spark)
+        model = fit_factors(rows, 2, FitSettings(max_iter=iterations))
+        time.sleep(2)  # Spark deletes files in the background
+        left = len(shuffle_files(spark) - before)
+        assert model.user_factors.count() == 40
+        return left
+
+    assert left_by(8) <= left_by(2)
