@@ -6,6 +6,9 @@ user with the catalog, but not a row per pair.  Users are streamed through
 by the catalog's factor matrix (numpy, double precision), masks the movies
 each user already rated, applies the strict score cut, and emits only what
 was asked for: candidate pairs, confident scores, a top-k list, or counts.
+For a top-k list most products are never taken: movies with similar vectors
+form groups, and a group is skipped for a user when the limits of its vectors
+show that none of its movies can reach the user's list.
 
 The catalog side is broadcast, so its size is checked first.  Up to
 ``max_block_items`` movies form one block; a larger catalog is cut into
@@ -38,6 +41,9 @@ MODES = ("pairs", "scores", "top", "counts")
 DEFAULT_MAX_BLOCK_ITEMS = 500_000
 # Target number of doubles in one score matrix chunk (users x catalog).
 CHUNK_CELLS = 2_000_000
+# Movies in a group of similar vectors, and users times groups in a chunk.
+GROUP_ITEMS = 256
+CHUNK_GROUPS = 8_000_000
 
 OUTPUT_SCHEMAS = {
     "pairs": "user_id BIGINT, item_id BIGINT",
@@ -97,56 +103,162 @@ def _catalog_arrays(catalog_factors: DataFrame):
     return ids[order], mat[order], has[order]
 
 
+def _similar_groups(mat: np.ndarray, has_item: np.ndarray):
+    """Rows of ``mat`` in groups of similar vectors, with the middle and half width of each group's values.
+
+    A group is halved at the median of its widest column until it is small enough.
+    """
+    todo, groups = [np.flatnonzero(has_item)], []
+    while todo:
+        rows = todo.pop()
+        if len(rows) <= GROUP_ITEMS:
+            groups += [np.sort(rows)] if len(rows) else []
+            continue
+        values = np.nan_to_num(mat[rows])
+        order = np.argpartition(values[:, np.argmax(np.ptp(values, axis=0))], len(rows) // 2)
+        todo += [rows[order[:len(rows) // 2]], rows[order[len(rows) // 2:]]]
+    low = np.array([mat[g].min(axis=0) for g in groups]).reshape(len(groups), mat.shape[1])
+    high = np.array([mat[g].max(axis=0) for g in groups]).reshape(len(groups), mat.shape[1])
+    with np.errstate(all="ignore"):
+        return groups, (low + high) / 2, (high - low) / 2
+
+
 def _block_scorer(mode: str, bc, min_score: float, k: int, digits: int | None, margin: float):
     """The per-partition function for ``mapInPandas``."""
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        ids, mat, has_item = bc.value
-        n_items = len(ids)
-        chunk = max(1, CHUNK_CELLS // max(1, n_items))
+        ids, mat, has_item, groups = bc.value
+        chunk = max(1, CHUNK_GROUPS // max(1, len(groups[0])) if mode == "top" else CHUNK_CELLS // max(1, len(ids)))
         for pdf in batches:
             for start in range(0, len(pdf), chunk):
                 part = pdf.iloc[start:start + chunk]
-                out = _score_chunk(part, ids, mat, has_item, mode, min_score, k, digits, margin)
+                if mode == "top":
+                    out = _top_chunk(part, ids, mat, groups, min_score, k, digits, margin)
+                else:
+                    out = _score_chunk(part, ids, mat, has_item, mode, min_score, digits)
                 if out is not None and len(out):
                     yield out
 
     return run
 
 
-def _score_chunk(part: pd.DataFrame, ids, mat, has_item, mode, min_score, k, digits, margin=0.0):
+def _rounded(scores: np.ndarray, digits: int | None) -> np.ndarray:
+    if digits is None:
+        return scores
+    return np.copysign(np.floor(np.abs(scores) * 10**digits + 0.5) / 10**digits, scores) + 0.0  # half up
+
+
+def _user_matrix(part: pd.DataFrame, rank: int):
+    """The users' vectors (zeros where one is missing) and whether each has one."""
+    feats = part["features"].to_numpy()
+    has_user = np.array([f is not None and len(f) == rank for f in feats], dtype=bool)
+    umat = np.zeros((len(part), rank), dtype=np.float64)
+    if has_user.any():
+        umat[has_user] = np.stack(feats[has_user])
+    return umat, has_user
+
+
+def _rated_cells(part: pd.DataFrame, ids: np.ndarray) -> np.ndarray:
+    """The sorted cells (user row times catalog size plus column) of what the users rated."""
+    lists = part["rated"].to_numpy()
+    sizes = np.array([0 if r is None else len(r) for r in lists], dtype=np.int64)
+    if not sizes.sum() or not len(ids):
+        return np.empty(0, dtype=np.int64)
+    rated = np.concatenate([np.asarray(r, dtype=np.int64) for r, n in zip(lists, sizes) if n])
+    cols = np.minimum(np.searchsorted(ids, rated), len(ids) - 1)
+    cells = np.repeat(np.arange(len(part)), sizes) * len(ids) + cols
+    return np.unique(cells[ids[cols] == rated])
+
+
+def _best(rows, cols, vals, k: int, margin: float):
+    """The ``k`` best cells of each row, by value and then column, and with a margin those close behind; and their positions."""
+    order = np.lexsort((cols, -vals, rows))
+    rows, cols, vals = rows[order], cols[order], vals[order]
+    first = np.searchsorted(rows, rows, side="left")
+    position = np.arange(len(rows)) - first + 1
+    keep = position <= k
+    if margin > 0:
+        last = np.minimum(first + k, np.searchsorted(rows, rows, side="right")) - 1
+        keep |= vals >= vals[last] - margin
+    return rows[keep], cols[keep], vals[keep], position[keep]
+
+
+def _top_chunk(part: pd.DataFrame, ids, mat, groups, min_score: float, k: int, digits: int | None, margin: float):
+    """The best unrated movies of each user, by prediction and then smaller item id."""
+    members, middle, half = groups
+    umat, has_user = _user_matrix(part, mat.shape[1])
+    known = np.flatnonzero(has_user)
+    if not members or not len(known):
+        return None
+    vectors, n_items = umat[known], len(ids)
+    items = [mat[rows].T for rows in members]
+    rated = _rated_cells(part, ids)
+    with np.errstate(all="ignore"):
+        # What rounding, in the products or to ``digits``, can add to a score.
+        longest = np.nan_to_num(np.abs(mat), posinf=0.0).max()
+        slack = 1e-12 * np.abs(vectors).sum(axis=1) * longest + (0 if digits is None else 10.0**-digits)
+        reach = np.asfortranarray(vectors @ middle.T + np.abs(vectors) @ half.T)
+        # The k-th best unrated score of a user's most promising group is one that the list reaches.
+        floor = np.full(len(known), min_score) - slack
+        likely = np.argmax(np.nan_to_num(reach, nan=-np.inf), axis=1)
+        skip = k - 1 + np.bincount(rated // n_items, minlength=len(part))[known]
+        for g in np.unique(likely):
+            at = np.flatnonzero((likely == g) & (skip < len(members[g])))
+            if len(at):
+                scores = vectors[at] @ items[g]
+                scores[np.isnan(scores)] = -np.inf
+                scores.sort(axis=1)
+                reached = scores[np.arange(len(at)), len(members[g]) - 1 - skip[at]]
+                floor[at] = np.fmax(floor[at], reached - margin - 2 * slack[at])
+
+        def best(found):
+            """The best of the cells found so far, less those that are rated or not above the cut."""
+            rows, cols = map(np.concatenate, zip(*found))
+            free = ~np.isin(known[rows] * n_items + cols, rated)
+            rows, cols = rows[free], cols[free]
+            vals = np.zeros(len(rows))
+            for j in range(mat.shape[1]):  # in this order whatever the chunk, so that equal vectors score alike
+                vals += vectors[rows, j] * mat[cols, j]
+            vals = _rounded(vals, digits)
+            above = vals > min_score
+            return _best(rows[above], cols[above], vals[above], k, margin)
+
+        found, waiting = [(np.empty(0, dtype=np.int64),) * 2], 0
+        for g in np.argsort(-np.nan_to_num(reach.max(axis=0), nan=np.inf), kind="stable"):
+            at = np.flatnonzero(~(reach[:, g] < floor - slack))
+            if not len(at):
+                continue
+            r, c = np.divmod(np.flatnonzero(vectors[at] @ items[g] >= floor[at, None]), len(members[g]))
+            found.append((at[r], members[g][c]))
+            waiting += len(r)
+            if waiting > 4 * k * len(known):
+                rows, cols, vals, position = best(found)
+                found, waiting = [(rows, cols)], 0
+                full = position == k
+                floor[rows[full]] = np.fmax(floor[rows[full]], vals[full] - margin - 2 * slack[rows[full]])
+        rows, cols, vals, position = best(found)
+    return pd.DataFrame({"user_id": part["user_id"].to_numpy(dtype=np.int64)[known[rows]], "position": position.astype(np.int32),
+                         "item_id": ids[cols], "prediction": vals})
+
+
+def _score_chunk(part: pd.DataFrame, ids, mat, has_item, mode, min_score, digits):
     n_users, n_items = len(part), len(ids)
     users = part["user_id"].to_numpy(dtype=np.int64)
-    rank = mat.shape[1]
     # Candidate mask: catalog movies the user has not rated.
     cand = np.ones((n_users, n_items), dtype=bool)
-    rated_in = np.zeros(n_users, dtype=np.int64)
-    for r, rated in enumerate(part["rated"].to_numpy()):
-        if rated is None or len(rated) == 0:
-            continue
-        rated = np.unique(np.asarray(rated, dtype=np.int64))
-        pos = np.searchsorted(ids, rated)
-        inside = pos < n_items
-        pos, rated = pos[inside], rated[inside]
-        cols = pos[ids[pos] == rated]
-        cand[r, cols] = False
-        rated_in[r] = len(cols)
+    rated = _rated_cells(part, ids)
+    cand.reshape(-1)[rated] = False
     if mode == "pairs":
         rows, cols = np.nonzero(cand)
         return pd.DataFrame({"user_id": users[rows], "item_id": ids[cols]})
 
-    feats = part["features"].to_numpy()
-    has_user = np.array([f is not None and len(f) == rank for f in feats], dtype=bool)
-    umat = np.zeros((n_users, rank), dtype=np.float64)
-    for r in np.flatnonzero(has_user):
-        umat[r] = np.asarray(feats[r], dtype=np.float64)
+    umat, has_user = _user_matrix(part, mat.shape[1])
     scorable = cand & has_item[None, :] & has_user[:, None]
-    scores = umat @ mat.T if rank else np.zeros((n_users, n_items))
-    if digits is not None:
-        scores = np.copysign(np.floor(np.abs(scores) * 10**digits + 0.5) / 10**digits, scores) + 0.0  # half up
+    scores = _rounded(umat @ mat.T, digits)
     confident = scorable & (scores > min_score)
 
     if mode == "counts":
+        rated_in = np.bincount(rated // max(1, n_items), minlength=n_users)
         return pd.DataFrame({
             "user_id": users,
             "catalog_items": np.full(n_users, n_items, dtype=np.int64),
@@ -155,28 +267,9 @@ def _score_chunk(part: pd.DataFrame, ids, mat, has_item, mode, min_score, k, dig
             "scored": scorable.sum(axis=1).astype(np.int64),
             "confident": confident.sum(axis=1).astype(np.int64),
         })
-    if mode == "scores":
-        rows, cols = np.nonzero(confident)
-        return pd.DataFrame({"user_id": users[rows], "item_id": ids[cols],
-                             "prediction": scores[rows, cols]})
-    # top-k: prediction descending, ties by smaller item id (= smaller column).
-    # Keep entries at or above each row's k-th best score, less the margin, then order
-    # them by (row, -score, column) and, without a margin, cut each row at k.
-    masked = np.where(confident, scores, -np.inf)
-    if n_items > k:
-        kth = -np.partition(-masked, k - 1, axis=1)[:, k - 1]
-    else:
-        kth = np.full(n_users, -np.inf)
-    rows, cols = np.nonzero(confident & (masked >= kth[:, None] - margin))
-    if len(rows) == 0:
-        return None
-    vals = scores[rows, cols]
-    order = np.lexsort((cols, -vals, rows))
-    rows, cols, vals = rows[order], cols[order], vals[order]
-    position = np.arange(len(rows)) - np.searchsorted(rows, rows, side="left") + 1
-    keep = (position <= k) | (margin > 0)
-    return pd.DataFrame({"user_id": users[rows[keep]], "position": position[keep].astype(np.int32),
-                         "item_id": ids[cols[keep]], "prediction": vals[keep]})
+    rows, cols = np.nonzero(confident)
+    return pd.DataFrame({"user_id": users[rows], "item_id": ids[cols],
+                         "prediction": scores[rows, cols]})
 
 
 class PreparedCatalog:
@@ -195,7 +288,7 @@ class PreparedCatalog:
                 F.pmod(F.xxhash64("item_id"), F.lit(self.n_blocks)) == b)
             arrays = _catalog_arrays(block)
             self.n_items += len(arrays[0])
-            self.blocks.append(spark.sparkContext.broadcast(arrays))
+            self.blocks.append(spark.sparkContext.broadcast((*arrays, _similar_groups(*arrays[1:]))))
 
     def release(self) -> None:
         for bc in self.blocks:

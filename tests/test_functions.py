@@ -6,6 +6,8 @@ import math
 import re
 from fractions import Fraction
 
+import numpy as np
+import pandas as pd
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
@@ -129,3 +131,17 @@ def test_dot_with_known_rank_is_the_same_and_compiled(spark):
     rows = df.select(dot("a", "b").alias("general"), dot("a", "b", 3).alias("compiled")).collect()
     assert rows[0].general == rows[0].compiled is not None
     assert all(r.general is None and r.compiled is None for r in rows[1:])
+
+
+def test_top_list_skips_most_of_a_large_catalog():
+    rng = np.random.default_rng(3)
+    mat = rng.normal(0, 0.4, (60_000, 4))
+    vectors = rng.normal(0, 2, (50, 4))
+    users = pd.DataFrame({"user_id": range(50), "features": list(vectors), "rated": [[1, 2, 3]] * 50})
+    groups = cs._similar_groups(mat, np.ones(len(mat), dtype=bool))
+    top = cs._top_chunk(users, np.arange(len(mat)), mat, groups, 0.5, 5, None, 0.0)
+    scores = vectors @ mat.T
+    scores[:, [1, 2, 3]] = -np.inf
+    assert top["item_id"].tolist() == np.argsort(-scores, axis=1, kind="stable")[:, :5].ravel().tolist()
+    reach = vectors @ groups[1].T + np.abs(vectors) @ groups[2].T
+    assert (reach >= top["prediction"].to_numpy()[4::5, None]).mean() < 0.1
