@@ -245,18 +245,22 @@ def apply_daily_changes(spark: SparkSession, data_dir: str) -> DataFrame:
 
     Loads the rating history into a stored table and applies the changes to it: see ``apply_daily_changes_job``.
     """
-    table = work_path(spark, "ratings")
-    rating_store.write_batch(tables.ratings(spark, data_dir), table, "history")
-    return apply_daily_changes_job(spark, data_dir, table)
+    return apply_daily_changes_job(spark, data_dir)
 
 
-def apply_daily_changes_job(spark: SparkSession, data_dir: str, table: str, batch: str = "uploads") -> DataFrame:
+def apply_daily_changes_job(spark: SparkSession, data_dir: str, table: str | None = None,
+                            batch: str = "uploads") -> DataFrame:
     """Add accepted uploads to the stored ratings ``table`` and remove requested ratings from it, uploaded ones too.
 
+    Without a ``table`` the rating history is loaded into a new one first.
+
     Only the uploads' own batch and the buckets of removed ratings are written.  Returns one row per changed movie:
     item_id, n_added, n_removed, and n_ratings and avg_rating of its liked ratings from now on.  Run again with the
     same ``batch``, it leaves the table as it is.
     """
+    if table is None:
+        table = work_path(spark, "ratings")
+        rating_store.write_batch(tables.ratings(spark, data_dir), table, "history")
     record = ["user_id", "item_id", "rating"]
     unwanted = tables.rating_removals(spark, data_dir).select(*record).distinct()
     stored = rating_store.stored_ratings(spark, table).where(F.col("batch") != batch)
