@@ -177,3 +177,13 @@ def test_fit_keeps_no_shuffle_files_of_earlier_iterations(spark):
         return left
 
     assert left_by(8) <= left_by(2)
+
+
+def test_backtest_frees_the_models_of_earlier_years(spark, small_dir):
+    def cached() -> set[int]:
+        return set(spark.sparkContext._jsc.getPersistentRDDs())
+
+    before = cached()
+    assert modeling.backtest_by_year(spark, small_dir, rank=2).count() == 7
+    time.sleep(2)  # Spark frees them in the background
+    assert len(cached() - before) <= 2  # the user and item vectors of one model
