@@ -19,6 +19,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from reelrank.operators import history as hist
+from reelrank.operators import training
 from reelrank.operators.training import FitSettings, fit_factors, rank_sweep, split_holdout
 from reelrank.plans import common, history, modeling, reports, saved_model
 from reelrank.sources import tables
@@ -187,3 +188,24 @@ def test_backtest_frees_the_models_of_earlier_years(spark, small_dir):
     assert modeling.backtest_by_year(spark, small_dir, rank=2).count() == 7
     time.sleep(2)  # Spark frees them in the background
     assert len(cached() - before) <= 2  # the user and item vectors of one model
+
+
+def test_large_fits_of_a_search_run_one_at_a_time(spark, monkeypatch):
+    rows = split_holdout(spark.range(400).selectExpr(
+        "id % 40 AS user_id", "id % 23 AS item_id", "CAST(1 + id % 5 AS DOUBLE) AS rating"))
+    running, most, fit = [], [], training.fit_model
+
+    def watched(*args):
+        running.append(1)
+        most.append(len(running))
+        try:
+            return fit(*args)
+        finally:
+            running.pop()
+
+    monkeypatch.setattr(training, "fit_model", watched)
+    small = rank_sweep(rows, (2, 3), FitSettings(max_iter=1, num_blocks=2)).collect()
+    most.clear()
+    monkeypatch.setattr(training, "ROWS_PER_BLOCK", 20)
+    assert rank_sweep(rows, (2, 3), FitSettings(max_iter=1, num_blocks=2)).collect() == small
+    assert max(most) == 1
