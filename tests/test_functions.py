@@ -145,3 +145,31 @@ def test_top_list_skips_most_of_a_large_catalog():
     assert top["item_id"].tolist() == np.argsort(-scores, axis=1, kind="stable")[:, :5].ravel().tolist()
     reach = vectors @ groups[1].T + np.abs(vectors) @ groups[2].T
     assert (reach >= top["prediction"].to_numpy()[4::5, None]).mean() < 0.1
+
+
+def test_top_list_opens_few_groups_of_a_large_catalog():
+    class Opened(list):
+        seen = set()
+
+        def __getitem__(self, g):
+            self.seen.add(int(g))
+            return super().__getitem__(g)
+
+        def __iter__(self):
+            return (self[g] for g in range(len(self)))
+
+    rng = np.random.default_rng(5)
+    mat = np.repeat(rng.normal(0, 0.4, (3_000, 4)), 20, axis=0)  # every vector stands for 20 movies, so scores tie
+    vectors = rng.normal(0, 2, (10, 4))
+    members, *limits = cs._similar_groups(mat, np.ones(len(mat), dtype=bool))
+    best = np.argsort(-(vectors @ mat[::20].T), axis=1)[:, 0] * 20
+    users = pd.DataFrame({"user_id": range(10), "features": list(vectors), "rated": [[b, b + 2] for b in best]})
+    top = cs._top_chunk(users, np.arange(len(mat)), mat, (Opened(members), *limits), 0.5, 5, None, 0.0)
+    assert top["item_id"].tolist() == [b + i for b in best for i in (1, 3, 4, 5, 6)]
+    assert len(Opened.seen) < len(members) / 4
+
+
+def test_users_of_several_batches_are_ranked_together(monkeypatch):
+    monkeypatch.setattr(cs, "CHUNK_USERS", 5)
+    batches = [pd.DataFrame({"user_id": range(n, n + 3), "rated": [[1]] * 3}) for n in (0, 3, 6)]
+    assert [c["user_id"].tolist() for c in cs._chunks(iter(batches))] == [[0, 1, 2, 3, 4, 5], [6, 7, 8]]
