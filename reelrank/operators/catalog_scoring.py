@@ -345,6 +345,15 @@ class PreparedCatalog:
             bc.unpersist()
 
 
+def spread_users(users: DataFrame) -> DataFrame:
+    """Spread users over all cores.
+
+    Spark sizes tasks by bytes, which puts thousands of users into one task,
+    though each of them is to be scored against the whole catalog.
+    """
+    return users.repartition(2 * users.sparkSession.sparkContext.defaultParallelism)
+
+
 def score_against_catalog(users: DataFrame, catalog_factors: DataFrame | None, mode: str,
                           min_score: float = 3.5, k: int = 10,
                           max_block_items: int = DEFAULT_MAX_BLOCK_ITEMS,

@@ -199,7 +199,7 @@ def _cohort_users(spark: SparkSession, data_dir: str, model: FactorModel | None)
         users = users.join(feats, "user_id", "left")
     else:
         users = users.withColumn("features", F.lit(None).cast("array<float>"))
-    return users.join(rated, "user_id", "left")
+    return cs.spread_users(users.join(rated, "user_id", "left"))
 
 
 def score_rating_pairs(spark: SparkSession, data_dir: str, model_dir: str | None = None) -> DataFrame:

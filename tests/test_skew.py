@@ -63,3 +63,9 @@ JOBS = {
 def test_exact_under_skew(spark, skewed_dir, name):
     expected = duckdb_rows(skewed_dir, oracle_queries()[name])
     assert_same_rows(JOBS[name](spark, skewed_dir).collect(), expected)
+
+
+def test_uploaders_are_scored_in_several_tasks(spark, medium_dir):
+    pairs = saved_model.candidate_pairs_unrated(spark, medium_dir)
+    by_task = pairs.groupBy(F.spark_partition_id().alias("task")).agg(F.countDistinct("user_id").alias("users")).collect()
+    assert len(by_task) > 1, by_task
