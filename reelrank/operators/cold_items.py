@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 NO_GENRE = ("", "(no genres listed)")
@@ -30,3 +30,13 @@ def cold_item_factors(catalog: DataFrame, item_factors: DataFrame) -> DataFrame:
     total = F.aggregate(F.slice("vectors", F.lit(2), F.size("vectors")), F.col("vectors")[0],
                         lambda total, v: F.zip_with(total, v, lambda x, y: x + y))
     return vectors.select("item_id", F.transform(total, lambda x: x / F.size("vectors")).alias("features"))
+
+
+def first_of_each_vector(items: DataFrame, n: int) -> DataFrame:
+    """The ``n`` movies with the smallest ids among those that share a vector.
+
+    Movies of the same genres predict alike, and then the smaller id comes first.
+    So who rated at most ``n - k`` of these movies has all of their best ``k`` here.
+    """
+    place = F.row_number().over(Window.partitionBy("features").orderBy("item_id"))
+    return items.withColumn("place", place).where(F.col("place") <= n).drop("place")

@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+from reelrank.operators import catalog_scoring
 from reelrank.operators.cold_items import cold_item_factors
+from reelrank.plans import model_lists
 
 
 def test_genre_means_and_movies_without_a_known_genre(spark):
@@ -12,3 +14,24 @@ def test_genre_means_and_movies_without_a_known_genre(spark):
     factors = spark.createDataFrame([(1, [1.0, 0.0]), (2, [3.0, 4.0]), (99, [8.0, 8.0])], "item_id long, features array<float>")
     assert [tuple(r) for r in cold_item_factors(catalog, factors).collect()] == [(3, [2.5, 3.0])]
     assert cold_item_factors(catalog, factors.limit(0)).count() == 0
+
+
+def test_movies_of_the_same_genres_are_not_all_scored(spark, tmp_path, monkeypatch):
+    tables = {
+        "movies": ([(i, i, f"Film {i}", "Drama") for i in range(60)], "pos long, item_id long, title string, genres string"),
+        "ratings": ([(2, i, 1.0, 0) for i in range(1, 31)] + [(3, 2, 5.0, 0)], "user_id long, item_id long, rating double, ts long"),
+        "user_factors": ([(u, [2.0]) for u in (1, 2, 3)], "user_id long, features array<float>"),
+        "item_factors": ([(0, [2.0])], "item_id long, features array<float>")}
+    for name, (rows, schema) in tables.items():
+        spark.createDataFrame(rows, schema).write.parquet(f"{tmp_path}/{name}.parquet")
+    scored, score = [], catalog_scoring.score_against_catalog
+
+    def counted(users, catalog, *args, **settings):
+        scored.append((users.count(), catalog.count()))
+        return score(users, catalog, *args, **settings)
+
+    monkeypatch.setattr(catalog_scoring, "score_against_catalog", counted)
+    found = model_lists.recommend_cold_movies(spark, str(tmp_path), k=2).orderBy("user_id", "position").collect()
+    assert [(r.user_id, r.item_id, r.title) for r in found] == [
+        (u, i, f"Film {i}") for u, i in ((1, 1), (1, 2), (2, 31), (2, 32), (3, 1), (3, 3))]
+    assert scored == [(2, 4), (1, 59)]
