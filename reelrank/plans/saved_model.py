@@ -342,7 +342,7 @@ def recommend_for_all_users(spark: SparkSession, data_dir: str, k: int = 10,
     users = (m.user_factors.select("user_id", "features").repartition("user_id")
              .join(rated, "user_id", "left"))
     return cs.score_against_catalog(users, _catalog_factors(spark, data_dir, m), "top", min_score, k,
-                                    catalog_bound=common.catalog_bound(spark, data_dir))
+                                    catalog_bound=common.catalog_bound(spark, data_dir), user_factors=m.user_factors)
 
 
 def recommend_for_all_users_job(spark: SparkSession, data_dir: str, out: str, k: int = 10) -> str:

@@ -169,6 +169,26 @@ def test_top_list_opens_few_groups_of_a_large_catalog():
     assert len(Opened.seen) < len(members) / 4
 
 
+def test_groups_are_made_of_movies_that_users_take_for_alike():
+    rng = np.random.default_rng(7)
+    stretch = np.array([30.0, 1.0, 0.1, 0.01])  # users hardly differ where movies differ most
+    mat, vectors = rng.normal(0, 1, (40_000, 4)) / stretch, rng.normal(0, 1, (50, 4)) * stretch
+    mix = np.linalg.qr(rng.normal(0, 1, (4, 4)))[0]
+    mat, vectors = mat @ mix, vectors @ mix
+    users = pd.DataFrame({"user_id": range(50), "features": list(vectors), "rated": [[1, 2, 3]] * 50})
+    scores = vectors @ mat.T
+    scores[:, [1, 2, 3]] = -np.inf
+    reached = []
+    for axes in (None, cs._axes(vectors)):
+        groups = cs._similar_groups(mat, np.ones(len(mat), dtype=bool), axes)
+        top = cs._top_chunk(users, np.arange(len(mat)), mat, groups, 0.5, 5, None, 0.0)
+        assert top["item_id"].tolist() == np.argsort(-scores, axis=1, kind="stable")[:, :5].ravel().tolist()
+        turned = vectors if groups[4] is None else vectors @ groups[4]
+        reach = turned @ groups[1].T + np.abs(turned) @ groups[2].T
+        reached.append((reach >= top["prediction"].to_numpy()[4::5, None]).mean())
+    assert reached[1] < reached[0] / 2
+
+
 def test_users_of_several_batches_are_ranked_together(monkeypatch):
     monkeypatch.setattr(cs, "CHUNK_USERS", 5)
     batches = [pd.DataFrame({"user_id": range(n, n + 3), "rated": [[1]] * 3}) for n in (0, 3, 6)]
